@@ -40,7 +40,8 @@ def mark_duplicate_upcs(catalog: DataFrame) -> DataFrame:
               .where(F.col("count") > 1).select(F.col("upc").alias("__dup_upc"), F.lit(True).alias("__shared")))
     flagged = left_join_skipping_null_keys(catalog.drop("dup"), shared, F.col("upc"), "__dup_upc")
     flagged = flagged.withColumn("dup", F.coalesce(F.col("__shared"), F.lit(False))).drop("__shared")
-    return flagged.select(*[c for c in catalog.columns])
+    cols = catalog.columns if "dup" in catalog.columns else [*catalog.columns, "dup"]
+    return flagged.select(*cols)
 
 
 def select_items(catalog: DataFrame, ids: DataFrame) -> DataFrame:
