@@ -20,7 +20,7 @@ from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
 from flipline.operators.merge import latest_per_key, update_only
 from flipline.sources import responses as rs
-from flipline.sources.tables import SnapshotStore
+from flipline.sources.tables import SnapshotStore, materialize
 
 
 @dataclass
@@ -36,18 +36,18 @@ def match_stage(responses: DataFrame, catalog: DataFrame, listings: DataFrame,
     """Route landed match replies into products and candidates.
 
     ``source_items`` is the part of the catalog allowed to match (the whole
-    catalog by default).  UPC requests attach items by UPC; ASIN requests
-    through the stored listings, and are never ambiguous.
+    catalog by default).  UPC requests attach items by UPC, ASIN requests
+    through the stored listings; both are routed by their product count.
     """
     items = catalog if source_items is None else source_items
-    matches = rs.ingest_matches(responses)
+    matches = materialize(rs.ingest_matches(responses))
     by_upc = mt.route_matches(mt.match_by_upc(matches, items, responses))
     routed = by_upc
     if asin_requests:
-        by_asin = mt.match_by_asin(matches, listings, items).withColumn("route", F.lit("unique"))
-        routed = by_upc.unionByName(by_asin)
+        routed = by_upc.unionByName(mt.route_matches(mt.match_by_asin(matches, listings, items)))
+    routed = materialize(routed)
     unique = routed.where(F.col("route") == "unique")
-    ambiguous = by_upc.where(F.col("route") == "ambiguous")
+    ambiguous = routed.where(F.col("route") == "ambiguous")
     products = mt.upsert_products(listings, unique)
     candidates = mt.upsert_candidates(None, ambiguous)
     stamped = cat.stamp_match_attempts(catalog, responses)
@@ -62,7 +62,7 @@ def price_observations(responses: DataFrame, fee_results: DataFrame | None = Non
     prices = rs.ingest_competitive_prices(responses)
     offers = pr.lowest_offers(rs.ingest_offers(responses))
     fees = pr.fee_estimates(fee_results) if fee_results is not None else None
-    return pr.observations(prices, offers, fees)
+    return materialize(pr.observations(prices, offers, fees))
 
 
 def price_stamps(responses: DataFrame) -> DataFrame:

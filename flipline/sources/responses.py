@@ -266,6 +266,7 @@ def classified_replies(responses: DataFrame) -> DataFrame:
     return df.select(
         "seq", "request_id", "kind", "request_key", "page", "fetched_at", "payload", "fmt", "code",
         F.when(F.col("code").isNull() & is_search, F.col("total0")).alias("total_results"),
+        F.col("payload").isNotNull().alias("answered"),
     ).dropDuplicates(["seq"])
 
 

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flipline.session import new_run_id, state_dir
+from flipline.session import checkpoint_dir, new_run_id, state_dir
 
 #: Names of the tables a state folder holds.
 STATE_TABLES = (
@@ -20,11 +20,39 @@ STATE_TABLES = (
 )
 
 
+#: Tables whose rows carry whole reply payloads; parsing them is the costly step.
+PAYLOAD_TABLES = ("responses",)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks.
+
+    A landed table that arrives as fewer splits than there are task slots
+    (one small file, one row group) would be parsed by a single task.  Only
+    then are its rows redistributed; a large table read as many splits is
+    left as it is, so its payloads are never shuffled.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for parsed intermediates that several outputs of one job read, so
+    the replies behind them are parsed once per job, not once per output.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Tables:
     """Lazy, cached-by-name access to the tables in one folder."""
 
@@ -37,7 +65,8 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.tables_dir, name)
+            df = read_table(self.spark, self.tables_dir, name)
+            self._frames[name] = spread(df) if name in PAYLOAD_TABLES else df
         return self._frames[name]
 
 

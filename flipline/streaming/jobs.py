@@ -33,8 +33,8 @@ def _read(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
 
 def guarded_upsert(state: DataFrame, items: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Upsert items into a catalog state that remembers, per item, the
-    ``(seq, pos)`` it came from; an older item never overwrites a newer one,
-    so batches may arrive in any order."""
+    ``(seq, pos)`` it came from and the path stored before any reply; an older
+    item never overwrites a newer one, so batches may arrive in any order."""
     latest = latest_per_key(items.where(F.col("wm_id").isNotNull()), ["wm_id"], ["seq", "pos"],
                             columns=list(cat.ITEM_COLUMNS) + ["path_key", "seq", "pos"])
     seen = state.select("wm_id", "item_seq", "item_pos")
@@ -48,8 +48,11 @@ def guarded_upsert(state: DataFrame, items: DataFrame, taxonomy: DataFrame) -> D
                            F.col("path_key").isNotNull().alias("__has_path"))
     policies = {c: OVERWRITE for c in (*cat.ITEM_COLUMNS, "item_seq", "item_pos")}
     merged = merge(state, changes, ["wm_id"], policies)
-    merged = merged.withColumn("path", F.when(F.col("__has_path"), F.col("__new_path")).otherwise(F.col("path")))
-    return merged.select(*state.columns)
+    # A newer item sets the path from its category page, or back to the path
+    # stored before any reply, exactly as one batch over all replies would.
+    path = F.when(F.col("__has_path").isNull(), F.col("path")) \
+        .when(F.col("__has_path"), F.col("__new_path")).otherwise(F.col("base_path"))
+    return merged.withColumn("path", path).select(*state.columns)
 
 
 def stream_catalog(spark: SparkSession, responses_path: str, catalog: DataFrame, taxonomy: DataFrame,
@@ -61,7 +64,7 @@ def stream_catalog(spark: SparkSession, responses_path: str, catalog: DataFrame,
     """
     table = BatchTable(spark, f"{state_root}/catalog")
     initial = catalog.select(*cat.CATALOG_COLUMNS, F.lit(None).cast("bigint").alias("item_seq"),
-                             F.lit(None).cast("int").alias("item_pos"))
+                             F.lit(None).cast("int").alias("item_pos"), F.col("path").alias("base_path"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.committed():
