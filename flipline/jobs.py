@@ -577,3 +577,7 @@ def stream_fees_due(spark, tables_dir):
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark)
     return streams.stream_fees_due(spark, f"{tables_dir}/freshness.parquet", t.listings, store.path("stream_fees"))
+
+
+def profit_by_department(spark, tables_dir):
+    return pr.profit_by_department(_t(spark, tables_dir).listings)

@@ -46,6 +46,12 @@ def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     Columns of ``target`` without a policy keep their stored value.  Columns
     of ``changes`` not in ``target`` are added (null for unmatched rows).
     With ``insert=False`` the merge is update-only: unknown keys are ignored.
+
+    A full outer join (left join when update-only) on the keys; the merged
+    table's partitioning is then unknown to the planner, so a following keyed
+    join shuffles it again.  A left-join-plus-anti-join union would keep the
+    partitioning, but the planner's partition-aware union fails when adaptive
+    execution coalesces its inputs differently, so it is not used.
     """
     keys = list(keys)
     old = target.select(*keys, *[F.col(c).alias(c + _OLD) for c in target.columns if c not in keys],

@@ -149,3 +149,15 @@ def apply_observations(products: DataFrame, obs: DataFrame, marker: str | None =
         out = out.withColumn(marker, F.coalesce(*[F.col(f"__has_{t}") for t in tags], F.lit(False)))
         keep.append(marker)
     return out.select(*keep)
+
+
+def profit_by_department(products: DataFrame) -> DataFrame:
+    """Per department: profitable listings, their total and average net, and
+    the best (lowest) rank ratio among them.  Listings without a department
+    are reported under a null department."""
+    profitable = products.where(F.col("net") > 0)
+    return profitable.groupBy("dept").agg(
+        F.count(F.lit(1)).alias("profitable"),
+        F.sum("net").cast(m.MONEY).alias("total_net"),
+        F.bround(F.avg("net"), 2).cast(m.MONEY).alias("avg_net"),
+        F.min("salesrank").alias("best_ratio"))

@@ -45,6 +45,12 @@ STATEMENT_OF_JOB = {
     "stalest_items": "stalest_catalog_items",
     "select_items": "looked_up_items",
     "stamp_match_attempts": "match_attempt_stamps",
+    "ordered_lookup": "expiry_lookup_in_list_order",
+    "inventory_refresh_due": "inventory_work_lists",
+    "manual_items_due": "hand_added_work_lists",
+    "fee_requests": "fee_request_prices",
+    "upsert_restricted_brands": "restricted_brands_with_dates",
+    "profit_by_department": "department_profit",
 }
 
 
