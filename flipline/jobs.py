@@ -106,7 +106,7 @@ def resolve_reports(spark, tables_dir):
 
 def rank_slots(spark, tables_dir):
     responses = _t(spark, tables_dir).responses
-    matches = rs._match_products(responses).select(
+    matches = rs.match_products(responses).select(
         "seq", F.lit("match_xml").alias("kind"), "result_pos", "product_pos",
         *rs.rank_slot_columns(F.col("p.SalesRankings.SalesRank"))).dropDuplicates(["seq", "result_pos", "product_pos"])
     prices = rs.price_rank_slots(responses).withColumn("kind", F.lit("price_xml"))

@@ -15,7 +15,7 @@ PRICE_OBS_COLUMNS = ("comp_price", "trade_in", *RANK_SLOT_NAMES)
 OFFER_OBS_COLUMNS = ("lowest_fba", "lowest_merch")
 FEE_OBS_COLUMNS = ("my_price", "fees_est")
 
-#: Fulfilment channels of lowest offers.
+#: Fulfilment channel values in lowest-offer replies: marketplace-fulfilled and merchant-fulfilled.
 FBA_CHANNEL = "Amazon"
 MERCHANT_CHANNEL = "Merchant"
 

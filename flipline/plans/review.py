@@ -1,7 +1,6 @@
 """Review views: the shortlist, its recheck, and the owned / en-route / in-stock views.
 
-The reference kept these as database views without definitions; the rules
-below are ours, with thresholds as parameters.
+The rules of each view are stated here, with thresholds as parameters.
 """
 
 from __future__ import annotations

@@ -312,7 +312,7 @@ def flatten_taxonomy(responses: DataFrame) -> DataFrame:
 # Marketplace: matches, prices, offers, supply, reports
 # ---------------------------------------------------------------------------
 
-def _match_products(responses: DataFrame) -> DataFrame:
+def match_products(responses: DataFrame) -> DataFrame:
     """(reply, result, product) rows of match replies, with the whole product struct."""
     parsed = distinct_replies(responses, ("match_xml",)).select(
         "seq", "request_key", "fetched_at", _xml(F.col("payload"), MATCH_SCHEMA).alias("x"))
@@ -334,7 +334,7 @@ def _match_products(responses: DataFrame) -> DataFrame:
 
 def ingest_matches(responses: DataFrame) -> DataFrame:
     """One row per (requested id, product) of product-match replies."""
-    p = _match_products(responses)
+    p = match_products(responses)
     rows = p.select(
         "seq", "result_pos", "product_pos", "request_id", "id_type",
         F.col("p.Identifiers.MarketplaceASIN.ASIN").alias("asin"),
@@ -350,7 +350,7 @@ def ingest_matches(responses: DataFrame) -> DataFrame:
 def candidate_products(responses: DataFrame) -> DataFrame:
     """Products of match results that returned more than one product, with all
     ten item attributes, the variation parent, child ASINs and rank slots."""
-    p = _match_products(responses).where(F.col("n_products") > 1)
+    p = match_products(responses).where(F.col("n_products") > 1)
     attrs = "p.AttributeSets.ItemAttributes"
     children = F.transform(F.col("p.Relationships.VariationChild"),
                            lambda c: c["Identifiers"]["MarketplaceASIN"]["ASIN"])

@@ -10,6 +10,7 @@ from flipline.operators import freshness as fr
 from flipline.operators import usage as us
 from flipline.operators.merge import OVERWRITE, latest_per_key, merge
 from flipline.sources import responses as rs
+from flipline.sources.tables import materialize
 from flipline.streaming.state import BatchTable, stream_glob
 
 #: Watermark of the usage counter.  Replies land up to two days late, so the
@@ -71,7 +72,7 @@ def stream_catalog(spark: SparkSession, responses_path: str, catalog: DataFrame,
             return
         previous = table.latest(initial)
         search = batch.where(F.col("kind").isin(*rs.SEARCH_KINDS))
-        upserted = guarded_upsert(previous, cat.catalog_items(search, lookups=False), taxonomy)
+        upserted = materialize(guarded_upsert(previous, cat.catalog_items(search, lookups=False), taxonomy))
         table.write(batch_id, cat.mark_duplicate_upcs(upserted))
 
     _run(_read(spark, responses_path, max_files), handle, f"{state_root}/_checkpoint_catalog")

@@ -1,6 +1,6 @@
 """Plain-Python restatements of the reply readers, used to check the Spark
 readers row by row on small tables.  They walk each payload with ``json`` and
-``xml.etree`` the way a person would read the contract, one reply at a time."""
+``xml.etree`` the way a person would read the reply formats, one reply at a time."""
 
 from __future__ import annotations
 
