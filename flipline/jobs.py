@@ -56,7 +56,7 @@ def classify_responses(spark, tables_dir):
 
 def quarantine_errors(spark, tables_dir):
     store = SnapshotStore(spark)
-    samples = rs.quarantine_errors(rs.classified_replies(_t(spark, tables_dir).responses))
+    samples = rs.quarantine_errors(rs.reply_outcomes(_t(spark, tables_dir).responses))
     return store.write("quarantine", samples).select("code", "fmt", "seq", "payload")
 
 

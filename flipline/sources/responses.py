@@ -224,7 +224,15 @@ def ingest_search_xml(responses: DataFrame) -> DataFrame:
 
 
 def classified_replies(responses: DataFrame) -> DataFrame:
-    """Every source-retailer reply with its outcome, payload kept.
+    """Every distinct source-retailer reply with its outcome (no payload)."""
+    return reply_outcomes(responses).drop("payload").dropDuplicates(["seq"])
+
+
+def reply_outcomes(responses: DataFrame) -> DataFrame:
+    """Every source-retailer reply row with its outcome, payload kept.
+
+    Delivered copies are not removed here, so no payload crosses a shuffle;
+    callers that count replies de-duplicate the payload-free rows on ``seq``.
 
     The error order follows the source client: a null payload; a JSON
     ``errors[0].code``; for text that is not JSON, XML that fails to parse or
@@ -267,7 +275,7 @@ def classified_replies(responses: DataFrame) -> DataFrame:
         "seq", "request_id", "kind", "request_key", "page", "fetched_at", "payload", "fmt", "code",
         F.when(F.col("code").isNull() & is_search, F.col("total0")).alias("total_results"),
         F.col("payload").isNotNull().alias("answered"),
-    ).dropDuplicates(["seq"])
+    )
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -277,7 +285,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_errors(classified: DataFrame) -> DataFrame:
-    """The latest non-empty failed payload per (code, fmt), kept for inspection."""
+    """The latest non-empty failed payload per (code, fmt), kept for inspection.
+
+    ``classified`` are reply outcomes with payloads; copies do not matter, and
+    the partial aggregation ships one payload per (code, fmt) and task.
+    """
     failed = classified.where(F.col("code").isNotNull() & F.col("payload").isNotNull()
                               & (F.col("payload") != ""))
     return failed.groupBy("code", "fmt").agg(

@@ -277,3 +277,55 @@ def taxonomy_leaves(responses):
                 out.append((s.findtext("id"), part(d, 0), d.findtext("name"), part(c, 1), c.findtext("name"),
                             part(s, 2), s.findtext("name")))
     return out
+
+
+def crawl_status(responses, taxonomy, as_of):
+    """Crawl outcome per taxonomy leaf, from the classified category pages."""
+    rows = {r["seq"]: r for r in responses}
+    pages = {}
+    for seq, _, kind, _, code, total in classify(responses):
+        if kind in ("search_json", "search_xml"):
+            r = rows[seq]
+            pages.setdefault(r["request_key"], []).append((seq, r["page"], code, total, r["payload"] is not None))
+    out = []
+    for leaf in taxonomy:
+        crawl = sorted(pages.get(leaf["full_id"], []))
+        if not crawl:
+            out.append((leaf["full_id"], leaf["success"], None, leaf["last_searched"], leaf["num_items"]))
+            continue
+        codes = []
+        for _, _, code, _, _ in crawl:
+            if code is not None and code not in codes:
+                codes.append(code)
+        coded = [c for c in crawl if c[2] is not None]
+        if coded and coded[-1][2] in ("4003", "totalResults_value_is_0"):
+            total = 0
+        elif coded:
+            total = -1
+        else:
+            firsts = [c for c in crawl if c[1] == 1]
+            total = firsts[0][3] if firsts else None
+        good = total is not None and total >= 0
+        out.append((leaf["full_id"], ",".join(codes) if codes else "success", sum(c[4] for c in crawl),
+                    as_of if good else leaf["last_searched"], total if good else leaf["num_items"]))
+    return out
+
+
+def page_starts(responses):
+    """Page offsets per search key from the newest first-page total."""
+    rows = {r["seq"]: r for r in responses}
+    newest = {}
+    for seq, _, kind, _, code, total in classify(responses):
+        r = rows[seq]
+        if kind == "lookup_json":
+            continue
+        key = r["request_key"]
+        newest.setdefault(key, None)
+        if r["page"] == 1 and (newest[key] is None or seq > newest[key][0]):
+            newest[key] = (seq, total)
+    out = []
+    for key, hit in newest.items():
+        total = (hit[1] if hit else None) or 0
+        last = max(1, min(total, 1000))
+        out += [(key, start) for start in range(1, last + 1, 25)]
+    return out

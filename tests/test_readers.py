@@ -29,3 +29,23 @@ def test_reader_matches_plain_python(spark, job, scale):
     got = sorted((tuple(norm(v) for v in r) for r in getattr(jobs, job)(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in READERS[job](responses)), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_crawl_status_matches_plain_python(spark, scale):
+    import datetime as dt
+    tables = data_dir(scale)
+    responses = pq.read_table(f"{tables}/responses.parquet").to_pylist()
+    taxonomy = pq.read_table(f"{tables}/taxonomy.parquet").to_pylist()
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.crawl_status(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r)
+                   for r in brute.crawl_status(responses, taxonomy, dt.datetime(2024, 6, 1))), key=repr)
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_requests_match_plain_python(spark, scale):
+    tables = data_dir(scale)
+    responses = pq.read_table(f"{tables}/responses.parquet").to_pylist()
+    got = sorted((tuple(r) for r in jobs.page_requests(spark, tables).collect()), key=repr)
+    assert got == sorted(brute.page_starts(responses), key=repr)
