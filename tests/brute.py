@@ -329,3 +329,122 @@ def page_starts(responses):
         last = max(1, min(total, 1000))
         out += [(key, start) for start in range(1, last + 1, 25)]
     return out
+
+
+def _d(x):
+    return None if x is None else Decimal(str(x))
+
+
+def half_even(x):
+    from decimal import ROUND_HALF_EVEN
+    return None if x is None else x.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+
+
+def selling_price(c, f, m, stored):
+    c, f, m = (v if v else None for v in (c, f, m))
+    if f is not None and m is None:
+        price = f
+    else:
+        present = [v for v in (c, f, m * Decimal("1.15") if m is not None else None) if v is not None]
+        price = half_even(min(present)) if present else None
+    return stored if price is None else price
+
+
+DEPARTMENTS = None
+
+
+def scored_products(responses, fee_results, catalog, listings, departments, department_map):
+    """The discovery run restated one ASIN at a time."""
+    counts = {}
+    for row in catalog:
+        if row["upc"] is not None:
+            counts[row["upc"]] = counts.get(row["upc"], 0) + 1
+    eligible = {}
+    for row in catalog:
+        dup = row["upc"] is not None and counts[row["upc"]] > 1
+        upc = row["upc"]
+        clean = upc.zfill(12) if upc is not None and UPC.fullmatch(upc) else None
+        if clean is not None and not dup:
+            eligible.setdefault(clean, []).append(row)
+    asked = {}
+    for r in responses:
+        if r["kind"] == "match_xml" and r["request_key"] == "UPC":
+            asked.setdefault(r["seq"], set()).update(r["request_ids"] or [])
+    products = {row["asin"]: dict(row) for row in listings}
+    unique = sorted((m for m in matches(responses) if m[4] == "UPC" and m[9] == 1), key=lambda m: (m[0], m[1]))
+    first_seen = {}
+    for m in unique:
+        seq, rpos, _, rid, _, asin, title, brand, parent, _ = m[:10]
+        ranks = m[10:18]
+        item = None
+        if rid in asked.get(seq, set()) and rid in eligible:
+            item = min(eligible[rid], key=lambda x: x["wm_id"])
+        if asin not in products:
+            products[asin] = {k: None for k in listings[0]} if listings else {}
+            products[asin]["asin"] = asin
+            first_seen[asin] = True
+        p = products[asin]
+        if first_seen.pop(asin, False):
+            p.update(az_name=title, az_brand=brand, wm_id=item["wm_id"] if item else None,
+                     wm_name=item["name"] if item else None, upc=rid if item else None)
+        p["wm_price"] = item["price"] if item else None
+        stock = item["in_stock"] if item else None
+        p["wm_instock"] = None if stock is None else stock.lower() == "available"
+        ship = (item["free_ship"] or "").lower() if item and item["free_ship"] is not None else None
+        p["free_ship"] = {"true": True, "false": False}.get(ship) if ship is not None else None
+        p["var_parent"] = parent
+        for i in range(4):
+            p[f"salesrank{i + 1}"], p[f"catid{i + 1}"] = ranks[2 * i], ranks[2 * i + 1]
+    newest = {}
+    for row in competitive_prices(responses):
+        seq, asin = row[0], row[1]
+        if asin not in newest or seq > newest[asin][0]:
+            newest[asin] = (seq, row)
+    for asin, (_, row) in newest.items():
+        if asin in products:
+            p = products[asin]
+            p["comp_price"], p["trade_in"] = row[2], row[3]
+            for i in range(4):
+                p[f"salesrank{i + 1}"], p[f"catid{i + 1}"] = row[4 + 2 * i], row[5 + 2 * i]
+    lows = {}
+    for seq, _, _, asin, channel, price in offers(responses):
+        key = (seq, asin)
+        lows.setdefault(key, [None, None])
+        slot = {"Amazon": 0, "Merchant": 1}.get(channel)
+        if slot is not None and price is not None:
+            cur = lows[key][slot]
+            lows[key][slot] = price if cur is None else min(cur, price)
+    best = {}
+    for (seq, asin), v in lows.items():
+        if asin not in best or seq > best[asin][0]:
+            best[asin] = (seq, v)
+    for asin, (_, v) in best.items():
+        if asin in products:
+            products[asin]["lowest_fba"], products[asin]["lowest_merch"] = v
+    fees = {}
+    for f in fee_results:
+        if f["asin"] not in fees or f["seq"] > fees[f["asin"]]["seq"]:
+            fees[f["asin"]] = f
+    for asin, f in fees.items():
+        if asin in products:
+            products[asin]["my_price"] = f["listing_price"]
+            products[asin]["fees_est"] = Decimal("-1.00") if f["error_code"] != "" else f["total_fees"]
+    sizes = {d["dept_name"]: d["num_products"] for d in departments}
+    out = []
+    for asin, p in products.items():
+        p["my_price"] = selling_price(p["comp_price"], p["lowest_fba"], p["lowest_merch"], p["my_price"])
+        terms = (p["my_price"], p["wm_price"], p["fees_est"])
+        p["net"] = None if any(t is None for t in terms) or p["fees_est"] == Decimal("-1.00") \
+            else terms[0] - terms[1] - terms[2]
+        if p["catid1"] is not None:
+            dept, rank = None, None
+            for i in range(1, 5):
+                if p[f"catid{i}"] in department_map:
+                    dept, rank = department_map[p[f"catid{i}"]], p[f"salesrank{i}"]
+                    break
+            size = sizes.get(dept)
+            p["dept"] = dept
+            p["salesrank"] = None if dept is None or rank is None or not size else rank / size
+        out.append((asin, p["wm_id"], p["wm_price"], p["comp_price"], p["lowest_fba"], p["lowest_merch"],
+                    p["my_price"], p["fees_est"], p["net"], p["dept"], p["salesrank"]))
+    return out

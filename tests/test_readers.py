@@ -49,3 +49,19 @@ def test_page_requests_match_plain_python(spark, scale):
     responses = pq.read_table(f"{tables}/responses.parquet").to_pylist()
     got = sorted((tuple(r) for r in jobs.page_requests(spark, tables).collect()), key=repr)
     assert got == sorted(brute.page_starts(responses), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_discovery_run_matches_plain_python(spark, scale):
+    from flipline.functions.departments import DEPARTMENT_OF_CATEGORY
+    tables = data_dir(scale)
+
+    def read(name):
+        return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+    want = brute.scored_products(read("responses"), read("fee_results"), read("source_catalog"), read("listings"),
+                                 read("departments"), DEPARTMENT_OF_CATEGORY)
+    got = jobs.score_opportunities(spark, tables).collect()
+    got = sorted((tuple(norm(v) for v in r) for r in got), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
+    assert got == want, diff(got, want)
