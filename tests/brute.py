@@ -448,3 +448,47 @@ def scored_products(responses, fee_results, catalog, listings, departments, depa
         out.append((asin, p["wm_id"], p["wm_price"], p["comp_price"], p["lowest_fba"], p["lowest_merch"],
                     p["my_price"], p["fees_est"], p["net"], p["dept"], p["salesrank"]))
     return out
+
+
+def matched_products(responses, catalog, listings):
+    """The match stage restated: UPC results through requested catalog items,
+    ASIN results through stored listing pairs; one-product results upsert."""
+    by_upc = {}
+    for row in catalog:
+        upc = row["upc"]
+        if upc is not None and UPC.fullmatch(upc):
+            by_upc.setdefault(upc.zfill(12), []).append(row)
+    by_id = {row["wm_id"]: row for row in catalog}
+    pair = {row["asin"]: row["wm_id"] for row in listings if row["wm_id"] is not None}
+    asked = {}
+    for r in responses:
+        if r["kind"] == "match_xml" and r["request_key"] == "UPC":
+            asked.setdefault(r["seq"], set()).update(r["request_ids"] or [])
+    products = {row["asin"]: dict(row) for row in listings}
+    fresh = set()
+    for m in sorted((m for m in matches(responses) if m[9] == 1), key=lambda m: (m[0], m[1])):
+        seq, _, _, rid, id_type, asin, title, brand, parent = m[:9]
+        ranks = m[10:18]
+        item, upc = None, None
+        if id_type == "UPC" and rid in asked.get(seq, set()) and rid in by_upc:
+            item = min(by_upc[rid], key=lambda x: x["wm_id"])
+            upc = rid
+        elif id_type == "ASIN" and rid in pair and pair[rid] in by_id:
+            item = by_id[pair[rid]]
+            upc = item["upc"]
+        if id_type not in ("UPC", "ASIN"):
+            continue
+        if asin not in products:
+            products[asin] = {k: None for k in listings[0]}
+            products[asin]["asin"] = asin
+            fresh.add(asin)
+        p = products[asin]
+        if asin in fresh:
+            fresh.discard(asin)
+            p.update(az_name=title, az_brand=brand, wm_id=item["wm_id"] if item else None,
+                     wm_name=item["name"] if item else None, upc=upc)
+        p["wm_price"] = item["price"] if item else None
+        p["var_parent"] = parent
+        p["salesrank1"], p["catid1"] = ranks[0], ranks[1]
+    return [(p["asin"], p["az_name"], p["az_brand"], p["wm_id"], p["wm_price"], p["upc"], p["var_parent"],
+             p["salesrank1"], p["catid1"]) for p in products.values()]

@@ -65,3 +65,16 @@ def test_discovery_run_matches_plain_python(spark, scale):
     got = sorted((tuple(norm(v) for v in r) for r in got), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_match_stage_matches_plain_python(spark, scale):
+    tables = data_dir(scale)
+
+    def read(name):
+        return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+    want = brute.matched_products(read("responses"), read("source_catalog"), read("listings"))
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.match_listings(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
+    assert got == want, diff(got, want)
