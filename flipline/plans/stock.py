@@ -9,7 +9,7 @@ from flipline.functions.timefn import AS_OF
 from flipline.operators import freshness as fr
 from flipline.operators import inventory as inv
 from flipline.operators import pricing as pr
-from flipline.operators.merge import update_only
+from flipline.operators.merge import left_join_skipping_null_keys, update_only
 from flipline.plans.discovery import fee_stamps, newest_supply, price_observations, price_stamps
 from flipline.sources.tables import SnapshotStore
 
@@ -59,6 +59,7 @@ def refresh_inventory(store: SnapshotStore, purchases: DataFrame, skus: DataFram
     new_skus = store.write("skus", update_only(seeded, supply, ["sku"], ["available", "processing"]))
     stamps = price_stamps(responses).unionByName(fee_stamps(fee_results, as_of)).join(active_asins, "asin", "left_semi")
     store.write("freshness", fr.record_freshness(freshness, stamps))
-    return new_skus.join(new_products.select("asin", "net"), "asin", "left").select(
+    nets = new_products.select(F.col("asin").alias("__asin"), "net")
+    return left_join_skipping_null_keys(new_skus, nets, F.col("asin"), "__asin").select(
         "sku", "asin", "enroute", "stock", "available", "processing", "net")
 
