@@ -492,3 +492,74 @@ def matched_products(responses, catalog, listings):
         p["salesrank1"], p["catid1"] = ranks[0], ranks[1]
     return [(p["asin"], p["az_name"], p["az_brand"], p["wm_id"], p["wm_price"], p["upc"], p["var_parent"],
              p["salesrank1"], p["catid1"]) for p in products.values()]
+
+
+def _newest_prices(responses):
+    newest = {}
+    for row in competitive_prices(responses):
+        if row[1] not in newest or row[0] > newest[row[1]][0]:
+            newest[row[1]] = row
+    lows = {}
+    for seq, _, _, asin, channel, price in offers(responses):
+        lows.setdefault((seq, asin), [None, None])
+        slot = {"Amazon": 0, "Merchant": 1}.get(channel)
+        if slot is not None and price is not None:
+            cur = lows[(seq, asin)][slot]
+            lows[(seq, asin)][slot] = price if cur is None else min(cur, price)
+    best = {}
+    for (seq, asin), v in lows.items():
+        if asin not in best or seq > best[asin][0]:
+            best[asin] = (seq, v)
+    return newest, best
+
+
+def refreshed_prices(responses, listings):
+    newest, best = _newest_prices(responses)
+    out = []
+    for row in listings:
+        p = dict(row)
+        seen = False
+        if p["asin"] in newest:
+            seen = True
+            r = newest[p["asin"]]
+            p["comp_price"], p["trade_in"] = r[2], r[3]
+        if p["asin"] in best:
+            seen = True
+            p["lowest_fba"], p["lowest_merch"] = best[p["asin"]][1]
+        if seen:
+            p["my_price"] = selling_price(p["comp_price"], p["lowest_fba"], p["lowest_merch"], p["my_price"])
+        out.append((p["asin"], p["comp_price"], p["trade_in"], p["lowest_fba"], p["lowest_merch"], p["my_price"]))
+    return out
+
+
+def refreshed_fees(fee_results, listings):
+    fees = {}
+    for f in fee_results:
+        if f["asin"] not in fees or f["seq"] > fees[f["asin"]]["seq"]:
+            fees[f["asin"]] = f
+    out = []
+    for row in listings:
+        p = dict(row)
+        if p["asin"] in fees:
+            f = fees[p["asin"]]
+            p["my_price"] = f["listing_price"]
+            p["fees_est"] = Decimal("-1.00") if f["error_code"] != "" else f["total_fees"]
+        terms = (p["my_price"], p["wm_price"], p["fees_est"])
+        net = None if any(t is None for t in terms) or p["fees_est"] == Decimal("-1.00") \
+            else terms[0] - terms[1] - terms[2]
+        out.append((p["asin"], p["my_price"], p["fees_est"], net))
+    return out
+
+
+def refreshed_supply(responses, skus):
+    newest = {}
+    for seq, pos, sku, _, avail, processing in supply(responses):
+        if sku not in newest or (seq, pos) > newest[sku][0]:
+            newest[sku] = ((seq, pos), avail, processing)
+    out = []
+    for s in skus:
+        if s["sku"] in newest:
+            out.append((s["sku"], newest[s["sku"]][1], newest[s["sku"]][2]))
+        else:
+            out.append((s["sku"], s["available"], s["processing"]))
+    return out
