@@ -353,8 +353,10 @@ def selling_price(c, f, m, stored):
 DEPARTMENTS = None
 
 
-def scored_products(responses, fee_results, catalog, listings, departments, department_map):
-    """The discovery run restated one ASIN at a time."""
+def scored_products(responses, fee_results, catalog, listings, departments, department_map,
+                    allowed=None, recompute_price=True):
+    """The discovery run restated one ASIN at a time.  ``allowed`` limits the
+    catalog rows that may match (default: clean UPC and not a duplicate)."""
     counts = {}
     for row in catalog:
         if row["upc"] is not None:
@@ -364,7 +366,8 @@ def scored_products(responses, fee_results, catalog, listings, departments, depa
         dup = row["upc"] is not None and counts[row["upc"]] > 1
         upc = row["upc"]
         clean = upc.zfill(12) if upc is not None and UPC.fullmatch(upc) else None
-        if clean is not None and not dup:
+        ok = (not dup) if allowed is None else row["wm_id"] in allowed
+        if clean is not None and ok:
             eligible.setdefault(clean, []).append(row)
     asked = {}
     for r in responses:
@@ -432,7 +435,8 @@ def scored_products(responses, fee_results, catalog, listings, departments, depa
     sizes = {d["dept_name"]: d["num_products"] for d in departments}
     out = []
     for asin, p in products.items():
-        p["my_price"] = selling_price(p["comp_price"], p["lowest_fba"], p["lowest_merch"], p["my_price"])
+        if recompute_price:
+            p["my_price"] = selling_price(p["comp_price"], p["lowest_fba"], p["lowest_merch"], p["my_price"])
         terms = (p["my_price"], p["wm_price"], p["fees_est"])
         p["net"] = None if any(t is None for t in terms) or p["fees_est"] == Decimal("-1.00") \
             else terms[0] - terms[1] - terms[2]
@@ -563,3 +567,30 @@ def refreshed_supply(responses, skus):
         else:
             out.append((s["sku"], s["available"], s["processing"]))
     return out
+
+
+def onboarded(responses, fee_results, catalog, listings, departments, department_map):
+    """Hand-added items: looked-up items upsert the catalog, then the given ids
+    match regardless of duplicate flags, without a price recompute."""
+    ids = set()
+    for r in responses:
+        if r["kind"] == "lookup_json":
+            for x in r["request_ids"] or []:
+                try:
+                    ids.add(int(x.strip()))
+                except ValueError:
+                    pass
+    latest = {}
+    for row in lookups(responses):
+        seq, pos, wm_id = row[0], row[1], row[2]
+        if wm_id is not None and (wm_id not in latest or (seq, pos) > latest[wm_id][0]):
+            latest[wm_id] = ((seq, pos), row)
+    cols = ("name", "price", "upc", "model", "brand", "in_stock", "avail_online", "free_ship", "clearance", "fetched")
+    merged = {row["wm_id"]: dict(row) for row in catalog}
+    for wm_id, (_, row) in latest.items():
+        item = merged.setdefault(wm_id, {k: None for k in catalog[0]})
+        item["wm_id"] = wm_id
+        item.update(dict(zip(cols, row[3:13])))
+    out = scored_products(responses, fee_results, list(merged.values()), listings, departments, department_map,
+                          allowed=ids, recompute_price=False)
+    return [(r[0], r[1], r[6], r[7], r[8], r[9], r[10]) for r in out if r[1] in ids]
