@@ -594,3 +594,105 @@ def onboarded(responses, fee_results, catalog, listings, departments, department
     out = scored_products(responses, fee_results, list(merged.values()), listings, departments, department_map,
                           allowed=ids, recompute_price=False)
     return [(r[0], r[1], r[6], r[7], r[8], r[9], r[10]) for r in out if r[1] in ids]
+
+
+def _n(x):
+    return 0 if x is None else x
+
+
+def _sync(p, catalog_by_id):
+    item = catalog_by_id.get(p["wm_id"]) if p["wm_id"] is not None else None
+    if item is None:
+        return
+    p["wm_price"] = item["price"]
+    stock = None if item["in_stock"] is None else item["in_stock"].lower()
+    p["wm_instock"] = {"available": True, "not available": False}.get(stock) if stock is not None else None
+    ship = None if item["free_ship"] is None else item["free_ship"].lower()
+    p["free_ship"] = {"true": True, "false": False}.get(ship) if ship is not None else None
+
+
+def _observe(p, newest, best, fees):
+    a = p["asin"]
+    if a in newest:
+        r = newest[a]
+        p["comp_price"], p["trade_in"] = r[2], r[3]
+        for i in range(4):
+            p[f"salesrank{i + 1}"], p[f"catid{i + 1}"] = r[4 + 2 * i], r[5 + 2 * i]
+    if a in best:
+        p["lowest_fba"], p["lowest_merch"] = best[a][1]
+    if a in fees:
+        f = fees[a]
+        p["my_price"] = f["listing_price"]
+        p["fees_est"] = Decimal("-1.00") if f["error_code"] != "" else f["total_fees"]
+
+
+def _rank_and_net(p, sizes, department_map):
+    if p["catid1"] is not None:
+        dept, rank = None, None
+        for i in range(1, 5):
+            if p[f"catid{i}"] in department_map:
+                dept, rank = department_map[p[f"catid{i}"]], p[f"salesrank{i}"]
+                break
+        size = sizes.get(dept)
+        p["dept"] = dept
+        p["salesrank"] = None if dept is None or rank is None or not size else rank / size
+    terms = (p["my_price"], p["wm_price"], p["fees_est"])
+    p["net"] = None if any(t is None for t in terms) or p["fees_est"] == Decimal("-1.00") \
+        else terms[0] - terms[1] - terms[2]
+
+
+def _newest_fees(fee_results):
+    fees = {}
+    for f in fee_results:
+        if f["asin"] not in fees or f["seq"] > fees[f["asin"]]["seq"]:
+            fees[f["asin"]] = f
+    return fees
+
+
+def inventory_run(purchases, skus, responses, fee_results, catalog, listings, departments, department_map):
+    """The inventory run restated: seed SKUs, balances, then refresh active products and supply."""
+    table = {s["sku"]: dict(s) for s in skus}
+    firsts = {}
+    for p in sorted(purchases, key=lambda p: p["purchase_id"]):
+        if p["sku"] is not None and p["omit_from_skus"] is not True and p["sku"] not in table:
+            firsts.setdefault(p["sku"], p)
+    for sku, p in firsts.items():
+        table[sku] = {k: None for k in skus[0]}
+        table[sku].update(sku=sku, asin=p["asin"], wm_id=p["wm_id"], wm_name=p["wm_name"], az_name=p["az_name"])
+    sums = {}
+    for p in purchases:
+        if p["sku"] is None:
+            continue
+        e, s = sums.get(p["sku"], (0, 0))
+        sums[p["sku"]] = (e + _n(p["bought"]) - _n(p["received"]) - _n(p["cancelled"]),
+                          s + _n(p["received"]) - _n(p["packed"]) - _n(p["returned"]) - _n(p["lost"])
+                          - _n(p["diff_channel"]))
+    for sku, (e, s) in sums.items():
+        if sku in table:
+            table[sku]["enroute"], table[sku]["stock"] = max(0, e), max(0, s)
+    active = [s for s in table.values() if s["discontinue"] is not True]
+    asins = {s["asin"] for s in active if s["asin"] is not None}
+    newest, best = _newest_prices(responses)
+    fees = _newest_fees(fee_results)
+    by_id = {c["wm_id"]: c for c in catalog}
+    sizes = {d["dept_name"]: d["num_products"] for d in departments}
+    products = {}
+    for row in listings:
+        p = dict(row)
+        if p["asin"] in asins:
+            _sync(p, by_id)
+            _observe(p, newest, best, fees)
+            _rank_and_net(p, sizes, department_map)
+        products[p["asin"]] = p
+    supply_rows = {}
+    for seq, pos, sku, _, avail, processing in supply(responses):
+        if sku not in supply_rows or (seq, pos) > supply_rows[sku][0]:
+            supply_rows[sku] = ((seq, pos), avail, processing)
+    active_skus = {s["sku"] for s in active}
+    out = []
+    for s in table.values():
+        if s["sku"] in active_skus and s["sku"] in supply_rows:
+            s["available"], s["processing"] = supply_rows[s["sku"]][1:]
+        net = products[s["asin"]]["net"] if s["asin"] in products else None
+        out.append((s["sku"], s["asin"], s["enroute"], s["stock"], s["available"], s["processing"], net))
+    return out

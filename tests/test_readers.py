@@ -107,3 +107,18 @@ def test_onboarding_matches_plain_python(spark, scale):
     got = sorted((tuple(norm(v) for v in r) for r in jobs.onboard_items(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_inventory_run_matches_plain_python(spark, scale):
+    from flipline.functions.departments import DEPARTMENT_OF_CATEGORY
+    tables = data_dir(scale)
+
+    def read(name):
+        return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+    want = brute.inventory_run(read("purchases"), read("skus"), read("responses"), read("fee_results"),
+                               read("source_catalog"), read("listings"), read("departments"), DEPARTMENT_OF_CATEGORY)
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.refresh_inventory(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
+    assert got == want, diff(got, want)
