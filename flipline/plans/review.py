@@ -52,8 +52,11 @@ def recheck_shortlist(store: SnapshotStore, responses: DataFrame, fee_results: D
     synced = pr.with_net(pr.sales_rank_ratio(pr.sync_source_attributes(products, catalog), departments))
     first = shortlist(synced, restricted_brands, manual)
     recent = responses.where(F.col("fetched_at") >= ntz(start))
-    obs = price_observations(recent, fee_results).join(first.select("asin"), "asin", "left_semi")
-    rechecked = pr.with_net(pr.with_my_price(pr.apply_observations(synced, obs)))
+    listed = first.select("asin")
+    obs = price_observations(recent, fee_results).join(listed, "asin", "left_semi")
+    # Only listed ASINs are rechecked; the others keep the values that kept them off the list.
+    candidates = synced.join(listed, "asin", "left_semi")
+    rechecked = pr.with_net(pr.with_my_price(pr.apply_observations(candidates, obs)))
     stamps = price_stamps(recent).unionByName(fee_stamps(fee_results, start)) \
         .join(first.select("asin"), "asin", "left_semi")
     store.write("freshness", fr.record_freshness(freshness, stamps))

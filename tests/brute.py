@@ -696,3 +696,44 @@ def inventory_run(purchases, skus, responses, fee_results, catalog, listings, de
         net = products[s["asin"]]["net"] if s["asin"] in products else None
         out.append((s["sku"], s["asin"], s["enroute"], s["stock"], s["available"], s["processing"], net))
     return out
+
+
+def _shortlisted(products, brands, reviewed):
+    out = {}
+    for a, p in products.items():
+        brand = None if p["az_brand"] is None else p["az_brand"].strip().lower()
+        if (p["wm_instock"] is True and p["free_ship"] is True and p["net"] is not None and p["net"] > 0
+                and p["salesrank"] is not None and p["salesrank"] <= 0.1
+                and (brand is None or brand not in brands) and a not in reviewed):
+            out[a] = p
+    return out
+
+
+def rechecked_shortlist(responses, fee_results, catalog, listings, departments, brands, manual, department_map,
+                        start):
+    """The shortlist recheck restated, for replies fetched at or after ``start``."""
+    by_id = {c["wm_id"]: c for c in catalog}
+    sizes = {d["dept_name"]: d["num_products"] for d in departments}
+    brand_set = {b["brand"].strip().lower() for b in brands}
+    reviewed = {m["asin"] for m in manual}
+    products = {}
+    for row in listings:
+        p = dict(row)
+        _sync(p, by_id)
+        _rank_and_net(p, sizes, department_map)
+        products[p["asin"]] = p
+    first = _shortlisted(products, brand_set, reviewed)
+    recent = [r for r in responses if r["fetched_at"] >= start]
+    newest, best = _newest_prices(recent)
+    fees = _newest_fees(fee_results)
+    for a, p in products.items():
+        if a not in first:
+            continue
+        _observe(p, newest, best, fees)
+        p["my_price"] = selling_price(p["comp_price"], p["lowest_fba"], p["lowest_merch"], p["my_price"])
+        terms = (p["my_price"], p["wm_price"], p["fees_est"])
+        p["net"] = None if any(t is None for t in terms) or p["fees_est"] == Decimal("-1.00") \
+            else terms[0] - terms[1] - terms[2]
+    final = _shortlisted(products, brand_set, reviewed)
+    return [(a, p["wm_id"], p["az_name"], p["my_price"], p["wm_price"], p["fees_est"], p["net"], p["dept"],
+             p["salesrank"]) for a, p in final.items()]

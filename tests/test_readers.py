@@ -122,3 +122,20 @@ def test_inventory_run_matches_plain_python(spark, scale):
     got = sorted((tuple(norm(v) for v in r) for r in jobs.refresh_inventory(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_shortlist_recheck_matches_plain_python(spark, scale):
+    import datetime as dt
+    from flipline.functions.departments import DEPARTMENT_OF_CATEGORY
+    tables = data_dir(scale)
+
+    def read(name):
+        return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+    want = brute.rechecked_shortlist(read("responses"), read("fee_results"), read("source_catalog"), read("listings"),
+                                     read("departments"), read("restricted_brands"), read("manual_review"),
+                                     DEPARTMENT_OF_CATEGORY, dt.datetime(2024, 6, 1))
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.recheck_shortlist(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
+    assert got == want, diff(got, want)
