@@ -737,3 +737,55 @@ def rechecked_shortlist(responses, fee_results, catalog, listings, departments,
     final = _shortlisted(products, brand_set, reviewed)
     return [(a, p["wm_id"], p["az_name"], p["my_price"], p["wm_price"], p["fees_est"], p["net"], p["dept"],
              p["salesrank"]) for a, p in final.items()]
+
+
+def crawled_catalog(responses, catalog, taxonomy, with_lookups=False):
+    """Search items upsert the catalog (newest (seq, pos) wins; path only from
+    category pages), then duplicate UPCs are flagged over the whole catalog."""
+    paths = {t["full_id"]: None if None in (t["dept_name"], t["cat_name"], t["subcat_name"])
+             else f"{t['dept_name']}/{t['cat_name']}/{t['subcat_name']}" for t in taxonomy}
+    items = []
+    for row in search_json(responses):
+        seq, pos, wm_id, name, price, upc, model, brand, stock, online, ship, clear, fetched, key = row
+        items.append((seq, pos, wm_id, dict(name=name, price=price, upc=upc, model=model, brand=brand,
+                                            in_stock=stock, avail_online=online, free_ship=ship, clearance=clear,
+                                            fetched=fetched), key))
+    for r in distinct([r for r in responses if r["kind"] == "search_xml"]):
+        root = parse_xml(r["payload"]) if r["payload"] is not None else None
+        if root is None:
+            continue
+        for pos, it in enumerate(root.findall("items/item"), 1):
+            f = {c.tag: c.text for c in it}
+            upc = f.get("upc")
+            if upc is None or not UPC.fullmatch(upc):
+                continue
+            items.append((r["seq"], pos, as_int(f.get("itemId")), dict(
+                name=f.get("name"), price=money(f.get("salePrice")), upc=upc.zfill(12), model=f.get("modelNumber"),
+                brand=f.get("brandName"), in_stock=f.get("stock"), avail_online=json_bool(f.get("availableOnline")),
+                free_ship=f.get("freeShippingOver35Dollars"), clearance=json_bool(f.get("clearance")),
+                fetched=r["fetched_at"]), r["request_key"]))
+    if with_lookups:
+        for row in lookups(responses):
+            cols = ("name", "price", "upc", "model", "brand", "in_stock", "avail_online", "free_ship", "clearance",
+                    "fetched")
+            items.append((row[0], row[1], row[2], dict(zip(cols, row[3:13])), None))
+    latest = {}
+    for seq, pos, wm_id, fields, key in items:
+        if wm_id is not None and (wm_id not in latest or (seq, pos) > latest[wm_id][0]):
+            latest[wm_id] = ((seq, pos), fields, key)
+    table = {c["wm_id"]: dict(c) for c in catalog}
+    for wm_id, (_, fields, key) in latest.items():
+        row = table.setdefault(wm_id, {k: None for k in catalog[0]})
+        row["wm_id"] = wm_id
+        row.update(fields)
+        if key is not None:
+            row["path"] = paths.get(key)
+    counts = {}
+    for row in table.values():
+        if row["upc"] is not None:
+            counts[row["upc"]] = counts.get(row["upc"], 0) + 1
+    for row in table.values():
+        row["dup"] = row["upc"] is not None and counts[row["upc"]] > 1
+    cols = ("wm_id", "fetched", "name", "price", "upc", "model", "brand", "in_stock", "avail_online", "free_ship",
+            "clearance", "path", "dup", "last_matched")
+    return [tuple(row[c] for c in cols) for row in table.values()]

@@ -139,3 +139,16 @@ def test_shortlist_recheck_matches_plain_python(spark, scale):
     got = sorted((tuple(norm(v) for v in r) for r in jobs.recheck_shortlist(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_crawl_matches_plain_python(spark, scale):
+    tables = data_dir(scale)
+
+    def read(name):
+        return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+    want = brute.crawled_catalog(read("responses"), read("source_catalog"), read("taxonomy"))
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.crawl_catalog(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
+    assert got == want, diff(got, want)
