@@ -789,3 +789,78 @@ def crawled_catalog(responses, catalog, taxonomy, with_lookups=False):
     cols = ("wm_id", "fetched", "name", "price", "upc", "model", "brand", "in_stock", "avail_online", "free_ship",
             "clearance", "path", "dup", "last_matched")
     return [tuple(row[c] for c in cols) for row in table.values()]
+
+
+def typed_date(text, forms=("M/d/yyyy", "yyyy-MM-dd", "M/d/yy")):
+    import datetime as dt
+    if text is None:
+        return None
+    text = text.strip()
+    for form in forms:
+        if form == "M/d/yyyy" and re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+            m, d, y = (int(x) for x in text.split("/"))
+        elif form == "M/d/yy" and re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", text):
+            m, d, y = (int(x) for x in text.split("/"))
+            y += 2000
+        elif form == "yyyy-MM-dd" and re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+            y, m, d = (int(x) for x in text.split("-"))
+        else:
+            continue
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+    return None
+
+
+def expiry_lots(edits, purchases):
+    """Typed expiry text stored per purchase; the last readable edit wins."""
+    stored = {p["purchase_id"]: p["expire"] for p in purchases}
+    for e in sorted((e for e in edits if e["sheet"] == "expiry"), key=lambda e: e["edit_id"]):
+        text = e["expire_text"]
+        if text is None or text.strip() == "":
+            lots = []
+        else:
+            lots = []
+            for piece in re.split(r"\s*[,;]\s*", text.strip()):
+                parts = re.split(r"\s*:\s*", piece)
+                day = typed_date(parts[0]) if len(parts) == 2 else None
+                qty = parts[1].strip() if len(parts) == 2 else ""
+                if day is None or not re.fullmatch(r"[0-9]+", qty):
+                    lots = None
+                    break
+                lots.append({"expires": day, "qty": int(qty)})
+        if lots is not None and e["purchase_id"] in stored:
+            stored[e["purchase_id"]] = lots
+    return [(k, v) for k, v in stored.items()]
+
+
+def sheet_int(text):
+    if text is None:
+        return None
+    t = text.strip()
+    return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+
+
+def packing(edits, purchases, skus):
+    rows = sorted((e for e in edits if e["sheet"] == "packing"), key=lambda e: e["edit_id"])
+
+    def blank(v):
+        return None if v is None or v.strip() == "" else v
+
+    out = []
+    for p in purchases:
+        mine = [e for e in rows if e["purchase_id"] == p["purchase_id"]]
+        packed, labeled, lost, day, notes = p["packed"], p["labeled"], p["lost"], p["pack_date"], p["notes"]
+        if mine:
+            packed = _n(packed) + sum(_n(sheet_int(blank(e["packing"]))) for e in mine)
+            last = mine[-1]
+            labeled, lost = sheet_int(blank(last["labeled"])), sheet_int(blank(last["lost"]))
+            day, notes = typed_date(blank(last["pack_date"]), ("M/d/yyyy", "yyyy-MM-dd", "M/d/yy")), blank(last["notes"])
+        out.append(("purchase", p["purchase_id"], packed, labeled, lost, day, notes, None))
+    flags = {"TRUE": True, "true": True, "1": True, "FALSE": False, "false": False, "0": False}
+    for s in skus:
+        mine = [e for e in rows if e["sku"] == s["sku"]]
+        value = flags.get(blank(mine[-1]["non_joliet"])) if mine else s["non_joliet"]
+        out.append(("sku", s["sku"], None, None, None, None, None, value))
+    return out

@@ -152,3 +152,16 @@ def test_crawl_matches_plain_python(spark, scale):
     got = sorted((tuple(norm(v) for v in r) for r in jobs.crawl_catalog(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, restate, inputs", [
+    ("load_expiry_lots", brute.expiry_lots, ("sheet_edits", "purchases")),
+    ("apply_packing", brute.packing, ("sheet_edits", "purchases", "skus")),
+])
+def test_sheet_edits_match_plain_python(spark, scale, job, restate, inputs):
+    tables = data_dir(scale)
+    args = [pq.read_table(f"{tables}/{name}.parquet").to_pylist() for name in inputs]
+    got = sorted((tuple(norm(v) for v in r) for r in getattr(jobs, job)(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in restate(*args)), key=repr)
+    assert got == want, diff(got, want)
