@@ -864,3 +864,70 @@ def packing(edits, purchases, skus):
         value = flags.get(blank(mine[-1]["non_joliet"])) if mine else s["non_joliet"]
         out.append(("sku", s["sku"], None, None, None, None, None, value))
     return out
+
+
+def tsv_rows(responses):
+    out = []
+    for r in distinct([r for r in responses if r["kind"] == "report_tsv" and r["payload"] is not None]):
+        lines = r["payload"].replace("\r\n", "\n").split("\n")
+        header = [h.strip().replace("-", "_") for h in lines[0].split("\t")]
+        body = [line for line in lines[1:] if line != ""]
+        for n, line in enumerate(body, 1):
+            cells = dict(zip(header, line.split("\t")))
+            out.append((r["seq"], n, cells.get("sku"), cells.get("fnsku"), cells.get("asin"),
+                        cells.get("product_name"), cells.get("condition"), money(cells.get("your_price")),
+                        as_int(cells.get("afn_fulfillable_quantity")), as_int(cells.get("afn_inbound_shipped_quantity"))))
+    return out
+
+
+def report_metadata(responses):
+    best = {}
+    for r in distinct([r for r in responses if r["kind"] in ("report_list_xml", "report_xml")]):
+        root = parse_xml(r["payload"]) if r["payload"] is not None else None
+        if root is None:
+            continue
+        if r["kind"] == "report_list_xml":
+            entries = root.findall("GetReportRequestListResult/ReportRequestInfo")
+            rows = [("request", e.findtext("ReportRequestId"), e.findtext("ReportProcessingStatus"),
+                     e.findtext("GeneratedReportId"), None) for e in entries]
+        else:
+            entries = root.findall("GetReportListResult/ReportInfo")
+            rows = [("report", e.findtext("ReportRequestId"), None, None, e.findtext("ReportId")) for e in entries]
+        for i, row in enumerate(rows):
+            key = (row[0], row[1])
+            if row[1] is not None and (key not in best or (r["seq"], i) > best[key][0]):
+                best[key] = ((r["seq"], i), row)
+    return [row for _, row in best.values()]
+
+
+def resolved_reports(responses):
+    meta = report_metadata(responses)
+    req = {m[1]: m for m in meta if m[0] == "request"}
+    rep = {m[1]: m for m in meta if m[0] == "report"}
+    out = []
+    for rid in set(req) | set(rep):
+        status = req[rid][2] if rid in req else None
+        gen = req[rid][3] if rid in req else None
+        report = rep[rid][4] if rid in rep else None
+        out.append((rid, status, gen if status == "_DONE_" else report))
+    return out
+
+
+def price_and_match_ranks(responses):
+    out = []
+    for r in distinct([r for r in responses if r["kind"] == "match_xml"]):
+        root = parse_xml(r["payload"]) if r["payload"] is not None else None
+        if root is None:
+            continue
+        for rpos, res in enumerate(root.findall("GetMatchingProductForIdResult"), 1):
+            if res.find("Error") is not None:
+                continue
+            for ppos, p in enumerate(res.findall("Products/Product"), 1):
+                out.append(tuple([r["seq"], "match_xml", rpos, ppos] + rank_slots(p)))
+    for r in distinct([r for r in responses if r["kind"] == "price_xml"]):
+        root = parse_xml(r["payload"]) if r["payload"] is not None else None
+        if root is None:
+            continue
+        for rpos, res in enumerate(root.findall("GetCompetitivePricingForASINResult"), 1):
+            out.append(tuple([r["seq"], "price_xml", rpos, 1] + rank_slots(res.find("Product"))))
+    return out

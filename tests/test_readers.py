@@ -165,3 +165,18 @@ def test_sheet_edits_match_plain_python(spark, scale, job, restate, inputs):
     got = sorted((tuple(norm(v) for v in r) for r in getattr(jobs, job)(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in restate(*args)), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, restate", [
+    ("read_tsv_report", brute.tsv_rows),
+    ("ingest_report_metadata", brute.report_metadata),
+    ("resolve_reports", brute.resolved_reports),
+    ("rank_slots", brute.price_and_match_ranks),
+])
+def test_report_and_rank_readers_match_plain_python(spark, scale, job, restate):
+    tables = data_dir(scale)
+    responses = pq.read_table(f"{tables}/responses.parquet").to_pylist()
+    got = sorted((tuple(norm(v) for v in r) for r in getattr(jobs, job)(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in restate(responses)), key=repr)
+    assert got == want, diff(got, want)
