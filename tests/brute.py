@@ -931,3 +931,45 @@ def price_and_match_ranks(responses):
         for rpos, res in enumerate(root.findall("GetCompetitivePricingForASINResult"), 1):
             out.append(tuple([r["seq"], "price_xml", rpos, 1] + rank_slots(res.find("Product"))))
     return out
+
+
+def refreshed_taxonomy(responses, taxonomy, as_of_date):
+    trees = [r for r in responses if r["kind"] == "taxonomy_xml"]
+    snap = max(trees, key=lambda r: r["seq"])["request_id"] if trees else None
+    leaves = {leaf[0]: leaf for leaf in taxonomy_leaves(responses)}
+    table = {t["full_id"]: dict(t) for t in taxonomy}
+    for fid, leaf in leaves.items():
+        row = table.get(fid)
+        if row is None:
+            row = {k: None for k in taxonomy[0]}
+            row.update(full_id=fid, dept_id=leaf[1], cat_id=leaf[3], subcat_id=leaf[5], birthdate=as_of_date)
+            table[fid] = row
+        row.update(dept_name=leaf[2], cat_name=leaf[4], subcat_name=leaf[6], update_uuid=snap)
+    for row in table.values():
+        if snap is not None:
+            row["active"] = row["update_uuid"] == snap
+    return [tuple(row[k] for k in taxonomy[0]) for row in table.values()]
+
+
+def rekeyed(listings, freshness, manual, purchases, skus):
+    asins = {row["asin"] for row in listings}
+    olds = {}
+    for row in listings:
+        parent = row["var_parent"]
+        if parent is not None and parent not in asins:
+            olds[parent] = min(olds.get(parent, row["asin"]), row["asin"])
+    moves = {old: new for new, old in olds.items()}
+    out = []
+    for name, table, key in (("listings", listings, "asin"), ("freshness", freshness, "asin"),
+                             ("manual_review", manual, "asin"), ("purchases", purchases, "purchase_id")):
+        present = {row["asin"] for row in table}
+        for row in table:
+            new = moves.get(row["asin"])
+            if new is not None and new not in present:
+                out.append((name, row[key], new, None))
+    for row in skus:
+        new = moves.get(row["asin"])
+        if new is not None:
+            note = f"ASIN changed from {row['asin']}"
+            out.append(("skus", row["sku"], new, note if row["notes"] is None else f"{row['notes']}. {note}"))
+    return out

@@ -180,3 +180,25 @@ def test_report_and_rank_readers_match_plain_python(spark, scale, job, restate):
     got = sorted((tuple(norm(v) for v in r) for r in getattr(jobs, job)(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in restate(responses)), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_taxonomy_refresh_matches_plain_python(spark, scale):
+    import datetime as dt
+    tables = data_dir(scale)
+    responses = pq.read_table(f"{tables}/responses.parquet").to_pylist()
+    taxonomy = pq.read_table(f"{tables}/taxonomy.parquet").to_pylist()
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.refresh_taxonomy(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r)
+                   for r in brute.refreshed_taxonomy(responses, taxonomy, dt.date(2024, 6, 1))), key=repr)
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rekey_matches_plain_python(spark, scale):
+    tables = data_dir(scale)
+    args = [pq.read_table(f"{tables}/{n}.parquet").to_pylist()
+            for n in ("listings", "freshness", "manual_review", "purchases", "skus")]
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.rekey_asin(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in brute.rekeyed(*args)), key=repr)
+    assert got == want, diff(got, want)
