@@ -973,3 +973,44 @@ def rekeyed(listings, freshness, manual, purchases, skus):
             note = f"ASIN changed from {row['asin']}"
             out.append(("skus", row["sku"], new, note if row["notes"] is None else f"{row['notes']}. {note}"))
     return out
+
+
+def candidates(responses, catalog):
+    """Ambiguous UPC results keyed by source id text (``None`` when absent) and ASIN; last row wins."""
+    by_upc = {}
+    for row in catalog:
+        upc = row["upc"]
+        if upc is not None and UPC.fullmatch(upc):
+            by_upc.setdefault(upc.zfill(12), []).append(row)
+    asked = {}
+    for r in responses:
+        if r["kind"] == "match_xml" and r["request_key"] == "UPC":
+            asked.setdefault(r["seq"], set()).update(r["request_ids"] or [])
+    best = {}
+    for m in matches(responses):
+        seq, rpos, ppos, rid, id_type, asin = m[:6]
+        if id_type != "UPC" or m[9] <= 1:
+            continue
+        item = min(by_upc[rid], key=lambda x: x["wm_id"]) if rid in asked.get(seq, set()) and rid in by_upc else None
+        uid = ("None" if item is None else str(item["wm_id"])) + (asin or "")
+        if asin is None:
+            continue
+        if uid not in best or (seq, rpos, ppos) > best[uid][0]:
+            best[uid] = ((seq, rpos, ppos), (uid, rid if item else None, item["wm_id"] if item else None, asin, seq))
+    return [v for _, v in best.values()]
+
+
+def reconciled(responses):
+    out = set()
+    for r in distinct([r for r in responses if r["kind"] == "lookup_json"]):
+        try:
+            doc = json.loads(r["payload"]) if r["payload"] is not None else None
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("items"), list):
+            continue
+        asked = set(r["request_ids"] or [])
+        found = {str(as_int(it.get("itemId"))) for it in doc["items"] if as_int(it.get("itemId")) is not None}
+        out |= {(r["seq"], i, "missing") for i in asked - found}
+        out |= {(r["seq"], i, "extra") for i in found - asked}
+    return list(out)

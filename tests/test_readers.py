@@ -202,3 +202,15 @@ def test_rekey_matches_plain_python(spark, scale):
     got = sorted((tuple(norm(v) for v in r) for r in jobs.rekey_asin(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in brute.rekeyed(*args)), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_candidates_and_reconciliation_match_plain_python(spark, scale):
+    tables = data_dir(scale)
+    responses = pq.read_table(f"{tables}/responses.parquet").to_pylist()
+    catalog = pq.read_table(f"{tables}/source_catalog.parquet").to_pylist()
+    got = sorted((tuple(norm(v) for v in r) for r in jobs.upsert_candidates(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in brute.candidates(responses, catalog)), key=repr)
+    assert got == want, diff(got, want)
+    got = sorted((tuple(r) for r in jobs.reconcile_ids(spark, tables).collect()), key=repr)
+    assert got == sorted(brute.reconciled(responses), key=repr)
