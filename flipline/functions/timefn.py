@@ -31,16 +31,26 @@ def date_lit(value) -> Column:
     return F.lit(value).cast("date")
 
 
+def _parts(col: Column, minute: Column | None = None, second: Column | None = None) -> Column:
+    # Built from the calendar fields, so no session time zone is ever involved.
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col),
+                                F.minute(col) if minute is None else minute,
+                                F.second(col) if second is None else second)
+
+
 def floor_second(col: Column) -> Column:
     """Drop the fraction of a second."""
-    return F.date_trunc("second", col).cast("timestamp_ntz")
+    return _parts(col)
+
+
+def floor_minute(col: Column) -> Column:
+    """Drop seconds and their fraction."""
+    return _parts(col, second=F.lit(0))
 
 
 def floor_minutes(col: Column, width: int) -> Column:
     """Floor to a multiple of ``width`` minutes within the hour."""
-    hour = F.date_trunc("hour", col).cast("timestamp_ntz")
-    minutes = F.floor(F.minute(col) / width) * width
-    return hour + F.make_dt_interval(F.lit(0), F.lit(0), minutes.cast("int"), F.lit(0))
+    return _parts(col, minute=(F.floor(F.minute(col) / width) * width).cast("int"), second=F.lit(0))
 
 
 def older_than(stamp: Column, as_of: Column, interval: str) -> Column:

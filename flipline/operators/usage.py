@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flipline.functions.timefn import AS_OF, floor_minutes, ntz
+from flipline.functions.timefn import AS_OF, floor_minute, floor_minutes, ntz
 from flipline.sources.responses import MARKETPLACE_KINDS, SOURCE_CALL_KINDS
 
 #: Source-retailer calls allowed in a trailing 24 hours.
@@ -47,6 +47,6 @@ def usage_by_operation(responses: DataFrame, kinds=MARKETPLACE_KINDS) -> DataFra
     """Marketplace calls per minute, one column per known operation (0 if none).
     Failed calls count."""
     calls = responses.where(F.col("kind").isin(*kinds)).select(
-        F.date_trunc("minute", "fetched_at").cast("timestamp_ntz").alias("minute"), "kind", "seq").distinct()
+        floor_minute(F.col("fetched_at")).alias("minute"), "kind", "seq").distinct()
     pivoted = calls.groupBy("minute").pivot("kind", list(kinds)).agg(F.count(F.lit(1)))
     return pivoted.select("minute", *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in kinds])
