@@ -295,3 +295,27 @@ def test_unflagged_skus_not_in_semantics(spark):
     assert [r["asin"] for r in inv.unflagged_skus(skus, clean).collect()] == ["B"]
     poisoned = spark.createDataFrame([("A", "hazmat"), (None, "Restricted brand")], "asin string, notes string")
     assert inv.unflagged_skus(skus, poisoned).count() == 0
+
+
+def test_my_price_rule_on_generated_prices(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    import brute
+
+    cents = st.one_of(st.none(), st.just(0), st.integers(min_value=1, max_value=500000))
+    triples = st.lists(st.tuples(cents, cents, cents, cents), min_size=1, max_size=200)
+
+    @settings(max_examples=15, deadline=None)
+    @given(triples)
+    def check(rows):
+        def dec(c):
+            return None if c is None else D(c) / 100
+        data = [(i, *[dec(c) for c in row]) for i, row in enumerate(rows)]
+        df = spark.createDataFrame(data, "i int, c decimal(12,2), f decimal(12,2), m decimal(12,2), s decimal(12,2)")
+        got = {r["i"]: r["p"] for r in df.select(
+            "i", F.coalesce(money.my_price(F.col("c"), F.col("f"), F.col("m")), F.col("s")).alias("p")).collect()}
+        for i, c, f, m, s in data:
+            assert got[i] == brute.selling_price(c, f, m, s), (c, f, m, s)
+
+    check()
