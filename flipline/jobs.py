@@ -25,7 +25,7 @@ from flipline.operators import usage as us
 from flipline.plans import crawl, discovery, review, stock
 from flipline.sources import responses as rs
 from flipline.sources import sheets
-from flipline.sources.tables import SnapshotStore, Tables
+from flipline.sources.tables import SnapshotStore, Tables, materialize
 from flipline.streaming import jobs as streams
 
 #: Run start of the manual onboarding work lists: a week before ``as_of``.
@@ -205,7 +205,7 @@ def categories_due(spark, tables_dir, as_of=AS_OF):
 def crawl_status(spark, tables_dir, as_of=AS_OF):
     """Crawl status, calls and total per taxonomy leaf."""
     t = _t(spark, tables_dir)
-    status = tx.crawl_status(rs.classified_replies(t.responses), t.taxonomy, as_of)
+    status = tx.crawl_status(materialize(rs.classified_replies(t.responses)), t.taxonomy, as_of)
     return status.select("full_id", "success", "calls", "last_searched", "num_items")
 
 

@@ -85,11 +85,13 @@ def reconcile_ids(responses: DataFrame, lookups: DataFrame) -> DataFrame:
     but not requested ('extra')."""
     valid = responses.where(F.col("kind") == "lookup_json").where(
         F.try_variant_get(F.try_parse_json("payload"), "$.items", "array<variant>").isNotNull())
-    requested = valid.select("seq", F.explode("request_ids").alias("id")).distinct()
-    found = lookups.select("seq", F.col("wm_id").cast("string").alias("id")).where(F.col("id").isNotNull()).distinct()
-    missing = requested.join(found, ["seq", "id"], "left_anti").withColumn("side", F.lit("missing"))
-    extra = found.join(requested, ["seq", "id"], "left_anti").withColumn("side", F.lit("extra"))
-    return missing.unionByName(extra).select("seq", "id", "side")
+    requested = valid.select("seq", F.explode("request_ids").alias("id"), F.lit(True).alias("__asked")).distinct()
+    found = lookups.select("seq", F.col("wm_id").cast("string").alias("id"), F.lit(True).alias("__found")) \
+        .where(F.col("id").isNotNull()).distinct()
+    # One full outer join reads each side once; the side that is missing names the row.
+    both = requested.join(found, ["seq", "id"], "full_outer")
+    side = F.when(F.col("__found").isNull(), F.lit("missing")).when(F.col("__asked").isNull(), F.lit("extra"))
+    return both.select("seq", "id", side.alias("side")).where(F.col("side").isNotNull())
 
 
 def taxonomy_paths(taxonomy: DataFrame) -> DataFrame:

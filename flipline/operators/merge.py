@@ -96,18 +96,20 @@ def update_only(target: DataFrame, changes: DataFrame, keys: Sequence[str],
 
 
 def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, left_key: Column,
-                                 right_key: str) -> DataFrame:
-    """Left join on one key where rows with a null key skip the join.
-
-    Null keys can never match, but a plain join would still hash them all to
-    one partition; sending them around the join keeps that partition small.
+                                 right_key: str, spread: int = 64) -> DataFrame:
+    """Left join on one key where rows with a null key cannot pile up in one task.
+
+    Null keys never match, but a plain hash join would send them all to one
+    partition.  The join also compares a spread column: 0 on the right, and on
+    the left 0 for a set key and a hash of the row for a null key, so null-key
+    rows are scattered over ``spread`` partitions.  The hash is of the row's
+    own values, so a retried task sends each row where it went before.
     ``right`` must be unique on ``right_key`` and share no other column names
     with ``left``.
     """
-    keyed = left.withColumn("__k", left_key)
-    right_cols = [c for c in right.columns if c != right_key]
-    with_key = keyed.where(F.col("__k").isNotNull()).join(
-        right.withColumnRenamed(right_key, "__k"), "__k", "left")
-    without = keyed.where(F.col("__k").isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    return with_key.unionByName(without).drop("__k")
+    cols = [F.col(c) for c in left.columns]
+    keyed = left.withColumn("__k", left_key).withColumn(
+        "__spread", F.when(F.col("__k").isNull(), F.pmod(F.xxhash64(*cols), F.lit(spread))).otherwise(F.lit(0)))
+    other = right.withColumnRenamed(right_key, "__rk").withColumn("__rspread", F.lit(0).cast("bigint"))
+    joined = keyed.join(other, (keyed["__k"] == other["__rk"]) & (keyed["__spread"] == other["__rspread"]), "left")
+    return joined.drop("__k", "__spread", "__rk", "__rspread")

@@ -161,3 +161,38 @@ def profit_by_department(products: DataFrame) -> DataFrame:
         F.sum("net").cast(m.MONEY).alias("total_net"),
         F.bround(F.avg("net"), 2).cast(m.MONEY).alias("avg_net"),
         F.min("salesrank").alias("best_ratio"))
+
+
+def upsert_and_observe(products: DataFrame, changes: DataFrame, obs: DataFrame,
+                       first_columns, last_columns) -> DataFrame:
+    """Upsert match ``changes`` and apply the newest ``obs`` in one pass.
+
+    Same result as an upsert followed by :func:`apply_observations`, but the
+    two small change sets are combined first, so the products table is joined
+    (and shuffled) once instead of twice.  ``first_columns`` keep a stored
+    value; ``last_columns`` take the match's; observations then overwrite
+    their columns for every product that exists after the upsert.
+    """
+    match_cols = [c for c in changes.columns if c != "asin"]
+    ch = changes.select("asin", *[F.col(c).alias(f"{c}__m") for c in match_cols], F.lit(True).alias("__m"))
+    combined = ch.join(obs, "asin", "full_outer")
+    joined = products.withColumn("__old", F.lit(True)).join(combined, "asin", "full_outer") \
+        .where(F.col("__old").isNotNull() | F.col("__m").isNotNull())
+    old, matched = F.col("__old").isNotNull(), F.col("__m").isNotNull()
+    tags = [c[len("__has_"):] for c in obs.columns if c.startswith("__has_")]
+    cols_of = {"p": PRICE_OBS_COLUMNS, "o": OFFER_OBS_COLUMNS, "f": FEE_OBS_COLUMNS}
+    out = []
+    for c in products.columns:
+        if c == "asin":
+            out.append(F.col("asin"))
+            continue
+        value = F.col(c)
+        if c in first_columns:
+            value = F.when(old, F.col(c)).otherwise(F.col(f"{c}__m"))
+        elif c in last_columns:
+            value = F.when(matched, F.col(f"{c}__m")).otherwise(F.col(c))
+        for tag in tags:
+            if c in cols_of[tag]:
+                value = F.when(F.coalesce(F.col(f"__has_{tag}"), F.lit(False)), F.col(f"__{tag}.{c}")).otherwise(value)
+        out.append(value.cast(products.schema[c].dataType).alias(c))
+    return joined.select(*out)

@@ -18,7 +18,7 @@ from flipline.operators import catalog as cat
 from flipline.operators import freshness as fr
 from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
-from flipline.operators.merge import latest_per_key, update_only
+from flipline.operators.merge import INSERT_ONLY, OVERWRITE, latest_per_key, update_only
 from flipline.sources import responses as rs
 from flipline.sources.tables import SnapshotStore, materialize
 
@@ -26,11 +26,17 @@ from flipline.sources.tables import SnapshotStore, materialize
 @dataclass
 class MatchResult:
     products: DataFrame
+    changes: DataFrame
     candidates: DataFrame
     catalog: DataFrame
     stamps: DataFrame
 
 
+#: Product columns a unique match fills only for a new product, and those it always overwrites.
+FIRST_COLUMNS = tuple(c for c, p in mt.PRODUCT_POLICIES.items() if p == INSERT_ONLY)
+LAST_COLUMNS = tuple(c for c, p in mt.PRODUCT_POLICIES.items() if p == OVERWRITE)
+
+
 def match_stage(responses: DataFrame, catalog: DataFrame, listings: DataFrame,
                 source_items: DataFrame | None = None, asin_requests: bool = True) -> MatchResult:
     """Route landed match replies into products and candidates.
@@ -48,13 +54,14 @@ def match_stage(responses: DataFrame, catalog: DataFrame, listings: DataFrame,
     routed = materialize(routed)
     unique = routed.where(F.col("route") == "unique")
     ambiguous = routed.where(F.col("route") == "ambiguous")
+    changes = mt.product_changes(unique)
     products = mt.upsert_products(listings, unique)
     candidates = mt.upsert_candidates(None, ambiguous)
     stamped = cat.stamp_match_attempts(catalog, responses)
     fetched = responses.where(F.col("kind") == "match_xml").select("seq", "fetched_at").dropDuplicates(["seq"])
     stamps = unique.join(fetched, "seq").select(
         "asin", F.lit("match_to_az").alias("stage"), F.col("fetched_at").alias("stamp"), "seq")
-    return MatchResult(products, candidates, stamped, stamps)
+    return MatchResult(products, changes, candidates, stamped, stamps)
 
 
 def price_observations(responses: DataFrame, fee_results: DataFrame | None = None) -> DataFrame:
@@ -97,7 +104,8 @@ def score_opportunities(store: SnapshotStore, responses: DataFrame, fee_results:
     matched = match_stage(responses, flagged, listings, source_items=eligible, asin_requests=False)
     new_catalog = store.write("catalog", matched.catalog)
     store.write("candidates", matched.candidates)
-    observed = pr.apply_observations(matched.products, price_observations(responses, fee_results))
+    observed = pr.upsert_and_observe(listings, matched.changes, price_observations(responses, fee_results),
+                                     FIRST_COLUMNS, LAST_COLUMNS)
     products = store.write("products", score(observed, departments))
     stamps = matched.stamps.unionByName(price_stamps(responses)).unionByName(fee_stamps(fee_results, as_of))
     new_freshness = store.write("freshness", fr.record_freshness(freshness, stamps))
@@ -170,7 +178,8 @@ def onboard_items(store: SnapshotStore, responses: DataFrame, fee_results: DataF
     new_catalog = store.write("catalog", cat.upsert_catalog(catalog, lookups, taxonomy))
     chosen = new_catalog.join(ids.select("wm_id"), "wm_id", "left_semi")
     matched = match_stage(responses, new_catalog, listings, source_items=chosen, asin_requests=False)
-    observed = pr.apply_observations(matched.products, price_observations(responses, fee_results))
+    observed = pr.upsert_and_observe(listings, matched.changes, price_observations(responses, fee_results),
+                                     FIRST_COLUMNS, LAST_COLUMNS)
     scored = pr.sales_rank_ratio(pr.with_net(observed), departments)
     products = store.write("products", scored)
     stamps = matched.stamps.unionByName(price_stamps(responses)).unionByName(fee_stamps(fee_results))
