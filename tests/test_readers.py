@@ -214,3 +214,21 @@ def test_candidates_and_reconciliation_match_plain_python(spark, scale):
     assert got == want, diff(got, want)
     got = sorted((tuple(r) for r in jobs.reconcile_ids(spark, tables).collect()), key=repr)
     assert got == sorted(brute.reconciled(responses), key=repr)
+
+
+def test_shortlist_recheck_with_fresh_readings_matches_plain_python(spark):
+    import datetime as dt
+    from flipline.functions.departments import DEPARTMENT_OF_CATEGORY
+    tables = data_dir("sf0.01")
+    start = dt.datetime(2024, 5, 1)
+
+    def read(name):
+        return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+
+    want = brute.rechecked_shortlist(read("responses"), read("fee_results"), read("source_catalog"), read("listings"),
+                                     read("departments"), read("restricted_brands"), read("manual_review"),
+                                     DEPARTMENT_OF_CATEGORY, start)
+    got = jobs.recheck_shortlist(spark, tables, start=start).collect()
+    got = sorted((tuple(norm(v) for v in r) for r in got), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
+    assert got == want, diff(got, want)
