@@ -91,7 +91,7 @@ _XML_ERROR_SCHEMA = "error array<struct<code string>>, totalResults string"
 _XML_VALIDITY_SCHEMA = "_corrupt_record string"
 
 
-def distinct_replies(responses: DataFrame, kinds) -> DataFrame:
+def replies_of_kinds(responses: DataFrame, kinds) -> DataFrame:
     """Rows of the given kinds.  Copies are removed later, on parsed keys."""
     return responses.where(F.col("kind").isin(*kinds))
 
@@ -160,7 +160,7 @@ def ingest_search_json(responses: DataFrame) -> DataFrame:
     string of 1-12 ASCII digits (a JSON number is refused); the UPC is padded
     to 12 digits.  ``path_key`` is the category for category searches.
     """
-    items = _json_items(distinct_replies(responses, SEARCH_JSON_KINDS))
+    items = _json_items(replies_of_kinds(responses, SEARCH_JSON_KINDS))
     upc = F.try_variant_get("item", "$.upc", "variant")
     upc_text = F.when(F.schema_of_variant(upc) == "STRING", F.try_variant_get("item", "$.upc", "string"))
     rows = items.where(F.try_variant_get("item", "$.itemId", "variant").isNotNull()).select(
@@ -180,7 +180,7 @@ def ingest_lookup(responses: DataFrame) -> DataFrame:
     A JSON string UPC is kept as it is, a JSON number becomes its decimal text,
     and an absent one is null.  Error bodies, nulls and malformed text give no rows.
     """
-    items = _json_items(distinct_replies(responses, ("lookup_json",)))
+    items = _json_items(replies_of_kinds(responses, ("lookup_json",)))
     rows = items.select(
         "seq", "pos", *_json_item_fields(F.col("item")),
         F.try_variant_get("item", "$.upc", "string").alias("upc"),
@@ -193,7 +193,7 @@ def ingest_lookup(responses: DataFrame) -> DataFrame:
 
 def search_xml_items(responses: DataFrame) -> DataFrame:
     """All item fields of XML search pages whose UPC passes the check."""
-    parsed = distinct_replies(responses, ("search_xml",)).select(
+    parsed = replies_of_kinds(responses, ("search_xml",)).select(
         "seq", "request_key", "fetched_at", _xml(F.col("payload"), SEARCH_XML_SCHEMA).alias("x"))
     items = parsed.select(
         "seq", "request_key", "fetched_at",
@@ -238,7 +238,7 @@ def reply_outcomes(responses: DataFrame) -> DataFrame:
     ``errors[0].code``; for text that is not JSON, XML that fails to parse or
     carries ``error/code``; then, for searches, a missing or zero total.
     """
-    replies = distinct_replies(responses, SOURCE_KINDS)
+    replies = replies_of_kinds(responses, SOURCE_KINDS)
     is_json_kind = F.col("kind") != "search_xml"
     v = F.try_parse_json("payload")
     df = replies.select(
@@ -326,7 +326,7 @@ def flatten_taxonomy(responses: DataFrame) -> DataFrame:
 
 def match_products(responses: DataFrame) -> DataFrame:
     """(reply, result, product) rows of match replies, with the whole product struct."""
-    parsed = distinct_replies(responses, ("match_xml",)).select(
+    parsed = replies_of_kinds(responses, ("match_xml",)).select(
         "seq", "request_key", "fetched_at", _xml(F.col("payload"), MATCH_SCHEMA).alias("x"))
     results = parsed.select(
         "seq", "request_key", "fetched_at",
@@ -387,7 +387,7 @@ def candidate_products(responses: DataFrame) -> DataFrame:
 
 
 def _price_results(responses: DataFrame) -> DataFrame:
-    parsed = distinct_replies(responses, ("price_xml",)).select(
+    parsed = replies_of_kinds(responses, ("price_xml",)).select(
         "seq", "fetched_at", _xml(F.col("payload"), PRICE_SCHEMA).alias("x"))
     return parsed.select(
         "seq", "fetched_at",
@@ -428,7 +428,7 @@ def price_rank_slots(responses: DataFrame) -> DataFrame:
 
 def ingest_offers(responses: DataFrame) -> DataFrame:
     """One row per lowest-offer listing; a result without offers keeps one row of nulls."""
-    parsed = distinct_replies(responses, ("offers_xml",)).select(
+    parsed = replies_of_kinds(responses, ("offers_xml",)).select(
         "seq", _xml(F.col("payload"), OFFERS_SCHEMA).alias("x"))
     results = parsed.select("seq", F.posexplode("x.GetLowestOfferListingsForASINResult").alias("r0", "r"))
     offers = results.select(
@@ -446,7 +446,7 @@ def ingest_offers(responses: DataFrame) -> DataFrame:
 
 def ingest_supply(responses: DataFrame) -> DataFrame:
     """Per supply member with a SKU: available and processing counts (not clamped)."""
-    parsed = distinct_replies(responses, ("supply_xml",)).select(
+    parsed = replies_of_kinds(responses, ("supply_xml",)).select(
         "seq", _xml(F.col("payload"), SUPPLY_SCHEMA).alias("x"))
     members = parsed.select(
         "seq", F.posexplode("x.ListInventorySupplyResult.InventorySupplyList.member").alias("m0", "m"))
@@ -466,7 +466,7 @@ def ingest_supply(responses: DataFrame) -> DataFrame:
 def ingest_report_metadata(responses: DataFrame) -> DataFrame:
     """Report requests and reports, keyed by (side, request id); the entry with
     the greatest (seq, position) wins."""
-    req = distinct_replies(responses, ("report_list_xml",)).select(
+    req = replies_of_kinds(responses, ("report_list_xml",)).select(
         "seq", F.posexplode(_xml(F.col("payload"), REPORT_LIST_SCHEMA)
                             ["GetReportRequestListResult"]["ReportRequestInfo"]).alias("i", "e"))
     req = req.select(
@@ -475,7 +475,7 @@ def ingest_report_metadata(responses: DataFrame) -> DataFrame:
         F.col("e.ReportProcessingStatus").alias("status"),
         F.col("e.GeneratedReportId").alias("generated_report_id"),
         F.lit(None).cast("string").alias("report_id"))
-    rep = distinct_replies(responses, ("report_xml",)).select(
+    rep = replies_of_kinds(responses, ("report_xml",)).select(
         "seq", F.posexplode(_xml(F.col("payload"), REPORT_SCHEMA)
                             ["GetReportListResult"]["ReportInfo"]).alias("i", "e"))
     rep = rep.select(
@@ -503,7 +503,7 @@ def read_tsv_report(responses: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
     Header names have ``-`` replaced by ``_``.  Lines are split inside each
     reply, so a report of any size stays one narrow transformation.
     """
-    replies = distinct_replies(responses, ("report_tsv",)).where(F.col("payload").isNotNull())
+    replies = replies_of_kinds(responses, ("report_tsv",)).where(F.col("payload").isNotNull())
     lines = replies.select("seq", F.split(F.regexp_replace("payload", "\r\n", "\n"), "\n").alias("lines"))
     lines = lines.select(
         "seq",
