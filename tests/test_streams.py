@@ -88,3 +88,17 @@ def test_stream_fees_due_resumes_from_checkpoint(spark, tables):
     pq.write_table(table.slice(half), os.path.join(landing, "b.parquet"))
     got = streams.stream_fees_due(spark, landing, listings, state)
     assert rows_of_spark(got) == rows_of_spark(fr.fees_due(listings, freshness))
+
+
+def test_batch_table_counts_only_committed_versions(spark):
+    from flipline.streaming.state import BatchTable
+    root = tempfile.mkdtemp(prefix="batch-table-")
+    table = BatchTable(spark, root)
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert table.write(0, first)
+    # A version folder left by a failed attempt, with no commit entry, must not count.
+    spark.createDataFrame([(9, "half")], "k int, v string").write.parquet(f"{root}/versions/batch=1-failed")
+    assert table.committed() == [0]
+    assert not table.write(0, spark.createDataFrame([(2, "again")], "k int, v string"))
+    assert table.write(1, spark.createDataFrame([(1, "b")], "k int, v string"))
+    assert [tuple(r) for r in table.latest().collect()] == [(1, "b")]
