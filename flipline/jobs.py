@@ -461,9 +461,7 @@ def batch_keys(spark, tables_dir, as_of=AS_OF):
 
 def usage_buckets(spark, tables_dir):
     """Source-retailer calls per 5-minute bucket, added into the usage table."""
-    store = SnapshotStore(spark)
-    buckets = us.usage_buckets(us.source_calls(_t(spark, tables_dir).responses))
-    return store.write("usage_log", us.merge_usage(None, buckets))
+    return crawl.add_usage_once(SnapshotStore(spark), us.source_calls(_t(spark, tables_dir).responses))
 
 
 def usage_last_day(spark, tables_dir, as_of=AS_OF):

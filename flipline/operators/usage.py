@@ -50,3 +50,9 @@ def usage_by_operation(responses: DataFrame, kinds=MARKETPLACE_KINDS) -> DataFra
         floor_minute(F.col("fetched_at")).alias("minute"), "kind", "seq").distinct()
     pivoted = calls.groupBy("minute").pivot("kind", list(kinds)).agg(F.count(F.lit(1)))
     return pivoted.select("minute", *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in kinds])
+
+
+def reply_batch_id(calls: DataFrame) -> int:
+    """A batch's id: the greatest ``seq`` among its calls (replies arrive in ``seq`` order)."""
+    value = calls.agg(F.max("seq")).first()[0]
+    return -1 if value is None else int(value)
