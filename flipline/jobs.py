@@ -9,6 +9,8 @@ state write their snapshots under the session's state folder (see
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from flipline.operators import pricing as pr
 from flipline.operators import taxonomy as tx
 from flipline.operators import usage as us
 from flipline.plans import crawl, discovery, review, stock
+from flipline.session import state_dir
 from flipline.sources import responses as rs
 from flipline.sources import sheets
 from flipline.sources.tables import SnapshotStore, Tables, materialize
@@ -36,6 +39,12 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _store(spark: SparkSession, tables_dir: str) -> SnapshotStore:
+    """Snapshots and batch ledgers of one dataset, kept apart from other datasets'."""
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    return SnapshotStore(spark, root=f"{state_dir(spark)}/{tag}")
+
+
 # --- ingest -----------------------------------------------------------------
 
 def ingest_search_json(spark, tables_dir):
@@ -60,7 +69,7 @@ def classify_responses(spark, tables_dir):
 
 def quarantine_errors(spark, tables_dir):
     """Newest failed payload per error code and format, written as samples for inspection."""
-    store = SnapshotStore(spark)
+    store = _store(spark, tables_dir)
     samples = rs.quarantine_errors(rs.reply_outcomes(_t(spark, tables_dir).responses))
     return store.write("quarantine", samples).select("code", "fmt", "seq", "payload")
 
@@ -192,7 +201,7 @@ def stamp_match_attempts(spark, tables_dir):
 def crawl_catalog(spark, tables_dir, as_of=AS_OF):
     """The crawl job: classify pages, update crawl status and usage, upsert and flag the catalog."""
     t = _t(spark, tables_dir)
-    return crawl.crawl_catalog(SnapshotStore(spark), t.responses, t.source_catalog, t.taxonomy, as_of)
+    return crawl.crawl_catalog(_store(spark, tables_dir), t.responses, t.source_catalog, t.taxonomy, as_of)
 
 
 # --- taxonomy ---------------------------------------------------------------
@@ -225,7 +234,7 @@ def sync_taxonomy(spark, tables_dir, as_of=AS_OF):
 def refresh_taxonomy(spark, tables_dir, as_of=AS_OF):
     """The taxonomy after loading the newest tree; also keeps the first-seen copy."""
     t = _t(spark, tables_dir)
-    return crawl.refresh_taxonomy(SnapshotStore(spark), t.responses, t.taxonomy, as_of=as_of)
+    return crawl.refresh_taxonomy(_store(spark, tables_dir), t.responses, t.taxonomy, as_of=as_of)
 
 
 def sync_static_taxonomy(spark, tables_dir):
@@ -278,7 +287,7 @@ def upsert_candidates(spark, tables_dir):
 def match_listings(spark, tables_dir):
     """The match stage: products after routing UPC and ASIN matches; writes candidates and stamps."""
     t = _t(spark, tables_dir)
-    products = discovery.match_listings(SnapshotStore(spark), t.responses, t.source_catalog, t.listings,
+    products = discovery.match_listings(_store(spark, tables_dir), t.responses, t.source_catalog, t.listings,
                                         t.freshness)
     return products.select("asin", "az_name", "az_brand", "wm_id", "wm_price", "upc", "var_parent",
                            "salesrank1", "catid1")
@@ -349,7 +358,7 @@ def apply_observations(spark, tables_dir):
 def score_opportunities(spark, tables_dir, as_of=AS_OF):
     """The discovery run: scored products after matching, observations, price, net and rank."""
     t = _t(spark, tables_dir)
-    products = discovery.score_opportunities(SnapshotStore(spark), t.responses, t.fee_results, t.source_catalog,
+    products = discovery.score_opportunities(_store(spark, tables_dir), t.responses, t.fee_results, t.source_catalog,
                                              t.listings, t.freshness, t.departments, as_of)
     return products.select("asin", "wm_id", "wm_price", "comp_price", "lowest_fba", "lowest_merch", "my_price",
                            "fees_est", "net", "dept", "salesrank")
@@ -358,27 +367,27 @@ def score_opportunities(spark, tables_dir, as_of=AS_OF):
 def refresh_prices(spark, tables_dir):
     """The price stage: listings after the newest buy-box and offer replies."""
     t = _t(spark, tables_dir)
-    products = discovery.refresh_prices(SnapshotStore(spark), t.responses, t.listings, t.freshness)
+    products = discovery.refresh_prices(_store(spark, tables_dir), t.responses, t.listings, t.freshness)
     return products.select("asin", "comp_price", "trade_in", "lowest_fba", "lowest_merch", "my_price")
 
 
 def refresh_fees(spark, tables_dir, as_of=AS_OF):
     """The fee stage: listings after the newest fee estimates, with net profit."""
     t = _t(spark, tables_dir)
-    products = discovery.refresh_fees(SnapshotStore(spark), t.fee_results, t.listings, t.freshness, as_of)
+    products = discovery.refresh_fees(_store(spark, tables_dir), t.fee_results, t.listings, t.freshness, as_of)
     return products.select("asin", "my_price", "fees_est", "net")
 
 
 def refresh_supply(spark, tables_dir):
     """The supply stage: SKUs after the newest fulfilment supply."""
     t = _t(spark, tables_dir)
-    return discovery.refresh_supply(SnapshotStore(spark), t.responses, t.skus).select("sku", "available", "processing")
+    return discovery.refresh_supply(_store(spark, tables_dir), t.responses, t.skus).select("sku", "available", "processing")
 
 
 def onboard_items(spark, tables_dir):
     """Hand-picked items looked up, matched, priced and scored."""
     t = _t(spark, tables_dir)
-    products = discovery.onboard_items(SnapshotStore(spark), t.responses, t.fee_results, t.source_catalog,
+    products = discovery.onboard_items(_store(spark, tables_dir), t.responses, t.fee_results, t.source_catalog,
                                        t.listings, t.freshness, t.departments, t.taxonomy)
     return products.select("asin", "wm_id", "my_price", "fees_est", "net", "dept", "salesrank")
 
@@ -461,7 +470,7 @@ def batch_keys(spark, tables_dir, as_of=AS_OF):
 
 def usage_buckets(spark, tables_dir):
     """Source-retailer calls per 5-minute bucket, added into the usage table."""
-    return crawl.add_usage_once(SnapshotStore(spark), us.source_calls(_t(spark, tables_dir).responses))
+    return crawl.add_usage_once(_store(spark, tables_dir), us.source_calls(_t(spark, tables_dir).responses))
 
 
 def usage_last_day(spark, tables_dir, as_of=AS_OF):
@@ -520,7 +529,7 @@ def ordered_lookup(spark, tables_dir):
 def load_expiry_lots(spark, tables_dir):
     """Purchases after loading typed expiry text; unreadable edits are written as rejects."""
     t = _t(spark, tables_dir)
-    store = SnapshotStore(spark)
+    store = _store(spark, tables_dir)
     purchases, rejects = inv.load_expiry_lots(t.purchases, t.sheet_edits)
     store.write("expiry_rejects", rejects)
     return purchases.select("purchase_id", "expire")
@@ -547,7 +556,7 @@ def apply_receiving(spark, tables_dir):
 def apply_packing(spark, tables_dir):
     """Purchases and SKUs after the packing sheet's edits."""
     t = _t(spark, tables_dir)
-    purchases, skus = inv.apply_packing(t.purchases, t.skus, t.sheet_edits)
+    purchases, skus = stock.apply_packing_once(_store(spark, tables_dir), t.purchases, t.skus, t.sheet_edits)
     p = purchases.select(F.lit("purchase").alias("kind"), F.col("purchase_id").alias("id"), "packed", "labeled",
                          "lost", "pack_date", "notes", F.lit(None).cast("boolean").alias("non_joliet"))
     s = skus.select(F.lit("sku").alias("kind"), F.col("sku").alias("id"), F.lit(None).cast("int").alias("packed"),
@@ -569,7 +578,7 @@ def import_sheet(spark, tables_dir):
     """Restricted brands after importing the brand sheet; rejects and the table are written."""
     t = _t(spark, tables_dir)
     table, rejects = _brand_import(t)
-    store = SnapshotStore(spark)
+    store = _store(spark, tables_dir)
     store.write("brand_import_rejects", rejects)
     return store.write("restricted_brands", table).select("brand", "checked_date")
 
@@ -589,7 +598,7 @@ def export_sheet(spark, tables_dir):
     """Profitable listings projected onto a header list and written as a delimited file set."""
     t = _t(spark, tables_dir)
     out = sheets.export_aligned(t.listings, EXPORT_HEADERS, F.col("net") > 0)
-    store = SnapshotStore(spark)
+    store = _store(spark, tables_dir)
     sheets.write_delimited(out, store.path("export_listings"))
     return out
 
@@ -602,7 +611,7 @@ def copy_table(spark, tables_dir):
     t = _t(spark, tables_dir)
     copy = sheets.copy_columns(t.skus, COPY_COLUMNS, "sku")
     sheets.check_key(copy, "sku")
-    return SnapshotStore(spark).write("skus_copy", copy)
+    return _store(spark, tables_dir).write("skus_copy", copy)
 
 
 def record_purchases(spark, tables_dir):
@@ -610,14 +619,14 @@ def record_purchases(spark, tables_dir):
     t = _t(spark, tables_dir)
     batch = t.purchases.where(F.col("purchase_id").rlike("[0-4]$"))
     stored = t.purchases.where(~F.col("purchase_id").rlike("[0-4]$"))
-    skus = stock.record_purchases(SnapshotStore(spark), stored, batch, t.skus)
+    skus = stock.record_purchases(_store(spark, tables_dir), stored, batch, t.skus)
     return skus.select("sku", "asin", "enroute", "stock")
 
 
 def refresh_inventory(spark, tables_dir, as_of=AS_OF):
     """The inventory run: SKU balances, supply and their products' net profit."""
     t = _t(spark, tables_dir)
-    return stock.refresh_inventory(SnapshotStore(spark), t.purchases, t.skus, t.responses, t.fee_results,
+    return stock.refresh_inventory(_store(spark, tables_dir), t.purchases, t.skus, t.responses, t.fee_results,
                                    t.source_catalog, t.listings, t.freshness, t.departments, as_of)
 
 
@@ -626,20 +635,20 @@ def refresh_inventory(spark, tables_dir, as_of=AS_OF):
 def shortlist_view(spark, tables_dir):
     """The review shortlist, written as a snapshot."""
     t = _t(spark, tables_dir)
-    return review.shortlist_view(SnapshotStore(spark), t.listings, t.restricted_brands, t.manual_review)
+    return review.shortlist_view(_store(spark, tables_dir), t.listings, t.restricted_brands, t.manual_review)
 
 
 def recheck_shortlist(spark, tables_dir, start=AS_OF):
     """The shortlist after rechecking its prices and fees."""
     t = _t(spark, tables_dir)
-    return review.recheck_shortlist(SnapshotStore(spark), t.responses, t.fee_results, t.source_catalog, t.listings,
+    return review.recheck_shortlist(_store(spark, tables_dir), t.responses, t.fee_results, t.source_catalog, t.listings,
                                     t.freshness, t.departments, t.restricted_brands, t.manual_review, start)
 
 
 def inventory_views(spark, tables_dir):
     """Owned, en-route and in-stock views, each written as a snapshot."""
     t = _t(spark, tables_dir)
-    return review.inventory_views(SnapshotStore(spark), t.skus, t.purchases)
+    return review.inventory_views(_store(spark, tables_dir), t.skus, t.purchases)
 
 
 # --- streams ----------------------------------------------------------------
@@ -647,7 +656,7 @@ def inventory_views(spark, tables_dir):
 def stream_catalog(spark, tables_dir):
     """The crawl as a stream over landed replies."""
     t = _t(spark, tables_dir)
-    store = SnapshotStore(spark)
+    store = _store(spark, tables_dir)
     result = streams.stream_catalog(spark, f"{tables_dir}/responses.parquet", t.source_catalog, t.taxonomy,
                                     store.path("stream_catalog"))
     return result.select("wm_id", "upc", "price", "dup", "fetched")
@@ -655,14 +664,14 @@ def stream_catalog(spark, tables_dir):
 
 def stream_usage(spark, tables_dir):
     """Calls per 5-minute bucket as a stream."""
-    store = SnapshotStore(spark)
+    store = _store(spark, tables_dir)
     return streams.stream_usage(spark, f"{tables_dir}/responses.parquet", store.path("stream_usage"))
 
 
 def stream_fees_due(spark, tables_dir):
     """Fee work list from a stream of freshness stamps."""
     t = _t(spark, tables_dir)
-    store = SnapshotStore(spark)
+    store = _store(spark, tables_dir)
     return streams.stream_fees_due(spark, f"{tables_dir}/freshness.parquet", t.listings, store.path("stream_fees"))
 
 

@@ -12,6 +12,7 @@ from flipline.operators import pricing as pr
 from flipline.operators.merge import left_join_skipping_null_keys, update_only
 from flipline.plans.discovery import fee_stamps, newest_supply, price_observations, price_stamps
 from flipline.sources.tables import SnapshotStore
+from flipline.streaming.state import BatchTable
 
 
 class DuplicatePurchaseError(ValueError):
@@ -63,3 +64,23 @@ def refresh_inventory(store: SnapshotStore, purchases: DataFrame, skus: DataFram
     return left_join_skipping_null_keys(new_skus, nets, F.col("asin"), "__asin").select(
         "sku", "asin", "enroute", "stock", "available", "processing", "net")
 
+
+
+def apply_packing_once(store: SnapshotStore, purchases: DataFrame, skus: DataFrame,
+                       edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of packing edits once; returns (purchases, skus).
+
+    Packed quantities are added, so a replayed batch would count twice.  The
+    batch is named by its greatest ``edit_id``; purchases and SKUs are written
+    as versions of that batch and a batch already committed is not applied again.
+    """
+    packing = edits.where(F.col("sheet") == "packing")
+    batch = packing.agg(F.max("edit_id")).first()[0]
+    batch = -1 if batch is None else int(batch)
+    bought = BatchTable(store.spark, f"{store.root}/packing_purchases")
+    owned = BatchTable(store.spark, f"{store.root}/packing_skus")
+    if batch not in owned.committed():
+        new_purchases, new_skus = inv.apply_packing(bought.latest(purchases), owned.latest(skus), packing)
+        bought.write(batch, new_purchases)
+        owned.write(batch, new_skus)
+    return bought.latest(), owned.latest()
