@@ -79,8 +79,7 @@ def apply_packing_once(store: SnapshotStore, purchases: DataFrame, skus: DataFra
     batch = -1 if batch is None else int(batch)
     bought = BatchTable(store.spark, f"{store.root}/packing_purchases")
     owned = BatchTable(store.spark, f"{store.root}/packing_skus")
-    if batch not in owned.committed():
-        new_purchases, new_skus = inv.apply_packing(bought.latest(purchases), owned.latest(skus), packing)
-        bought.write(batch, new_purchases)
-        owned.write(batch, new_skus)
-    return bought.latest(), owned.latest()
+    if batch in owned.committed():
+        return bought.latest(), owned.latest()
+    new_purchases, new_skus = inv.apply_packing(bought.latest(purchases), owned.latest(skus), packing)
+    return bought.write(batch, new_purchases, known_new=True), owned.write(batch, new_skus, known_new=True)

@@ -73,7 +73,7 @@ def stream_catalog(spark: SparkSession, responses_path: str, catalog: DataFrame,
         previous = table.latest(initial)
         search = batch.where(F.col("kind").isin(*rs.SEARCH_KINDS))
         upserted = materialize(guarded_upsert(previous, cat.catalog_items(search, lookups=False), taxonomy))
-        table.write(batch_id, cat.mark_duplicate_upcs(upserted))
+        table.write(batch_id, cat.mark_duplicate_upcs(upserted), known_new=True)
 
     _run(_read(spark, responses_path, max_files), handle, f"{state_root}/_checkpoint_catalog")
     result = table.latest(initial)
@@ -94,7 +94,7 @@ def stream_usage(spark: SparkSession, responses_path: str, state_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.committed():
             return
-        table.write(batch_id, us.merge_usage(table.latest(), us.usage_buckets(batch)))
+        table.write(batch_id, us.merge_usage(table.latest(), us.usage_buckets(batch)), known_new=True)
 
     _run(calls, handle, f"{state_root}/_checkpoint_usage")
     result = table.latest()
@@ -117,10 +117,11 @@ def stream_fees_due(spark: SparkSession, freshness_path: str, listings: DataFram
             return
         previous = table.latest()
         if previous is None:
-            table.write(batch_id, batch)
+            table.write(batch_id, batch, known_new=True)
         else:
             table.write(batch_id, merge(previous, batch, ["asin"],
-                                        {c: OVERWRITE for c in ("az_comp_price", "az_lowest_offer", "az_fees")}))
+                                        {c: OVERWRITE for c in ("az_comp_price", "az_lowest_offer", "az_fees")}),
+                        known_new=True)
 
     _run(stamps, handle, f"{state_root}/_checkpoint_stamps", output_mode="update")
     state = table.latest()

@@ -40,7 +40,8 @@ def test_stream_catalog_equals_batch_crawl_across_restart(spark, tables):
     catalog = spark.read.parquet(f"{tables}/source_catalog.parquet")
     taxonomy = spark.read.parquet(f"{tables}/taxonomy.parquet")
     responses = spark.read.parquet(f"{tables}/responses.parquet")
-    batch = crawl.crawl_catalog(SnapshotStore(spark), responses, catalog, taxonomy).select(*CATALOG_COLUMNS)
+    store = SnapshotStore(spark, root=tempfile.mkdtemp(prefix="state-"))
+    batch = crawl.crawl_catalog(store, responses, catalog, taxonomy).select(*CATALOG_COLUMNS)
 
     parts = land_in_parts(f"{tables}/responses.parquet", 4)
     landing = tempfile.mkdtemp(prefix="landing-")
@@ -95,10 +96,10 @@ def test_batch_table_counts_only_committed_versions(spark):
     root = tempfile.mkdtemp(prefix="batch-table-")
     table = BatchTable(spark, root)
     first = spark.createDataFrame([(1, "a")], "k int, v string")
-    assert table.write(0, first)
+    assert table.write(0, first) is not None
     # A version folder left by a failed attempt, with no commit entry, must not count.
     spark.createDataFrame([(9, "half")], "k int, v string").write.parquet(f"{root}/versions/batch=1-failed")
     assert table.committed() == [0]
-    assert not table.write(0, spark.createDataFrame([(2, "again")], "k int, v string"))
-    assert table.write(1, spark.createDataFrame([(1, "b")], "k int, v string"))
+    assert table.write(0, spark.createDataFrame([(2, "again")], "k int, v string")) is None
+    assert table.write(1, spark.createDataFrame([(1, "b")], "k int, v string")) is not None
     assert [tuple(r) for r in table.latest().collect()] == [(1, "b")]
