@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flipline.llm import bpe, decontaminate, packed_ids
+from flipline.llm import bpe, decontaminate, language, main_text, near_duplicates, packed_ids, quality, top_k, toxicity
 from flipline.session import checkpoint_dir
 from flipline.sources.tables import read_table
 
@@ -38,3 +38,43 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = bpe.decode_documents(bpe.encode_documents(read_table(spark, tables_dir, "documents"), definition), definition)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three of four labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(language.training_samples(docs.where(~held_out)))
+    return language.predict_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents importance resampling towards the well-rated ones keeps."""
+    return quality.select_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")).drop("text_hash")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four of five labelled ones."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, toxicity.labelled_texts(docs, labels.where(~held_out)))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "toxic_words")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    rows = read_table(spark, tables_dir, "embeddings").where(top_k.usable(F.col("embedding")))
+    vectors = rows.select("vec_id", top_k.quantized(F.col("embedding")).alias("vector"))
+    return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))

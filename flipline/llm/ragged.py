@@ -50,3 +50,17 @@ def filled(batch: pa.RecordBatch, column: str) -> pa.Array:
     """A text column with null as the empty text, its buffers starting at row 0."""
     texts = pc.fill_null(batch.column(batch.schema.get_field_index(column)).cast(pa.string()), "")
     return texts if texts.offset == 0 else pa.concat_arrays([texts, pa.array([], pa.string())])
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Words between ASCII white space: the distinct ones, each word's index among
+    them in text order, and where each text's words start."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten().dictionary_encode()
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    which, starts = words.indices.to_numpy().astype(np.int64), offsets - offsets[0]
+    distinct = words.dictionary.to_pylist()
+    if "" not in distinct:  # white space at the ends of a text leaves empty words
+        return distinct, which, starts
+    real = which != distinct.index("")
+    return distinct, which[real], np.append(0, np.cumsum(real))[starts]
