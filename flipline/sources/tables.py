@@ -44,13 +44,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet into the shared checkpoint folder and read it back.
 
-    Used for parsed intermediates that several outputs of one job read, so
-    the replies behind them are parsed once per job, not once per output.
+    Cuts the lineage, so a lost executor costs a read and not the work behind it,
+    and later steps read only the columns they need.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Tables:
