@@ -108,16 +108,17 @@ def select_quality(docs: DataFrame, labels: DataFrame, recall: float = 0.995) ->
     """Draw the documents that resemble those labelled ``quality`` 1.
 
     Columns: ``doc_id``, ``text_hash``, ``weight``, ``gumbel_key``, ``draw``, ``kept``.
-    As many are drawn as have a weight that ``recall`` of the labelled target
-    documents reach, so clean documents stay.  A null or empty text has weight 0,
-    that of a text as common in the target as anywhere.  Without any labelled
-    target document, every row is kept.
+    The target model is fitted to half of the labelled target documents.  As many
+    rows are drawn as have a weight that ``recall`` of the other half reach, so clean
+    documents stay.  A null or empty text has weight 0, that of a text as common in
+    the target as anywhere.  Without labelled target documents, every row is kept.
     """
     chosen = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    sample = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS))
+    fitted = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    sample = F.broadcast(chosen.where(fitted).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS))
     ratio = log_ratio(ngram_counts(docs.join(sample, "doc_id", "left_semi")), ngram_counts(docs))
     weights = materialize(document_weights(docs, ratio))
-    floor = weights.join(chosen, "doc_id", "left_semi").agg(F.percentile_approx("weight", 1 - recall, 10_000)).first()[0]
+    floor = weights.join(chosen.where(~fitted), "doc_id", "left_semi").agg(F.percentile_approx("weight", 1 - recall, 10_000)).first()[0]
     k = weights.where(F.col("weight") >= F.lit(floor)).count() if floor is not None else weights.count()
     return resample(weights, k)
 
