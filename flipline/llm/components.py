@@ -14,17 +14,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours.  Both keep the
     components and shorten the paths, so a few rounds leave a star around each root.
+    Each step deals its edges out once, by the node that acts.
     """
-    larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    stars = materialize(edges.where("a <> b").select(larger, smaller).distinct())
+    def nearest(rows: DataFrame) -> DataFrame:
+        own = rows.repartition("a").dropDuplicates(["a", "b"])
+        return own.join(own.groupBy("a").agg(F.min("b").alias("m")), "a")
+
+    stars = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     before = None
-    while (state := stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+    while (state := stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before and state[0]:
         before = state
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        up = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        nearest = up.groupBy("a").agg(F.min("b").alias("m"))
+        up = nearest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         ends = F.explode(F.array("a", "b")).alias("a")
-        stars = materialize(up.join(nearest, "a").select(ends, F.col("m").alias("b")).where("a <> b").distinct())
+        stars = materialize(nearest(up).select(ends, F.col("m").alias("b")).where("a <> b").distinct())
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

@@ -18,6 +18,7 @@ exact, and no step compares all pairs of a group:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ from flipline.sources.tables import materialize
 #: Words in a shingle, and the least similarity of linked sets in hundredths.
 SHINGLE, SIMILARITY = 5, 80
 #: Counters for the rarity of shingles; any number gives an exact join, more tell rare from frequent in larger corpora.
-COUNTERS = 1 << 17
+COUNTERS, COUNTER_BLOCKS = 1 << 22, 64
 #: 64-bit words of a set's bitmap, and of the filter that says which sets a pass has to return.
 BITMAP_WORDS, FILTER_WORDS = 16, 1 << 18
 
@@ -70,21 +71,54 @@ def set_id(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
 
+def bitmaps(sets: list[np.ndarray]) -> pa.Array:
+    """The bitmap of each set: the bits that its hashed shingles fall on."""
+    bits = np.zeros((len(sets), BITMAP_WORDS * 64), np.uint8)
+    for row, s in zip(bits, sets):
+        row[(s % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = 1
+    return pa.array(list(np.packbits(bits, axis=1).view(np.int64)), pa.list_(pa.int64()))
+
+
 def described_sets(docs: DataFrame) -> DataFrame:
-    """A row for every document (``doc_id``, ``set_id``, ``n``), and rows that count shingles (``counter``, ``n``)."""
+    """A row for every document (``doc_id``, ``set_id``, ``n``, ``bitmap``), and rows with shingle counts (``block``, ``counts``)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["doc_id", "set_id", "n", "counter"], np.zeros(COUNTERS, np.int64)
+        names, counts = ["doc_id", "set_id", "n", "bitmap", "block", "counts"], np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sets = shingle_sets(filled(part, "text"))
-                counts += np.bincount((np.concatenate(sets) >> np.uint64(47)).astype(np.int64), minlength=COUNTERS)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(set_id, sets), pa.int64()),
-                                                  pa.array(map(len, sets), pa.int64()), pa.nulls(len(sets), pa.int32())], names)
-        there = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(there), pa.int64()), pa.nulls(len(there), pa.int64()),
-                                          pa.array(counts[there]), pa.array(there, pa.int32())], names)
+                np.add.at(counts, counter(np.concatenate(sets)), np.uint32(1))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), bitmaps(sets),
+                                                  pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
+        none = pa.nulls(COUNTER_BLOCKS, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [none, none, none, pa.nulls(COUNTER_BLOCKS, pa.list_(pa.int64())), pa.array(range(COUNTER_BLOCKS), pa.int32()),
+             pa.array([zlib.compress(c.tobytes(), 1) for c in np.split(counts, COUNTER_BLOCKS)], pa.binary())], names)
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        describe, "doc_id long, set_id long, n long, bitmap array<bigint>, block int, counts binary")
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, "doc_id long, set_id long, n long, counter int")
+
+def counter(shingles: np.ndarray) -> np.ndarray:
+    """The counter that a shingle shares with some others."""
+    return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def shingle_frequency(counted: DataFrame) -> np.ndarray:
+    """Sum the counters of all tasks; the result has a fixed size."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                own = np.frombuffer(zlib.decompress(counts), np.uint32)
+                sums[block] = sums[block] + own if block in sums else own
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["block", "counts"])
+
+    blocks = counted.select("block", "counts").repartition("block").mapInArrow(add, "block int, counts binary").toArrow().to_pylist()
+    out = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.uint32)
+    for row in blocks:
+        out[row["block"]] = np.frombuffer(row["counts"], np.uint32)
+    return np.minimum(out.ravel(), (1 << 24) - 1)
 
 
 def rare_shingles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
@@ -100,7 +134,7 @@ def rare_shingles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
                         continue
                     done.add(own)
                     size = n - -(-SIMILARITY * n // 100) + 1
-                    order = frequency[(shingles >> np.uint64(47)).astype(np.int64)] << np.uint64(40) | shingles >> np.uint64(24)
+                    order = frequency[counter(shingles)].astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24)
                     first = shingles[order <= np.partition(order, size - 1)[size - 1]]
                     chosen.append(first)
                     ids.append(own)
@@ -124,9 +158,9 @@ def bit_filter(ids: DataFrame, column: str) -> np.ndarray:
 
 
 def whole_sets(docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The sets of the documents ``holders`` (``doc_id``): ``set_id``, ``n``, ``bitmap`` and ``shingles``.
+    """The sets of the documents ``holders`` (``doc_id``): ``set_id`` and ``shingles``.
 
-    A few other sets may come along, and a set may come twice; neither changes a join's distinct result."""
+    A few other sets may come along, and a set may come twice; neither changes which pairs are linked."""
     wanted = bit_filter(holders, "doc_id")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64)).alias("p")
 
@@ -136,30 +170,27 @@ def whole_sets(docs: DataFrame, holders: DataFrame) -> DataFrame:
             chosen = batch.filter(pa.array(wanted[at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) == 1))
             for part in text_slices(chosen, "text"):
                 sets = [s for s in shingle_sets(filled(part, "text")) if len(s)]
-                bitmaps = np.zeros((len(sets), BITMAP_WORDS * 64), np.uint8)
-                for row, s in zip(bitmaps, sets):
-                    row[(s % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = 1
-                packed = np.packbits(bitmaps, axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                     pa.array(list(packed), pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["set_id", "n", "bitmap", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                                 ["set_id", "shingles"])
+
+    return docs.where("doc_id is not null").select(place, "text").mapInArrow(describe, "set_id long, shingles binary")
 
-    rows = docs.where("doc_id is not null").select(place, "text")
-    return rows.mapInArrow(describe, "set_id long, n long, bitmap array<bigint>, shingles binary")
 
+def linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough.
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    ``holders`` has for each set a document (``doc_id``) to read it from, its size ``n`` and ``bitmap``."""
+    def side(name: str) -> DataFrame:
+        return holders.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bitmap_{name}"))
 
     together = F.col("n_a") + F.col("n_b")
     apart = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     # With an overlap of at most (together - apart) / 2, similarity = overlap / (together - overlap).
     possible = (100 + SIMILARITY) * (together - apart) >= 2 * SIMILARITY * together
-    near = pairs.join(side("a", "n", "bitmap"), "a").join(side("b", "n", "bitmap"), "b").where(
-        similar_size(F.col("n_a"), F.col("n_b")) & possible).select("a", "b").distinct()
+    near = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(
+        similar_size(F.col("n_a"), F.col("n_b")) & possible).select("a", "b").distinct())
+    compared = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(holders, "set_id").select("doc_id")
+    sets = materialize(whole_sets(docs, compared))
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +202,7 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * overlap >= SIMILARITY * (len(both) - overlap))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").select(
+    return near.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b").select(
         "a", "b", "shingles_a", "shingles_b").mapInArrow(intersect, "a long, b long")
 
 
@@ -186,21 +217,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     has no ``component_id`` and links nothing.  Repeated rows stay repeated.
     """
     described = materialize(described_sets(docs))
-    rows = described.where("counter is null").select("doc_id", "set_id", "n")
-    counted = described.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(COUNTERS, np.uint64)
-    frequency[counted.column("counter").to_numpy()] = np.minimum(counted.column("n").to_numpy(), (1 << 24) - 1)
+    rows = described.where("block is null").select("doc_id", "set_id", "n")
+    frequency = shingle_frequency(described.where("block is not null"))
 
-    holders = rows.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    holders = materialize(described.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")))
     around = Window.partitionBy("shingle").orderBy("n", "set_id")
     neighbours = rare_shingles(docs.where("doc_id is not null"), frequency).select(
         "*", F.lag(F.struct("set_id", "n")).over(around).alias("before"), F.lead("set_id").over(around).alias("after"))
-    shared = materialize(neighbours.where("before.set_id <> set_id or after <> set_id"))
-    sets = materialize(whole_sets(docs, shared.select("set_id").distinct().join(holders, "set_id").select("doc_id")))
+    shared = materialize(neighbours.where("before.set_id <> set_id or after <> set_id").drop("after"))
 
     first = shared.where((F.col("before.set_id") != F.col("set_id")) & similar_size(F.col("n"), F.col("before.n"))).select(
         F.least("set_id", "before.set_id").alias("a"), F.greatest("set_id", "before.set_id").alias("b")).distinct()
-    grouped = materialize(connected_components(linked(first, sets)))
+    grouped = materialize(connected_components(linked(first, docs, holders)))
 
     root = F.coalesce("root", "set_id").alias("root")
     band = F.floor(F.log("n") / F.log(F.lit(100 / SIMILARITY))).alias("band")
@@ -216,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         return members.select(F.col("set_id").alias(name), F.col("root").alias(f"root_{name}"), F.col("band").alias(f"band_{name}"))
 
     rest = meeting.join(tile("a"), ["root_a", "band_a"]).join(tile("b"), ["root_b", "band_b"]).select("a", "b")
-    bridges = linked(rest, sets).join(tile("a"), "a").join(tile("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    bridges = linked(rest, docs, holders).join(tile("a"), "a").join(tile("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
     bridged = connected_components(bridges).select(F.col("node").alias("root"), F.col("root").alias("top"))
 
     of_set = holders.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", root).join(
