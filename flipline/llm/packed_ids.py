@@ -16,6 +16,8 @@ Spark commits the files, so a lost executor or a repeated task leaves no traces.
 from __future__ import annotations
 
 import json
+import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,7 +33,10 @@ from flipline.llm.ragged import filled, starts_of, take, text_slices
 #: Ids in a block; a multiple of 8, so that every block starts at a whole byte.
 BLOCK = 4096
 #: Distinct words whose ids a worker remembers; beyond it, it forgets them and goes on.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+
+#: ASCII letters with signs behind them: the tokenizer lower-cases and separates these two.
+PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?|#$%&*]*)")
 
 PACKS = "shard int, pack long, first long, n_ids long, bits int, doc_ids array<bigint>, doc_ends array<bigint>, payload binary"
 
@@ -71,11 +76,33 @@ class WordIds:
     """Ids of texts, by way of the ids of their distinct words."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many workers as there are cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def piece(self, text: str) -> bytes:
+        """Ids of letters or of signs that the tokenizer treats as one word."""
+        found = self.pieces.get(text)
+        if found is None:
+            found = self.pieces[text] = np.array([t.id for t in self.tokenizer.model.tokenize(text)], np.uint32).tobytes()
+        return found
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words; a plain word and the signs behind it have their own, whatever they stand with."""
+        other = []
+        for word in words:
+            if plain := PLAIN.fullmatch(word):
+                self.known[word] = self.piece(plain[1].lower()) + (self.piece(plain[2]) if plain[2] else b"")
+            else:
+                other.append(word)
+        for at in range(0, len(other), 20_000):
+            part = other[at:at + 20_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
     def of(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, ``end_id`` after each, and where each text's ids start."""
@@ -83,12 +110,8 @@ class WordIds:
         words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = [w for w in distinct if w not in self.known]
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            self.known, self.pieces = {}, {}
+        self.learn([w for w in distinct if w not in self.known])
         pieces = [self.known[w] for w in distinct]
         pieces.append(np.uint32(end_id).tobytes())
         starts = starts_of(np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4)

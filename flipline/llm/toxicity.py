@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flipline.llm.ragged import filled, split_words, text_slices
+from flipline.sources.tables import materialize
 
 #: Letters that a sign may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -37,6 +38,8 @@ BEGINNINGS = (4, 5, 6)
 
 EDGE_SIGNS = re.compile(r"^[^\w@$€£|+]+|[^\w]+$")
 HIDDEN = re.compile(r"[^\W\d_][^\s]*[^\w\s'’,;:/][^\s]*[^\W\d_]|[^\W\d_][^\s]*\d[^\s]*[^\W\d_]|^[\d@$€£|+]{1,2}[^\W\d_]{2}|([^\W\d_])\1\1")
+THRICE = re.compile(r"(.)\1\1")
+SENTENCE_SIGNS = ".,;:?\"'()#%&*"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -86,8 +89,11 @@ class Restorer:
         """The letters of a word as its writer meant it; most words are plain."""
         found = self.known.get(written)
         if found is None:
-            core = EDGE_SIGNS.sub("", written.lower())
-            found = self.decoded(core) if HIDDEN.search(core) else NOT_LETTERS.sub("", core)
+            core = written.lower().strip(SENTENCE_SIGNS)
+            if not core.isalpha() or THRICE.search(core):
+                core = EDGE_SIGNS.sub("", core)
+                core = self.decoded(core) if HIDDEN.search(core) else NOT_LETTERS.sub("", core)
+            found = core
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             self.known[written] = found
@@ -167,8 +173,8 @@ def toxic_words(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     if not n or not bad or bad == n:
         return {}
     base = bad / n
-    counts = labelled.select("text", "toxic").mapInArrow(count, "trait string, n long, bad long").groupBy("trait").agg(
-        F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("bad > 1")
+    counts = materialize(labelled.select("text", "toxic").mapInArrow(count, "trait string, n long, bad long").groupBy("trait").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("bad > 1"))
     share = (F.col("bad") + 0.5) / (F.col("n") + 1)
     gain = F.col("bad") * F.log(share / base) + (F.col("n") - F.col("bad")) * F.log((1 - share) / (1 - base))
     rows = counts.where(share > 0.5).select("trait", share.alias("share"), gain.alias("gain"))
@@ -180,7 +186,8 @@ def toxic_words(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
 def evidence(words: list[str], text: np.ndarray, word: np.ndarray, texts: int, toxic: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's summed and strongest evidence (as log-odds) and the logarithm of its
     number of distinct words; and for each pair of text and word whether the word counts."""
-    chance = np.fromiter((max((toxic.get(t, 0.0) for t in traits(w)), default=0.0) for w in words), np.float64, len(words))
+    starts = {t.rstrip("*")[:BEGINNINGS[0]] for t in toxic}  # most words begin like no toxic one
+    chance = np.fromiter((max(toxic.get(t, 0.0) for t in traits(w)) if w and w[:BEGINNINGS[0]] in starts else 0.0 for w in words), np.float64, len(words))
     hit = chance[word] > 0
     odds = np.log(chance[word[hit]] / (1 - chance[word[hit]]))
     strongest = np.zeros(texts)
