@@ -469,8 +469,8 @@ def batch_keys(spark, tables_dir, as_of=AS_OF):
 # --- usage ------------------------------------------------------------------
 
 def usage_buckets(spark, tables_dir):
-    """Source-retailer calls per 5-minute bucket, added into the usage table."""
-    return crawl.add_usage_once(_store(spark, tables_dir), us.source_calls(_t(spark, tables_dir).responses))
+    """Source-retailer calls per 5-minute bucket, counted over all replies and written as the usage table."""
+    return _store(spark, tables_dir).write("usage", us.usage_buckets(us.source_calls(_t(spark, tables_dir).responses)))
 
 
 def usage_last_day(spark, tables_dir, as_of=AS_OF):
@@ -556,7 +556,9 @@ def apply_receiving(spark, tables_dir):
 def apply_packing(spark, tables_dir):
     """Purchases and SKUs after the packing sheet's edits."""
     t = _t(spark, tables_dir)
-    purchases, skus = stock.apply_packing_once(_store(spark, tables_dir), t.purchases, t.skus, t.sheet_edits)
+    store = _store(spark, tables_dir)
+    purchases, skus = inv.apply_packing(t.purchases, t.skus, t.sheet_edits.where(F.col("sheet") == "packing"))
+    purchases, skus = store.write("purchases", purchases), store.write("skus", skus)
     p = purchases.select(F.lit("purchase").alias("kind"), F.col("purchase_id").alias("id"), "packed", "labeled",
                          "lost", "pack_date", "notes", F.lit(None).cast("boolean").alias("non_joliet"))
     s = skus.select(F.lit("sku").alias("kind"), F.col("sku").alias("id"), F.lit(None).cast("int").alias("packed"),
@@ -658,21 +660,21 @@ def stream_catalog(spark, tables_dir):
     t = _t(spark, tables_dir)
     store = _store(spark, tables_dir)
     result = streams.stream_catalog(spark, f"{tables_dir}/responses.parquet", t.source_catalog, t.taxonomy,
-                                    store.path("stream_catalog"))
+                                    f"{store.root}/stream_catalog")
     return result.select("wm_id", "upc", "price", "dup", "fetched")
 
 
 def stream_usage(spark, tables_dir):
     """Calls per 5-minute bucket as a stream."""
     store = _store(spark, tables_dir)
-    return streams.stream_usage(spark, f"{tables_dir}/responses.parquet", store.path("stream_usage"))
+    return streams.stream_usage(spark, f"{tables_dir}/responses.parquet", f"{store.root}/stream_usage")
 
 
 def stream_fees_due(spark, tables_dir):
     """Fee work list from a stream of freshness stamps."""
     t = _t(spark, tables_dir)
     store = _store(spark, tables_dir)
-    return streams.stream_fees_due(spark, f"{tables_dir}/freshness.parquet", t.listings, store.path("stream_fees"))
+    return streams.stream_fees_due(spark, f"{tables_dir}/freshness.parquet", t.listings, f"{store.root}/stream_fees")
 
 
 def profit_by_department(spark, tables_dir):

@@ -96,18 +96,19 @@ def update_only(target: DataFrame, changes: DataFrame, keys: Sequence[str],
 
 
 def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, left_key: Column,
-                                 right_key: str, spread: int = 64) -> DataFrame:
+                                 right_key: str) -> DataFrame:
     """Left join on one key where rows with a null key cannot pile up in one task.
 
     Null keys never match, but a plain hash join would send them all to one
     partition.  The join also compares a spread column: 0 on the right, and on
     the left 0 for a set key and a hash of the row for a null key, so null-key
-    rows are scattered over ``spread`` partitions.  The hash is of the row's
+    rows are scattered over all shuffle partitions.  The hash is of the row's
     own values, so a retried task sends each row where it went before.
     ``right`` must be unique on ``right_key`` and share no other column names
     with ``left``.
     """
     cols = [F.col(c) for c in left.columns]
+    spread = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = left.withColumn("__k", left_key).withColumn(
         "__spread", F.when(F.col("__k").isNull(), F.pmod(F.xxhash64(*cols), F.lit(spread))).otherwise(F.lit(0)))
     other = right.withColumnRenamed(right_key, "__rk").withColumn("__rspread", F.lit(0).cast("bigint"))

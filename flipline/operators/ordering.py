@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flipline.session import checkpoint_dir
+from flipline.sources.tables import materialize
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "ord",
@@ -21,16 +21,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "ord",
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key).  The ranged,
-    numbered rows are checkpointed so the per-partition counts and the final
+    numbered rows are stored so the per-partition counts and the final
     numbers come from one materialised copy.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    checkpoint_dir(spark)
-    numbered = numbered.checkpoint(eager=True)
+    # Within a sorted partition the generated id counts the rows up; its upper bits name the partition.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("__id", F.monotonically_increasing_id())
+    numbered = materialize(ranged.withColumn("__pid", F.shiftright("__id", 33)).withColumn(
+        "__rn", F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("__id"))
     counts = {r["__pid"]: r["n"] for r in numbered.groupBy("__pid").agg(F.count("*").alias("n")).collect()}
     offsets, running = {}, 0
     for pid in sorted(counts):

@@ -158,7 +158,7 @@ def profit_by_department(products: DataFrame) -> DataFrame:
     profitable = products.where(F.col("net") > 0)
     return profitable.groupBy("dept").agg(
         F.count(F.lit(1)).alias("profitable"),
-        F.sum("net").cast(m.MONEY).alias("total_net"),
+        F.sum("net").alias("total_net"),
         F.bround(F.avg("net"), 2).cast(m.MONEY).alias("avg_net"),
         F.min("salesrank").alias("best_ratio"))
 

@@ -178,10 +178,14 @@ def onboard_items(store: SnapshotStore, responses: DataFrame, fee_results: DataF
     new_catalog = store.write("catalog", cat.upsert_catalog(catalog, lookups, taxonomy))
     chosen = new_catalog.join(ids.select("wm_id"), "wm_id", "left_semi")
     matched = match_stage(responses, new_catalog, listings, source_items=chosen, asin_requests=False)
-    observed = pr.upsert_and_observe(listings, matched.changes, price_observations(responses, fee_results),
-                                     FIRST_COLUMNS, LAST_COLUMNS)
-    scored = pr.sales_rank_ratio(pr.with_net(observed), departments)
-    products = store.write("products", scored)
-    stamps = matched.stamps.unionByName(price_stamps(responses)).unionByName(fee_stamps(fee_results))
+    # Replies also tell of other items; their products keep what is stored.
+    given = ids.select("wm_id").distinct()
+    changes = materialize(matched.changes.join(given, "wm_id", "left_semi"))
+    added = changes.select("asin").unionByName(listings.join(given, "wm_id", "left_semi").select("asin")).distinct()
+    observations = price_observations(responses, fee_results).join(added, "asin", "left_semi")
+    observed = pr.upsert_and_observe(listings, changes, observations, FIRST_COLUMNS, LAST_COLUMNS)
+    rescored = pr.sales_rank_ratio(pr.with_net(observed.join(added, "asin", "left_semi")), departments)
+    products = store.write("products", rescored.select(*observed.columns).unionByName(observed.join(added, "asin", "left_anti")))
+    stamps = matched.stamps.unionByName(price_stamps(responses)).unionByName(fee_stamps(fee_results)).join(added, "asin", "left_semi")
     store.write("freshness", fr.record_freshness(freshness, stamps))
     return products.join(ids.select("wm_id"), "wm_id", "left_semi")

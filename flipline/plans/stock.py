@@ -68,18 +68,20 @@ def refresh_inventory(store: SnapshotStore, purchases: DataFrame, skus: DataFram
 
 def apply_packing_once(store: SnapshotStore, purchases: DataFrame, skus: DataFrame,
                        edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of packing edits once; returns (purchases, skus).
+    """Continue purchases and SKUs with the packing edits made since they were last written; returns both.
 
-    Packed quantities are added, so a replayed batch would count twice.  The
-    batch is named by its greatest ``edit_id``; purchases and SKUs are written
-    as versions of that batch and a batch already committed is not applied again.
+    Packed quantities are added, so a repeated edit would count twice.  Versions
+    are named by the greatest ``edit_id`` they hold, and only later edits apply.
     """
+    owned = BatchTable(store.spark, f"{store.root}/packing_skus")
+    last = owned.last()
     packing = edits.where(F.col("sheet") == "packing")
+    if last is not None:
+        packing = packing.where(F.col("edit_id") > last)
     batch = packing.agg(F.max("edit_id")).first()[0]
     batch = -1 if batch is None else int(batch)
     bought = BatchTable(store.spark, f"{store.root}/packing_purchases")
-    owned = BatchTable(store.spark, f"{store.root}/packing_skus")
-    if batch in owned.committed():
+    if last is not None and batch <= last:
         return bought.latest(), owned.latest()
     new_purchases, new_skus = inv.apply_packing(bought.latest(purchases), owned.latest(skus), packing)
     return bought.write(batch, new_purchases, known_new=True), owned.write(batch, new_skus, known_new=True)

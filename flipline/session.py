@@ -62,14 +62,14 @@ def state_dir(spark: SparkSession) -> str:
     """Root folder for table snapshots written by jobs.
 
     ``spark.flipline.stateDir`` wins; otherwise a ``flipline-state`` folder
-    under the checkpoint directory is used.
+    beside the applications' own checkpoint folders, so that the next
+    application finds it.
     """
     configured = spark.conf.get(STATE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/")
-    # getCheckpointDir appends a per-application subfolder; keep state beside it.
-    return os.path.join(root, "flipline-state")
+    # The session's checkpoint folder is one application's own.
+    return os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "flipline-state")
 
 
 def new_run_id() -> str:

@@ -500,7 +500,7 @@ REPORT_COLUMNS = ("sku", "fnsku", "asin", "product_name", "condition", "your_pri
 def read_tsv_report(responses: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
     """Rows of landed tab-separated report bodies, matched to their header by name.
 
-    Header names have ``-`` replaced by ``_``.  Lines are split inside each
+    Header names have ``-`` replaced by ``_``; of columns that share a name the first counts.  Lines are split inside each
     reply, so a report of any size stays one narrow transformation.
     """
     replies = replies_of_kinds(responses, ("report_tsv",)).where(F.col("payload").isNotNull())
@@ -511,12 +511,11 @@ def read_tsv_report(responses: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
         F.filter(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(1))), lambda x: x != "").alias("body"))
     rows = lines.select("seq", "header", F.posexplode("body").alias("n0", "line"))
     rows = rows.select("seq", (F.col("n0") + 1).cast("int").alias("line_no"),
-                       F.map_from_arrays("header", F.slice(
-                           F.concat(F.split("line", "\t"), F.array_repeat(F.lit(None).cast("string"), F.size("header"))),
-                           1, F.size("header"))).alias("m"))
+                       "header", F.split("line", "\t").alias("values"))
     out = [F.col("seq"), F.col("line_no")]
     for name in columns:
-        value = F.try_element_at("m", F.lit(name))
+        at = F.array_position("header", name)
+        value = F.when(at > 0, F.get("values", at.cast("int") - 1))
         if name in REPORT_DECIMAL_COLUMNS:
             value = _amount(value)
         elif name in REPORT_BIGINT_COLUMNS:

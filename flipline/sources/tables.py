@@ -29,20 +29,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks.
-
-    A landed table that arrives as fewer splits than there are task slots
-    (one small file, one row group) would be parsed by a single task.  Only
-    then are its rows redistributed; a large table read as many splits is
-    left as it is, so its payloads are never shuffled.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet into the shared checkpoint folder and read it back.
 
@@ -58,9 +44,12 @@ def materialize(df: DataFrame) -> DataFrame:
 class Tables:
     """Lazy, cached-by-name access to the tables in one folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, payload_partitions: int | None = None):
+        """``payload_partitions``, if given, deals the rows of payload tables out over so
+        many tasks; ask for it only where such a table is one small file."""
         self.spark = spark
         self.tables_dir = tables_dir
+        self._payload_partitions = payload_partitions
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -68,7 +57,8 @@ class Tables:
             raise AttributeError(name)
         if name not in self._frames:
             df = read_table(self.spark, self.tables_dir, name)
-            self._frames[name] = spread(df) if name in PAYLOAD_TABLES else df
+            spread = self._payload_partitions and name in PAYLOAD_TABLES
+            self._frames[name] = df.repartition(self._payload_partitions) if spread else df
         return self._frames[name]
 
 

@@ -68,7 +68,7 @@ def stream_catalog(spark: SparkSession, responses_path: str, catalog: DataFrame,
                              F.lit(None).cast("int").alias("item_pos"), F.col("path").alias("base_path"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        if table.holds(batch_id):
             return
         previous = table.latest(initial)
         search = batch.where(F.col("kind").isin(*rs.SEARCH_KINDS))
@@ -92,7 +92,7 @@ def stream_usage(spark: SparkSession, responses_path: str, state_root: str,
         .withWatermark("event_ts", watermark).dropDuplicates(["seq", "event_ts"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        if table.holds(batch_id):
             return
         table.write(batch_id, us.merge_usage(table.latest(), us.usage_buckets(batch)), known_new=True)
 
@@ -113,7 +113,7 @@ def stream_fees_due(spark: SparkSession, freshness_path: str, listings: DataFram
         F.max("az_fees").alias("az_fees"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        if table.holds(batch_id):
             return
         previous = table.latest()
         if previous is None:

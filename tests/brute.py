@@ -382,6 +382,8 @@ def scored_products(responses, fee_results, catalog, listings, departments, depa
         item = None
         if rid in asked.get(seq, set()) and rid in eligible:
             item = min(eligible[rid], key=lambda x: x["wm_id"])
+        if allowed is not None and item is None:
+            continue  # a reply about an item that wasn't asked for
         if asin not in products:
             products[asin] = {k: None for k in listings[0]} if listings else {}
             products[asin]["asin"] = asin

@@ -52,6 +52,18 @@ def test_my_price_rule(spark, comp, fba, merch, want):
     assert (None if got is None else str(got)) == want
 
 
+def test_department_totals_beyond_one_amount(spark):
+    rows = [("Home", D("9999999999.99"), 1.0)] * 3
+    df = spark.createDataFrame(rows, "dept string, net decimal(12,2), salesrank double")
+    assert pr.profit_by_department(df).first()["total_net"] == D("29999999999.97")
+
+
+def test_report_with_a_repeated_header_name(spark):
+    body = "sku\tasin\tsku\nS1\tA1\tother\nS2"
+    df = spark.createDataFrame([("r", "report_tsv", 1, body)], "request_id string, kind string, seq bigint, payload string")
+    assert [(r.sku, r.asin) for r in rs.read_tsv_report(df).orderBy("line_no").collect()] == [("S1", "A1"), ("S2", None)]
+
+
 def test_missing_price_keeps_stored(spark):
     df = spark.createDataFrame([("A", None, None, None, D("7.77"))],
                                "asin string, comp_price decimal(12,2), lowest_fba decimal(12,2), "
@@ -60,13 +72,15 @@ def test_missing_price_keeps_stored(spark):
 
 
 @pytest.mark.parametrize("title, want", [
-    ("Batteries, 9V, 4 Batteries/Pack", 4),
-    ("Rosemary concentrate, 4", 4),
-    ("Adhesive, 2-1/4 x 4, 250/Box", 250),
-    ("Wet Dog Food, (8)", 8),
+    ("Markers, blue, 6 Markers/Pack", 6),
+    ("Thyme tea, 3", 3),
+    ("Labels, 1-1/2 x 5, 120/Box", 120),
+    ("Cat Litter, (2)", 2),
     ("Towels Set of 6", 6),
     ("Soap 12 oz 3 pack", 12),
     ("24pc Puzzle", 2),
+    ("Soap, 12345678901234", 12345678901234),
+    ("Soap, 99999999999999999999", None),
     ("Plain Mug", None),
     (None, None),
 ])

@@ -99,7 +99,7 @@ def test_batch_table_counts_only_committed_versions(spark):
     assert table.write(0, first) is not None
     # A version folder left by a failed attempt, with no commit entry, must not count.
     spark.createDataFrame([(9, "half")], "k int, v string").write.parquet(f"{root}/versions/batch=1-failed")
-    assert table.committed() == [0]
+    assert table.last() == 0 and table.holds(0) and not table.holds(1)
     assert table.write(0, spark.createDataFrame([(2, "again")], "k int, v string")) is None
     assert table.write(1, spark.createDataFrame([(1, "b")], "k int, v string")) is not None
     assert [tuple(r) for r in table.latest().collect()] == [(1, "b")]
