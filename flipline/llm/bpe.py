@@ -48,9 +48,7 @@ class ByteBpe:
         ranks = {bytes(signs[c] for c in token): i for token, i in definition["model"]["vocab"].items() if token not in added}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
         spelled = {i: b for b, i in ranks.items()} | {i: t.encode() for t, i in added.items()}
-        tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
-        self.spelling = np.frombuffer(b"".join(tokens), np.uint8)
-        self.spelling_starts = starts_of(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+        self.tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.known: dict[str, bytes] = {}
         self.agreed: dict[int, bool] = {}
 
@@ -108,44 +106,50 @@ class ByteBpe:
 
     def agree(self, left: list[int], right: list[int]) -> bool:
         try:
-            return self.ids(self.spelled(np.array(left + right)).decode()) == left + right
+            return self.ids(self.spelled(left + right).decode()) == left + right
         except UnicodeDecodeError:  # a token holds part of a character: a wider stretch decides
             return False
 
     def repaired(self, ids: np.ndarray, ends: np.ndarray, first_chunk: np.ndarray,
                  broken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join the chunks of the texts that hold ``broken`` joins one by one; other texts stay."""
+        """Mend the ``broken`` joins, and later ones whose left token changed with them; other texts stay."""
         owners = set((np.searchsorted(first_chunk, broken, side="right") - 1).tolist())
+        apart = set(broken.tolist())
         parts = []
         for i, (a, b) in enumerate(zip(first_chunk[:-1].tolist(), first_chunk[1:].tolist())):
             if i in owners:
+                old, at = ids[ends[a]:ends[b]].tolist(), (ends[a:b + 1] - ends[a]).tolist()
                 tokens: list[int] = []
-                for chunk in range(a, b):
-                    tokens = self.merged(tokens, ids[ends[chunk]:ends[chunk + 1]].tolist())
+                for chunk, start, end in zip(range(a, b), at, at[1:]):
+                    if tokens and (chunk in apart or tokens[-1] != old[start - 1]):
+                        self.merge(tokens, old[start:end])
+                    else:
+                        tokens += old[start:end]
                 parts.append(np.array(tokens, np.uint32))
             else:
                 parts.append(ids[ends[a]:ends[b]])
         return np.concatenate(parts), starts_of(np.fromiter(map(len, parts), np.int64, len(parts)))
 
-    def merged(self, left: list[int], right: list[int]) -> list[int]:
-        """Two runs of tokens as one: encode ever wider stretches around the join until
+    def merge(self, left: list[int], right: list[int]) -> None:
+        """Append a run of tokens to another: encode ever wider stretches around the join until
         the outer tokens come out as they were, or the stretch covers both runs."""
         width = 1
-        while left:
+        while True:
             a, b = left[-width:], right[:width]
             whole = width >= len(left) and width >= len(right)
             try:
-                new = self.ids(self.spelled(np.array(a + b)).decode())
+                new = self.ids(self.spelled(a + b).decode())
             except UnicodeDecodeError:
                 new = []
             if whole or new == a + b or width > 2 and new and new[0] == a[0] and new[-1] == b[-1]:
-                return left[:-width] + new + right[width:]
+                left[-width:] = new
+                left += right[width:]
+                return
             width *= 2
-        return right
 
-    def spelled(self, ids: np.ndarray) -> bytes:
+    def spelled(self, ids: list[int]) -> bytes:
         """The bytes that a run of ids stands for."""
-        return take(self.spelling, self.spelling_starts, ids.astype(np.int64))[0].tobytes()
+        return b"".join([self.tokens[i] for i in ids])
 
 
 @lru_cache(maxsize=2)
@@ -175,7 +179,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     ``ids`` and ``text``.  Bytes that aren't UTF-8 become replacement characters."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [byte_bpe(tokenizer_json).spelled(np.frombuffer(x.as_buffer(), "<u4")).decode("utf-8", "replace")
+            texts = [byte_bpe(tokenizer_json).spelled(np.frombuffer(x.as_buffer(), "<u4").tolist()).decode("utf-8", "replace")
                      for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 

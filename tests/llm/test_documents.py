@@ -51,7 +51,8 @@ def test_joins_that_split_a_word_are_repaired():
     for cut in range(1, len(raw)):
         if raw[cut] & 0xC0 != 0x80:  # chunks are whole characters
             left, right = coder.ids(raw[:cut].decode()), coder.ids(raw[cut:].decode())
-            assert coder.spelled(np.array(coder.merged(left, right))).decode() == text
+            coder.merge(left, right)
+            assert left == coder.ids(text)
 
 
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17])
