@@ -13,7 +13,7 @@ from flipline.operators import freshness as fr
 from flipline.operators import inventory as inv
 from flipline.operators import pricing as pr
 from flipline.plans.discovery import fee_stamps, price_observations, price_stamps
-from flipline.sources.tables import SnapshotStore
+from flipline.sources.tables import SnapshotStore, materialize
 
 SHORTLIST_COLUMNS = ("asin", "wm_id", "az_name", "my_price", "wm_price", "fees_est", "net", "dept", "salesrank")
 
@@ -49,16 +49,14 @@ def recheck_shortlist(store: SnapshotStore, responses: DataFrame, fee_results: D
     replies carry no landing time and all count.  A fresh reading that drops
     an ASIN's net to zero or below takes it off the list.
     """
-    synced = pr.with_net(pr.sales_rank_ratio(pr.sync_source_attributes(products, catalog), departments))
-    first = shortlist(synced, restricted_brands, manual)
+    synced = materialize(pr.with_net(pr.sales_rank_ratio(pr.sync_source_attributes(products, catalog), departments)))
+    listed = materialize(shortlist(synced, restricted_brands, manual).select("asin").distinct())
     recent = responses.where(F.col("fetched_at") >= ntz(start))
-    listed = first.select("asin")
     obs = price_observations(recent, fee_results).join(listed, "asin", "left_semi")
     # Only listed ASINs are rechecked; the others keep the values that kept them off the list.
     candidates = synced.join(listed, "asin", "left_semi")
     rechecked = pr.with_net(pr.with_my_price(pr.apply_observations(candidates, obs)))
-    stamps = price_stamps(recent).unionByName(fee_stamps(fee_results, start)) \
-        .join(first.select("asin"), "asin", "left_semi")
+    stamps = price_stamps(recent).unionByName(fee_stamps(fee_results, start)).join(listed, "asin", "left_semi")
     store.write("freshness", fr.record_freshness(freshness, stamps))
     return store.write("shortlist", shortlist(rechecked, restricted_brands, manual))
 

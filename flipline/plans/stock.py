@@ -11,7 +11,7 @@ from flipline.operators import inventory as inv
 from flipline.operators import pricing as pr
 from flipline.operators.merge import left_join_skipping_null_keys, update_only
 from flipline.plans.discovery import fee_stamps, newest_supply, price_observations, price_stamps
-from flipline.sources.tables import SnapshotStore
+from flipline.sources.tables import SnapshotStore, materialize
 from flipline.streaming.state import BatchTable
 
 
@@ -46,7 +46,7 @@ def refresh_inventory(store: SnapshotStore, purchases: DataFrame, skus: DataFram
                       departments: DataFrame, as_of=AS_OF) -> DataFrame:
     """Seed SKUs and recompute balances, then refresh the products and supply
     of active SKUs.  Returns each SKU with its balances and its product's net."""
-    seeded = inv.inventory_balances(inv.seed_skus(skus, purchases), purchases)
+    seeded = materialize(inv.inventory_balances(inv.seed_skus(skus, purchases), purchases))
     active = inv.active_skus(seeded)
     active_asins = active.where(F.col("asin").isNotNull()).select("asin").distinct()
     obs = price_observations(responses, fee_results).join(active_asins, "asin", "left_semi")
