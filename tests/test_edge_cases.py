@@ -311,6 +311,47 @@ def test_unflagged_skus_not_in_semantics(spark):
     assert inv.unflagged_skus(skus, poisoned).count() == 0
 
 
+def product_xml(asin, inner=""):
+    return f"<Product><Identifiers><MarketplaceASIN><ASIN>{asin}</ASIN></MarketplaceASIN></Identifiers>{inner}</Product>"
+
+
+def test_candidate_features_of_ambiguous_results_only(spark):
+    def relative(tag, asin):
+        return f"<{tag}><Identifiers><MarketplaceASIN><ASIN>{asin}</ASIN></MarketplaceASIN></Identifiers></{tag}>"
+
+    first = product_xml("A1", "<AttributeSets><ItemAttributes><Title>Mug</Title><Model>M1</Model><PackageQuantity>2</PackageQuantity>"
+                              f"</ItemAttributes></AttributeSets><Relationships>{relative('VariationParent', 'P')}</Relationships>"
+                              "<SalesRankings><SalesRank><ProductCategoryId>c</ProductCategoryId><Rank>7</Rank></SalesRank></SalesRankings>")
+    second = product_xml("A2", f"<Relationships>{relative('VariationChild', 'C2')}{relative('VariationChild', 'C1')}</Relationships>")
+    results = "".join(f'<GetMatchingProductForIdResult Id="{i}" IdType="UPC" status="Success"><Products>{p}</Products></GetMatchingProductForIdResult>'
+                      for i, p in enumerate((first + second, product_xml("A3"))))
+    row = {"kind": "match_xml", "request_key": "UPC", "payload": f"<R>{results}</R>", "seq": 4}
+    got = rs.candidate_products(replies(spark, [row, row])).orderBy("product_pos").collect()
+    assert [(r.asin, r.title, r.model, r.brand, r.package_quantity, r.var_parent, r.children, r.salesrank1, r.catid1) for r in got] == [
+        ("A1", "Mug", "M1", None, "2", "P", "", 7, "c"), ("A2", None, None, None, None, None, "C2,C1", None, None)]
+
+
+def test_first_seen_names_stay_and_active_follows(spark):
+    schema = ("full_id string, dept_id bigint, dept_name string, cat_id bigint, cat_name string, subcat_id bigint, "
+              "subcat_name string, active boolean")
+    kept = spark.createDataFrame([("1_1_1", 1, "Home", 1, "Kitchen", 1, "Mugs", True)], schema)
+    newer = spark.createDataFrame([("1_1_1", 1, "House", 1, "Kitchen", 1, "Cups", False),
+                                   ("1_1_2", 1, "House", 1, "Kitchen", 2, "Pans", True)], schema)
+    got = tx.sync_static_taxonomy(kept, newer).orderBy("full_id").collect()
+    assert [(r.full_id, r.dept_name, r.subcat_name, r.active) for r in got] == [
+        ("1_1_1", "Home", "Mugs", False), ("1_1_2", "House", "Pans", True)]
+
+
+def test_recheck_lists_around_the_run_start(spark):
+    before, start, after = T0 - dt.timedelta(seconds=1), T0, T0 + dt.timedelta(hours=1)
+    stamps = [("A", before, before, before), ("B", start, after, before), ("C", after, after, None),
+              ("D", None, before, before), ("E", after, after, start), ("F", before, before, before)]
+    fresh = spark.createDataFrame(stamps, "asin string, az_comp_price timestamp_ntz, az_lowest_offer timestamp_ntz, az_fees timestamp_ntz")
+    listed = spark.createDataFrame([(a,) for a in "ABCDEZ"], "asin string")
+    got = sorted(tuple(r) for r in fr.shortlist_recheck_due(listed, fresh, start).collect())
+    assert got == [("comp_price", "A"), ("fees", "B"), ("lowest_offer", "A"), ("lowest_offer", "D")]
+
+
 def test_my_price_rule_on_generated_prices(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st

@@ -216,6 +216,32 @@ def test_candidates_and_reconciliation_match_plain_python(spark, scale):
     assert got == sorted(brute.reconciled(responses), key=repr)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_failed_payload_samples_match_plain_python(spark, scale):
+    tables = data_dir(scale)
+    responses = pq.read_table(f"{tables}/responses.parquet").to_pylist()
+    payload, newest = {r["seq"]: r["payload"] for r in responses}, {}
+    for seq, _, _, fmt, code, _ in brute.classify(responses):
+        if code is not None and payload[seq]:
+            newest[code, fmt] = max(seq, newest.get((code, fmt), seq))
+    got = sorted(tuple(r) for r in jobs.quarantine_errors(spark, tables).collect())
+    assert got == sorted((code, fmt, seq, payload[seq]) for (code, fmt), seq in newest.items())
+
+
+def test_exported_files_hold_the_returned_rows(spark, tmp_path, monkeypatch):
+    from flipline.sources.tables import SnapshotStore
+    monkeypatch.setattr(SnapshotStore, "path", lambda self, table: str(tmp_path / table))
+    tables = data_dir("sf0.001")
+    listings = pq.read_table(f"{tables}/listings.parquet").to_pylist()
+    want = sorted((r["asin"], r["az_name"], r["net"], None, r["salesrank"]) for r in listings if r["net"] is not None and r["net"] > 0)
+    out = jobs.export_sheet(spark, tables)
+    assert out.columns == ["asin", "az_name", "net", "unknown_col", "salesrank"]
+    assert sorted(map(tuple, out.collect())) == want
+    written = spark.read.option("header", "true").csv(str(tmp_path / "export_listings"))
+    assert written.columns == out.columns
+    assert sorted(r.asin for r in written.collect()) == [row[0] for row in want]
+
+
 def test_shortlist_recheck_with_fresh_readings_matches_plain_python(spark):
     import datetime as dt
     from flipline.functions.departments import DEPARTMENT_OF_CATEGORY
