@@ -33,6 +33,8 @@ from flipline.streaming import jobs as streams
 
 #: Run start of the manual onboarding work lists: a week before ``as_of``.
 MANUAL_START = AS_OF - dt.timedelta(days=7)
+#: Run start of a shortlist recheck that sees fresh replies: a month before ``as_of``.
+RECHECK_START = AS_OF - dt.timedelta(days=31)
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -284,6 +286,12 @@ def upsert_candidates(spark, tables_dir):
     return mt.upsert_candidates(None, ambiguous).select("unique_id", "upc", "wm_id", "asin", "seq")
 
 
+def resolve_candidates(spark, tables_dir):
+    """The best-fitting listing of each source item whose match was ambiguous."""
+    ambiguous = mt.route_matches(_upc_pairs(_t(spark, tables_dir))).where(F.col("route") == "ambiguous")
+    return mt.resolve_candidates(ambiguous)
+
+
 def match_listings(spark, tables_dir):
     """The match stage: products after routing UPC and ASIN matches; writes candidates and stamps."""
     t = _t(spark, tables_dir)
@@ -625,6 +633,20 @@ def record_purchases(spark, tables_dir):
     return skus.select("sku", "asin", "enroute", "stock")
 
 
+def record_buying_sheet(spark, tables_dir):
+    """The buying sheet's rows completed and recorded as purchases, with their SKUs' en-route balances."""
+    t = _t(spark, tables_dir)
+    return stock.record_buying_sheet(_store(spark, tables_dir), t.purchase_drafts, t.listings, t.skus, t.purchases).select(
+        "purchase_id", "asin", "wm_id", "sku", "name", "wm_name", "az_name", "bought", "notes", "enroute")
+
+
+def sku_performance(spark, tables_dir, as_of=AS_OF):
+    """Profit per unit, recent sales and competing offers of every SKU."""
+    t = _t(spark, tables_dir)
+    return stock.sku_performance(_store(spark, tables_dir), t.skus, t.listings, t.responses, as_of).select(
+        "sku", "asin", "unit_profit", "monthly_sales", "competition")
+
+
 def refresh_inventory(spark, tables_dir, as_of=AS_OF):
     """The inventory run: SKU balances, supply and their products' net profit."""
     t = _t(spark, tables_dir)
@@ -643,8 +665,13 @@ def shortlist_view(spark, tables_dir):
 def recheck_shortlist(spark, tables_dir, start=AS_OF):
     """The shortlist after rechecking its prices and fees."""
     t = _t(spark, tables_dir)
-    return review.recheck_shortlist(_store(spark, tables_dir), t.responses, t.fee_results, t.source_catalog, t.listings,
-                                    t.freshness, t.departments, t.restricted_brands, t.manual_review, start)
+    return review.recheck_shortlist(_store(spark, tables_dir), t.responses, t.fee_results, t.fee_landings, t.source_catalog,
+                                    t.listings, t.freshness, t.departments, t.restricted_brands, t.manual_review, start)
+
+
+def shortlist_recheck_after_start(spark, tables_dir, start=RECHECK_START):
+    """The shortlist after rechecking it with what landed since ``start``, a month before the newest replies."""
+    return recheck_shortlist(spark, tables_dir, start)
 
 
 def inventory_views(spark, tables_dir):

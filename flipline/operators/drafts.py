@@ -45,17 +45,18 @@ def _overwrite(df: DataFrame, draft_cols, source: DataFrame, prefix: str, only=N
     return out
 
 
-def complete_sparse_rows(drafts: DataFrame, products: DataFrame, skus: DataFrame) -> DataFrame:
+def complete_sparse_rows(drafts: DataFrame, products: DataFrame, skus: DataFrame, row_id: str | None = None) -> DataFrame:
     """Expand sparse draft rows from products and SKUs.
 
     A missing ASIN comes from products by ``wm_id`` when a source id is given
     (the smallest such ASIN), otherwise from SKUs by ``sku``.  ``name`` becomes
     the SKU's ``my_name``, else the product's ``az_name``, and only when the
-    product exists.
+    product exists.  ``row_id`` names a column that only numbers the rows and so
+    doesn't count as a value.
     """
     cols = drafts.columns
-    sparse = drafts.where(filled_cells(cols) <= 2)
-    rest = drafts.where(filled_cells(cols) > 2)
+    filled = filled_cells([c for c in cols if c != row_id])
+    sparse, rest = drafts.where(filled <= 2), drafts.where(filled > 2)
     asin_by_wm = products.where(F.col("wm_id").isNotNull()).groupBy("wm_id").agg(
         F.min("asin").alias("__wm_asin")).withColumnRenamed("wm_id", "__wm")
     asin_by_sku = skus.select(F.col("sku").alias("__sku"), F.col("asin").alias("__sku_asin"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from flipline.functions.text import blank_to_null, sheet_date, sheet_flag, sheet_int
+from flipline.functions.timefn import AS_OF, ntz
 from flipline.operators.merge import OVERWRITE, latest_per_key, merge, update_only
 from flipline.operators.ordering import global_row_number
 
@@ -45,10 +49,14 @@ def inventory_balances(skus: DataFrame, purchases: DataFrame) -> DataFrame:
     One aggregation computes both sums (partial per SKU, so a SKU with very
     many lots is combined map-side).
     """
-    sums = purchases.where(F.col("sku").isNotNull()).groupBy("sku").agg(
+    return update_only(skus, lot_balances(purchases), ["sku"], ["enroute", "stock"])
+
+
+def lot_balances(purchases: DataFrame) -> DataFrame:
+    """``sku``, ``enroute`` and ``stock`` of every SKU that has purchase lots."""
+    return purchases.where(F.col("sku").isNotNull()).groupBy("sku").agg(
         F.greatest(F.lit(0), F.sum(enroute_term())).cast("bigint").alias("enroute"),
         F.greatest(F.lit(0), F.sum(stock_term())).cast("bigint").alias("stock"))
-    return update_only(skus, sums, ["sku"], ["enroute", "stock"])
 
 
 def seed_skus(skus: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -63,6 +71,17 @@ def seed_skus(skus: DataFrame, purchases: DataFrame) -> DataFrame:
     return skus.unionByName(filled)
 
 
+def units_sold(readings: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """``sku`` and ``monthly_sales``: by how much its supply fell from each reading to the next in the last ``days``.
+
+    A rise is a delivery and counts as 0.  SKUs without two readings to compare aren't listed.
+    """
+    before = F.lag("total").over(Window.partitionBy("sku").orderBy("fetched_at", "seq", "member_pos"))
+    recent = (F.col("fetched_at") > ntz(as_of - dt.timedelta(days=days))) & (F.col("fetched_at") <= ntz(as_of))
+    falls = readings.withColumn("before", before).where(recent & F.col("before").isNotNull())
+    return falls.groupBy("sku").agg(F.sum(F.greatest(F.col("before") - F.col("total"), F.lit(0))).alias("monthly_sales"))
+
+
 def reuse_shortest_sku(drafts: DataFrame, skus: DataFrame) -> DataFrame:
     """Give each draft the shortest existing SKU of its ASIN (ties: smallest)."""
     shortest = skus.where(F.col("asin").isNotNull()).groupBy("asin").agg(
@@ -226,5 +245,5 @@ def rekey_asin(listings: DataFrame, freshness: DataFrame, manual: DataFrame, pur
         out = rows if out is None else out.unionByName(rows)
     sku_rows = skus.join(mapping.withColumnRenamed("old", "asin"), "asin").select(
         F.lit("skus").alias("table_name"), F.col("sku").alias("row_key"), F.col("new").alias("asin"),
-        F.concat_ws(". ", F.col("notes"), F.concat(F.lit("ASIN changed from "), F.col("asin"))).alias("notes"))
+        F.concat_ws(". ", F.col("notes"), F.concat(F.lit("asin changed from "), F.col("asin"), F.lit(" to "), F.col("new"))).alias("notes"))
     return out.unionByName(sku_rows)

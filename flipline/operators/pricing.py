@@ -28,6 +28,12 @@ def lowest_offers(offers: DataFrame) -> DataFrame:
         F.min(F.when(F.col("channel") == MERCHANT_CHANNEL, F.col("price"))).alias("lowest_merch"))
 
 
+def competing_offers(offers: DataFrame) -> DataFrame:
+    """``asin`` and ``competition``: how many offers its newest result lists."""
+    results = offers.groupBy("asin", "seq", "result_pos").agg(F.count("offer_pos").alias("n"))
+    return results.groupBy("asin").agg(F.max_by("n", F.struct("seq", "result_pos")).alias("competition"))
+
+
 def fee_estimates(fee_results: DataFrame) -> DataFrame:
     """Fee replies as observations: echoed listing price and total fee, or
     ``-1.00`` on an item error."""

@@ -79,8 +79,9 @@ def price_stamps(responses: DataFrame) -> DataFrame:
 
 
 def fee_stamps(fee_results: DataFrame, as_of=AS_OF) -> DataFrame:
-    """A fee stamp at ``as_of`` for every ASIN with a fee reply."""
-    return fee_results.select("asin", F.lit("az_fees").alias("stage"), ntz(as_of).alias("stamp"), "seq")
+    """A fee stamp for every ASIN with a fee reply: when it was fetched if that is known, else ``as_of``."""
+    stamp = F.col("fetched_at") if "fetched_at" in fee_results.columns else ntz(as_of)
+    return fee_results.select("asin", F.lit("az_fees").alias("stage"), stamp.alias("stamp"), "seq")
 
 
 def score(products: DataFrame, departments: DataFrame) -> DataFrame:

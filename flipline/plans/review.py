@@ -39,24 +39,25 @@ def shortlist_view(store: SnapshotStore, products: DataFrame, restricted_brands:
     return store.write("shortlist", shortlist(products, restricted_brands, manual, **thresholds))
 
 
-def recheck_shortlist(store: SnapshotStore, responses: DataFrame, fee_results: DataFrame, catalog: DataFrame,
-                      products: DataFrame, freshness: DataFrame, departments: DataFrame,
+def recheck_shortlist(store: SnapshotStore, responses: DataFrame, fee_results: DataFrame, fee_landings: DataFrame,
+                      catalog: DataFrame, products: DataFrame, freshness: DataFrame, departments: DataFrame,
                       restricted_brands: DataFrame, manual: DataFrame, start=AS_OF) -> DataFrame:
     """Refresh source attributes, rank and net; build the shortlist; apply the
     observations that landed since ``start`` to the shortlisted ASINs; rebuild.
 
-    Price and offer replies count when fetched at or after ``start``; fee
-    replies carry no landing time and all count.  A fresh reading that drops
+    A fee reply landed when ``fee_landings`` says so, and doesn't count if it
+    isn't there.  A fresh reading that drops
     an ASIN's net to zero or below takes it off the list.
     """
     synced = materialize(pr.with_net(pr.sales_rank_ratio(pr.sync_source_attributes(products, catalog), departments)))
     listed = materialize(shortlist(synced, restricted_brands, manual).select("asin").distinct())
     recent = responses.where(F.col("fetched_at") >= ntz(start))
-    obs = price_observations(recent, fee_results).join(listed, "asin", "left_semi")
+    recent_fees = fee_results.join(fee_landings.where(F.col("fetched_at") >= ntz(start)), "seq")
+    obs = price_observations(recent, recent_fees).join(listed, "asin", "left_semi")
     # Only listed ASINs are rechecked; the others keep the values that kept them off the list.
     candidates = synced.join(listed, "asin", "left_semi")
     rechecked = pr.with_net(pr.with_my_price(pr.apply_observations(candidates, obs)))
-    stamps = price_stamps(recent).unionByName(fee_stamps(fee_results, start)).join(listed, "asin", "left_semi")
+    stamps = price_stamps(recent).unionByName(fee_stamps(recent_fees)).join(listed, "asin", "left_semi")
     store.write("freshness", fr.record_freshness(freshness, stamps))
     return store.write("shortlist", shortlist(rechecked, restricted_brands, manual))
 

@@ -9,8 +9,10 @@ from flipline.functions.timefn import AS_OF
 from flipline.operators import freshness as fr
 from flipline.operators import inventory as inv
 from flipline.operators import pricing as pr
+from flipline.operators.drafts import complete_sparse_rows
 from flipline.operators.merge import left_join_skipping_null_keys, update_only
 from flipline.plans.discovery import fee_stamps, newest_supply, price_observations, price_stamps
+from flipline.sources import responses as rs
 from flipline.sources.tables import SnapshotStore, materialize
 from flipline.streaming.state import BatchTable
 
@@ -37,8 +39,37 @@ def record_purchases(store: SnapshotStore, stored: DataFrame, batch: DataFrame,
         if reject:
             raise DuplicatePurchaseError("purchase batch repeats a purchase id")
         return skus
-    purchases = store.write("purchases", stored.unionByName(batch))
-    return store.write("skus", inv.inventory_balances(inv.seed_skus(skus, purchases), purchases))
+    return append_purchases(store, stored, batch, skus)[1]
+
+
+def append_purchases(store: SnapshotStore, stored: DataFrame, batch: DataFrame, skus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write purchases with ``batch`` added, and SKUs with new ones and balances; returns both."""
+    purchases = store.write("purchases", stored.unionByName(batch, allowMissingColumns=True))
+    return purchases, store.write("skus", inv.inventory_balances(inv.seed_skus(skus, purchases), purchases))
+
+
+def record_buying_sheet(store: SnapshotStore, drafts: DataFrame, products: DataFrame, skus: DataFrame,
+                        purchases: DataFrame) -> DataFrame:
+    """Complete the buying sheet's rows, give them the SKUs their ASINs already have, and record them as purchases.
+
+    If any purchase id is stored already or comes twice, nothing is recorded.
+    Returns the completed rows, each with its SKU's en-route balance afterwards.
+    """
+    lots = materialize(inv.reuse_shortest_sku(complete_sparse_rows(drafts, products, skus, row_id="purchase_id"), skus))
+    if batch_conflicts(purchases, lots) == 0:
+        batch = lots.select(*[c for c in lots.columns if c in purchases.columns])
+        purchases, _ = append_purchases(store, purchases, batch, skus)
+    balances = inv.lot_balances(purchases).select(F.col("sku").alias("__sku"), "enroute")
+    return left_join_skipping_null_keys(lots, balances, F.col("sku"), "__sku").select(*lots.columns, "enroute")
+
+
+def sku_performance(store: SnapshotStore, skus: DataFrame, products: DataFrame, responses: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Profit per unit, units sold in the last 30 days and number of competing offers of every SKU, written to the SKU table."""
+    profit = pr.with_net(products).select(F.col("asin").alias("__asin"), F.col("net").alias("unit_profit"))
+    rivals = pr.competing_offers(rs.ingest_offers(responses)).withColumnRenamed("asin", "__asin")
+    sold = inv.units_sold(rs.supply_readings(responses), as_of).withColumnRenamed("sku", "__sku")
+    known = left_join_skipping_null_keys(skus, profit.join(rivals, "__asin", "full_outer"), F.col("asin"), "__asin").drop("__asin")
+    return store.write("skus", known.join(sold, F.col("sku") == F.col("__sku"), "left").drop("__sku"))
 
 
 def refresh_inventory(store: SnapshotStore, purchases: DataFrame, skus: DataFrame, responses: DataFrame,
@@ -65,7 +96,6 @@ def refresh_inventory(store: SnapshotStore, purchases: DataFrame, skus: DataFram
         "sku", "asin", "enroute", "stock", "available", "processing", "net")
 
 
-
 def apply_packing_once(store: SnapshotStore, purchases: DataFrame, skus: DataFrame,
                        edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Continue purchases and SKUs with the packing edits made since they were last written; returns both.

@@ -444,12 +444,24 @@ def ingest_offers(responses: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["seq", "result_pos", "offer_pos"])
 
 
+def _supply_members(responses: DataFrame) -> DataFrame:
+    parsed = replies_of_kinds(responses, ("supply_xml",)).select(
+        "seq", "fetched_at", _xml(F.col("payload"), SUPPLY_SCHEMA).alias("x"))
+    return parsed.select(
+        "seq", "fetched_at", F.posexplode("x.ListInventorySupplyResult.InventorySupplyList.member").alias("m0", "m"))
+
+
+def supply_readings(responses: DataFrame) -> DataFrame:
+    """Every count of a SKU's total supply: ``sku``, ``fetched_at``, ``seq``, ``member_pos``, ``total``."""
+    rows = _supply_members(responses).select(
+        F.col("m.SellerSKU").alias("sku"), "fetched_at", "seq", (F.col("m0") + 1).cast("int").alias("member_pos"),
+        _bigint(F.col("m.TotalSupplyQuantity")).alias("total"))
+    return rows.where(F.col("sku").isNotNull() & F.col("total").isNotNull()).dropDuplicates(["seq", "member_pos"])
+
+
 def ingest_supply(responses: DataFrame) -> DataFrame:
     """Per supply member with a SKU: available and processing counts (not clamped)."""
-    parsed = replies_of_kinds(responses, ("supply_xml",)).select(
-        "seq", _xml(F.col("payload"), SUPPLY_SCHEMA).alias("x"))
-    members = parsed.select(
-        "seq", F.posexplode("x.ListInventorySupplyResult.InventorySupplyList.member").alias("m0", "m"))
+    members = _supply_members(responses)
     in_stock = _bigint(F.col("m.InStockSupplyQuantity"))
     total = _bigint(F.col("m.TotalSupplyQuantity"))
     available = F.coalesce(in_stock, F.lit(0).cast("bigint"))

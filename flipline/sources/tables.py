@@ -15,7 +15,8 @@ from flipline.session import checkpoint_dir, new_run_id, state_dir
 
 #: Names of the tables a state folder holds.
 STATE_TABLES = (
-    "responses", "source_catalog", "listings", "freshness", "fee_results", "purchases",
+    "responses", "source_catalog", "listings", "freshness", "fee_results", "fee_landings", "purchases",
+    "purchase_drafts",
     "skus", "sheet_edits", "manual_review", "taxonomy", "departments", "restricted_brands",
 )
 

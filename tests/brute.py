@@ -4,6 +4,7 @@ readers row by row on small tables.  They walk each payload with ``json`` and
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 import xml.etree.ElementTree as ET
@@ -711,8 +712,8 @@ def _shortlisted(products, brands, reviewed):
     return out
 
 
-def rechecked_shortlist(responses, fee_results, catalog, listings, departments, brands, manual, department_map,
-                        start):
+def rechecked_shortlist(responses, fee_results, fee_landings, catalog, listings, departments, brands, manual,
+                        department_map, start):
     """The shortlist recheck restated, for replies fetched at or after ``start``."""
     by_id = {c["wm_id"]: c for c in catalog}
     sizes = {d["dept_name"]: d["num_products"] for d in departments}
@@ -727,7 +728,8 @@ def rechecked_shortlist(responses, fee_results, catalog, listings, departments,
     first = _shortlisted(products, brand_set, reviewed)
     recent = [r for r in responses if r["fetched_at"] >= start]
     newest, best = _newest_prices(recent)
-    fees = _newest_fees(fee_results)
+    landed = {r["seq"] for r in fee_landings if r["fetched_at"] >= start}
+    fees = _newest_fees([r for r in fee_results if r["seq"] in landed])
     for a, p in products.items():
         if a not in first:
             continue
@@ -972,12 +974,16 @@ def rekeyed(listings, freshness, manual, purchases, skus):
     for row in skus:
         new = moves.get(row["asin"])
         if new is not None:
-            note = f"ASIN changed from {row['asin']}"
+            note = f"asin changed from {row['asin']} to {new}"
             out.append(("skus", row["sku"], new, note if row["notes"] is None else f"{row['notes']}. {note}"))
     return out
 
 
 def candidates(responses, catalog):
+    return [v for _, v in newest_candidates(responses, catalog)]
+
+
+def newest_candidates(responses, catalog):
     """Ambiguous UPC results keyed by source id text (``None`` when absent) and ASIN; last row wins."""
     by_upc = {}
     for row in catalog:
@@ -999,7 +1005,7 @@ def candidates(responses, catalog):
             continue
         if uid not in best or (seq, rpos, ppos) > best[uid][0]:
             best[uid] = ((seq, rpos, ppos), (uid, rid if item else None, item["wm_id"] if item else None, asin, seq))
-    return [v for _, v in best.values()]
+    return list(best.values())
 
 
 def reconciled(responses):
@@ -1016,3 +1022,78 @@ def reconciled(responses):
         out |= {(r["seq"], i, "missing") for i in asked - found}
         out |= {(r["seq"], i, "extra") for i in found - asked}
     return list(out)
+
+
+def _words(text):
+    return {w.lower() for w in re.findall(r"[^\W_]+", text or "")}
+
+
+def resolved_candidates(responses, catalog):
+    """The best candidate per source item, by the words that its title shares with the item's name."""
+    titles = {m[:3]: m[6] for m in matches(responses)}
+    names = {c["wm_id"]: c["name"] for c in catalog}
+    found = {}
+    for place, (_, _, wm_id, asin, _) in newest_candidates(responses, catalog):
+        if wm_id is not None:
+            a, b = _words(titles[place]), _words(names[wm_id])
+            found.setdefault(wm_id, []).append((-(len(a & b) / len(a | b)) if a | b else 0.0, asin, titles[place]))
+    out = []
+    for wm_id, rows in found.items():
+        minus, asin, title = min(rows, key=lambda r: r[:2])
+        out.append((wm_id, asin, title, -minus, len(rows)) if minus < 0 else (wm_id, None, None, 0.0, len(rows)))
+    return out
+
+
+def bought_lots(drafts, listings, skus, purchases):
+    """The buying sheet's rows completed, and the en-route balance of their SKUs."""
+    product, sku_row, by_item, shortest = {r["asin"]: r for r in listings}, {r["sku"]: r for r in skus}, {}, {}
+    for r in listings:
+        if r["wm_id"] is not None:
+            by_item[r["wm_id"]] = min(by_item.get(r["wm_id"], r["asin"]), r["asin"])
+    for r in skus:
+        if r["asin"] is not None:
+            shortest[r["asin"]] = min(shortest.get(r["asin"], (99, "")), (len(r["sku"]), r["sku"]))
+    done = []
+    for draft in drafts:
+        d = dict(draft)
+        if sum(v is not None for k, v in d.items() if k != "purchase_id") <= 2:
+            if d["asin"] is None:
+                d["asin"] = by_item.get(d["wm_id"]) if d["wm_id"] is not None else sku_row.get(d["sku"], {}).get("asin")
+            if p := product.get(d["asin"]):
+                d |= {c: p[c] for c in ("wm_id", "wm_name", "az_name") if p[c]}
+                d["name"] = sku_row.get(d["sku"], {}).get("my_name") or p["az_name"] or d["name"]
+        if d["asin"] in shortest:
+            d["sku"] = shortest[d["asin"]][1]
+        done.append(d)
+    ids = [d["purchase_id"] for d in done]
+    clash = len(set(ids)) < len(ids) or set(ids) & {p["purchase_id"] for p in purchases}
+    on_the_way = {}
+    for p in purchases + ([] if clash else done):
+        n = [p.get(c) or 0 for c in ("bought", "received", "cancelled")]
+        on_the_way[p["sku"]] = on_the_way.get(p["sku"], 0) + n[0] - n[1] - n[2]
+    return [(*(d[c] for c in ("purchase_id", "asin", "wm_id", "sku", "name", "wm_name", "az_name", "bought", "notes")),
+             None if d["sku"] is None else max(0, on_the_way[d["sku"]]) if d["sku"] in on_the_way else None) for d in done]
+
+
+def sku_figures(skus, listings, responses, as_of=dt.datetime(2024, 6, 1)):
+    """Profit per unit, falls in supply over 30 days and competing offers per SKU."""
+    net = {}
+    for p in listings:
+        terms = (p["my_price"], p["wm_price"], p["fees_est"])
+        net[p["asin"]] = None if any(t is None for t in terms) or p["fees_est"] == Decimal("-1.00") else terms[0] - terms[1] - terms[2]
+    readings, counts = {}, {}
+    for r in distinct([r for r in responses if r["kind"] == "supply_xml" and r["payload"] is not None]):
+        root = parse_xml(r["payload"])
+        for pos, m in enumerate([] if root is None else root.findall("ListInventorySupplyResult/InventorySupplyList/member")):
+            if m.findtext("SellerSKU") is not None and as_int(m.findtext("TotalSupplyQuantity")) is not None:
+                readings.setdefault(m.findtext("SellerSKU"), []).append((r["fetched_at"], r["seq"], pos, as_int(m.findtext("TotalSupplyQuantity"))))
+    for seq, result, offer, asin, *_ in offers(responses):
+        place, n = counts.get(asin, ((-1, -1), 0))
+        if (seq, result) >= place:
+            counts[asin] = ((seq, result), (n if (seq, result) == place else 0) + (offer is not None))
+    out = []
+    for s in skus:
+        rows = sorted(readings.get(s["sku"], []))
+        falls = [max(0, a[3] - b[3]) for a, b in zip(rows, rows[1:]) if as_of - dt.timedelta(days=30) < b[0] <= as_of]
+        out.append((s["sku"], s["asin"], net.get(s["asin"]), sum(falls) if falls else None, counts[s["asin"]][1] if s["asin"] in counts else None))
+    return out

@@ -133,8 +133,8 @@ def test_shortlist_recheck_matches_plain_python(spark, scale):
     def read(name):
         return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 
-    want = brute.rechecked_shortlist(read("responses"), read("fee_results"), read("source_catalog"), read("listings"),
-                                     read("departments"), read("restricted_brands"), read("manual_review"),
+    want = brute.rechecked_shortlist(read("responses"), read("fee_results"), read("fee_landings"), read("source_catalog"),
+                                     read("listings"), read("departments"), read("restricted_brands"), read("manual_review"),
                                      DEPARTMENT_OF_CATEGORY, dt.datetime(2024, 6, 1))
     got = sorted((tuple(norm(v) for v in r) for r in jobs.recheck_shortlist(spark, tables).collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
@@ -251,10 +251,24 @@ def test_shortlist_recheck_with_fresh_readings_matches_plain_python(spark):
     def read(name):
         return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 
-    want = brute.rechecked_shortlist(read("responses"), read("fee_results"), read("source_catalog"), read("listings"),
-                                     read("departments"), read("restricted_brands"), read("manual_review"),
+    want = brute.rechecked_shortlist(read("responses"), read("fee_results"), read("fee_landings"), read("source_catalog"),
+                                     read("listings"), read("departments"), read("restricted_brands"), read("manual_review"),
                                      DEPARTMENT_OF_CATEGORY, start)
-    got = jobs.recheck_shortlist(spark, tables, start=start).collect()
+    got = jobs.shortlist_recheck_after_start(spark, tables).collect()
     got = sorted((tuple(norm(v) for v in r) for r in got), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in want), key=repr)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, restate, inputs", [
+    ("resolve_candidates", brute.resolved_candidates, ("responses", "source_catalog")),
+    ("record_buying_sheet", brute.bought_lots, ("purchase_drafts", "listings", "skus", "purchases")),
+    ("sku_performance", brute.sku_figures, ("skus", "listings", "responses")),
+])
+def test_choices_and_figures_match_plain_python(spark, scale, job, restate, inputs):
+    tables = data_dir(scale)
+    args = [pq.read_table(f"{tables}/{name}.parquet").to_pylist() for name in inputs]
+    got = sorted((tuple(norm(v) for v in r) for r in getattr(jobs, job)(spark, tables).collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in restate(*args)), key=repr)
+    assert got and got == want, diff(got, want)
