@@ -129,7 +129,9 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates.near_duplicate_groups(frame.limit(0)).count() == 0
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("at_once", [8, 1 << 20])
+def test_components_of_a_long_path(spark, monkeypatch, at_once):
+    monkeypatch.setattr("flipline.llm.components.EDGES_AT_ONCE", at_once)
     edges = spark.range(40).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 100L, 90L"))
     assert {r.node: r.root for r in connected_components(edges).collect()} == {i: 0 for i in range(41)} | {90: 90, 100: 90}
 
