@@ -6,8 +6,9 @@ exact, and no step compares all pairs of a group:
 * Equal sets are one set from the start.
 * Ordered by rarity, two linked sets share one of their first, rarest shingles;
   only sets that share such a shingle are compared.
-* Sets next to each other in size around a shared shingle are compared first.
-  That already connects most groups of copies.
+* Around a shared shingle, every set is first compared with the next one in size and
+  with the most typical one, whose shingles are the most frequent: edited copies
+  differ from each other more than from their original.  That connects most groups of copies.
 * What is left are tiles: the sets of one group so far and one band of sizes.
   Tiles of different groups that share a rare shingle, in the same or adjacent
   bands, are compared set by set.  So within a group no link is looked for again.
@@ -122,29 +123,34 @@ def shingle_frequency(counted: DataFrame) -> np.ndarray:
 
 
 def rare_shingles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """The rarest shingles of every set, as many as a linked set must share one of: ``shingle``, ``set_id``, ``n``."""
+    """The rarest shingles of every set, as many as a linked set must share one of: ``shingle``, ``set_id``, ``n``.
+
+    ``typical`` is the mean logarithm of how frequent all shingles of the set are."""
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                chosen, ids, sizes = [], [], []
+                chosen, ids, sizes, typical = [], [], [], []
                 for shingles in shingle_sets(filled(part, "text")):
                     own, n = set_id(shingles), len(shingles)
                     if own is None or own in done:
                         continue
                     done.add(own)
                     size = n - -(-SIMILARITY * n // 100) + 1
-                    order = frequency[counter(shingles)].astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24)
+                    often = frequency[counter(shingles)]
+                    order = often.astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24)
                     first = shingles[order <= np.partition(order, size - 1)[size - 1]]
                     chosen.append(first)
                     ids.append(own)
                     sizes.append(n)
+                    typical.append(np.log(often).mean())
                 if ids:
                     each = np.fromiter(map(len, chosen), np.int64, len(chosen))
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.repeat(np.array(ids), each)),
-                                                      pa.array(np.repeat(np.array(sizes), each))], ["shingle", "set_id", "n"])
+                                                      pa.array(np.repeat(np.array(sizes), each)),
+                                                      pa.array(np.repeat(np.array(typical, np.float32), each))], ["shingle", "set_id", "n", "typical"])
 
-    return docs.select("text").mapInArrow(rarest, "shingle long, set_id long, n long")
+    return docs.select("text").mapInArrow(rarest, "shingle long, set_id long, n long, typical float")
 
 
 def bit_filter(ids: DataFrame, column: str) -> np.ndarray:
@@ -224,11 +230,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")))
     around = Window.partitionBy("shingle").orderBy("n", "set_id")
     neighbours = rare_shingles(docs.where("doc_id is not null"), frequency).select(
-        "*", F.lag(F.struct("set_id", "n")).over(around).alias("before"), F.lead("set_id").over(around).alias("after"))
-    shared = materialize(neighbours.where("before.set_id <> set_id or after <> set_id").drop("after"))
-
-    first = shared.where((F.col("before.set_id") != F.col("set_id")) & similar_size(F.col("n"), F.col("before.n"))).select(
-        F.least("set_id", "before.set_id").alias("a"), F.greatest("set_id", "before.set_id").alias("b")).distinct()
+        "*", F.lag(F.struct("set_id", "n")).over(around).alias("before"), F.lead("set_id").over(around).alias("after"),
+        F.max(F.struct("typical", "set_id", "n")).over(Window.partitionBy("shingle")).alias("centre"))
+    shared = materialize(neighbours.where("before.set_id <> set_id or after <> set_id").select(
+        "shingle", "set_id", "n", F.array("before", F.struct("centre.set_id", "centre.n")).alias("others")))
+
+    first = shared.select("set_id", "n", F.explode("others").alias("o")).where(
+        (F.col("o.set_id") != F.col("set_id")) & similar_size(F.col("n"), F.col("o.n"))).select(
+        F.least("set_id", "o.set_id").alias("a"), F.greatest("set_id", "o.set_id").alias("b")).distinct()
     grouped = materialize(connected_components(linked(first, docs, holders)))
 
     root = F.coalesce("root", "set_id").alias("root")
