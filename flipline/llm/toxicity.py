@@ -35,6 +35,9 @@ BEAM = 12
 #: Most labelled documents that the word list is learned from, and words remembered by a worker.
 LABELLED_DOCUMENTS, REMEMBERED = 20_000, 500_000
 BEGINNINGS = (4, 5, 6)
+#: Signs that can stand beside a word written with spaces without being part of it: words of
+#: one letter, numbers and punctuation; and how many of them are tried on either side.
+STAND_ALONE, BESIDE = frozenset("aeiouyràèéòó") | LOOK_ALIKES.keys(), 3
 
 EDGE_SIGNS = re.compile(r"^[^\w@$€£|+]+|[^\w]+$")
 HIDDEN = re.compile(r"[^\W\d_][^\s]*[^\w\s'’,;:/][^\s]*[^\W\d_]|[^\W\d_][^\s]*\d[^\s]*[^\W\d_]|^[\d@$€£|+]{1,2}[^\W\d_]{2}|([^\W\d_])\1\1")
@@ -119,23 +122,46 @@ class Restorer:
             paths = dict(sorted(ahead.items(), key=lambda p: -p[1][0])[:BEAM])
         return max((score + self.chances[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
 
+    def lone_sign(self, written: str, restored: str) -> str:
+        """The letter or look-alike that a word consists of; empty for any other word."""
+        if restored:
+            return restored if len(restored) == 1 else ""
+        core = written.strip(SENTENCE_SIGNS)
+        core = core.rstrip("!") or core
+        return core if core in LOOK_ALIKES else ""
+
+    def spaced(self, signs: str) -> list[str]:
+        """What a run of single signs may mean: the whole as one word, and without what may stand beside it."""
+        before = after = 0
+        while before < BESIDE and signs[before:before + 1] in STAND_ALONE:
+            before += 1
+        while after < BESIDE and signs[len(signs) - after - 1:len(signs) - after] in STAND_ALONE:
+            after += 1
+        parts = {signs[a:len(signs) - b] for a in range(before + 1) for b in range(after + 1) if len(signs) - a - b > 2 or a == b == 0}
+        found = {p if p.isalpha() and not THRICE.search(p) else self.decoded(p) for p in parts if any(map(str.isalpha, p))}
+        return sorted(found - {""})
+
     def of_texts(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Restored distinct words, and pairs (text, word) that say which stand where."""
         distinct, which, starts = split_words(texts)
         words = [self.word(w) for w in distinct]
         owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-        single = np.fromiter((len(w) == 1 for w in words), bool, len(words))[which] if len(which) else np.zeros(0, bool)
-        # Three or more single letters in a row are one word written with spaces.
+        signs = [self.lone_sign(w, r) for w, r in zip(distinct, words)]
+        single = np.fromiter(map(bool, signs), bool, len(signs))[which] if len(which) else np.zeros(0, bool)
+        # Three or more single letters or look-alikes in a row are one word written with spaces.
         edge = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8)))
-        extra = []
+        extra, places = {}, {}
         for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()):
             for text in np.unique(owner[a:b]).tolist() if b - a > 2 else ():
                 run = which[a:b][owner[a:b] == text]
                 if len(run) > 2:
-                    extra.append((text, len(words)))
-                    words.append(self.word("".join(words[i] for i in run)))
+                    for word in self.spaced("".join(signs[i] for i in run)):
+                        if word not in places:
+                            places[word] = len(words)
+                            words.append(word)
+                        extra[text, places[word]] = None
         pairs = np.unique(owner * (len(words) + 1) + which)
-        more = np.array(extra, np.int64).reshape(-1, 2)
+        more = np.array(list(extra), np.int64).reshape(-1, 2)
         return words, np.append(pairs // (len(words) + 1), more[:, 0]), np.append(pairs % (len(words) + 1), more[:, 1])
 
 

@@ -185,9 +185,10 @@ def test_toxicity_sees_through_disguises(spark):
     rows = [(i, " ".join([*rng.permutation(plain)[:8], *(["idiot"] if i % 3 == 0 else [])]), int(i % 3 == 0)) for i in range(300)]
     known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(known, known.select("text", "toxic"))
-    asked = {1: "you 1d10t", 2: "what an i d i o t", 3: "such an IDIOOOOT!!", 4: "people walk along the river", 5: None, 6: "i.d.i.o.t"}
+    asked = {1: "you 1d10t", 2: "what an i d i o t", 3: "such an IDIOOOOT!!", 4: "people walk along the river", 5: None, 6: "i.d.i.o.t",
+             7: "such a i d i o t", 8: "what an i d 1 o t", 9: "u r a 1 D i 0 t !", 10: "steps 1 3 4 5 0 a b c along the river"}
     scored = {r.doc_id: r.predicted for r in toxicity.score_toxicity(spark.createDataFrame(list(asked.items()), "doc_id long, text string"), model).collect()}
-    assert scored == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 1}
+    assert scored == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 1, 7: 1, 8: 1, 9: 1, 10: 0}
 
 
 def test_held_out_accuracy(spark):
