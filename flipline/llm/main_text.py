@@ -6,17 +6,19 @@ vectors form a class, and the classes whose members stand once on a page are
 nested by path into the host's template.  What lies between its elements are the
 slots that each page fills in its own way; the slot of the article is the main
 text, without what is marked as navigation, advertising, a form or a comment.
+On a host that doesn't mark its articles, title, lead and body may be slots of
+their own, so the main text is the element around all text that differs from page to page.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flipline.sources.tables import materialize
@@ -116,25 +118,32 @@ def host_templates(pages: DataFrame) -> DataFrame:
     is one row and no task gathers a host's pages.
     """
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
         for batch in batches:
             rows = []
             for host, page, key in zip(*(c.to_pylist() for c in batch.columns)):
                 found, paths = blocks(page or "")
-                own = Counter()
+                own, said = Counter(), defaultdict(xxhash.xxh3_64)
                 for path, text, around in found:
                     if not around:
+                        said[path].update(text + "\n")
                         while path:  # an element holds the text of those within it
                             own[path] += len(text)
                             path = path.rpartition("/")[0]
-                rows += [(host, path, n, key, own[path]) for path, n in paths.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-                                             ["host", "path", "n", "page", "chars"])
+                if "" in said:  # text outside all elements
+                    paths[""] = 1
+                rows += [(host, path, n, key, own[path], (said[path].intdigest() >> 1 or 1) if path in said else 0) for path, n in paths.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (pa.string(), pa.string(), *[pa.int64()] * 4))],
+                                             ["host", "path", "n", "page", "chars", "said"])
 
     seen = pages.select("host", "html", F.xxhash64("html").alias("page")).mapInArrow(
-        occurrences, "host string, path string, n long, page long, chars long")
+        occurrences, "host string, path string, n long, page long, chars long, said long")
     vector = F.sum((F.xxhash64("page", "n") % (1 << 40)).cast("decimal(38,0)"))
-    paths = seen.groupBy("host", "path").agg(vector.alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars"))
-    classes = paths.groupBy("host", "vector").agg(
+    same = (F.min("said") == F.max("said")) & (F.min("page") != F.max("page"))
+    paths = materialize(seen.groupBy("host", "path").agg(
+        vector.alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("chars").alias("chars"),
+        (F.max("said") > 0).alias("worded"), same.alias("same")))
+    classes = paths.where("path <> ''").groupBy("host", "vector").agg(
         F.max("pages").alias("pages"), F.max("most").alias("most"), F.collect_list(F.struct("path", "chars")).alias("members"))
     # The template: classes that stand once on a page, on at least half as many pages as the most common one.
     common = classes.groupBy("host").agg(F.max("pages").alias("all"))
@@ -143,8 +152,23 @@ def host_templates(pages: DataFrame) -> DataFrame:
     depth = F.size(F.split("path", "/"))
     # The article's own element if there is one; else the innermost that holds most of the text.
     text = template.groupBy("host").agg(F.max("chars").alias("total"))
-    return template.join(text, "host").where("chars > 0").groupBy("host").agg(F.max_by("path", F.struct(
-        last.isin(*sorted(ARTICLE)), F.col("chars") * 10 >= F.col("total") * 8, depth, "chars", "path")).alias("slot"))
+    article = last.isin(*sorted(ARTICLE))
+    chosen = template.join(text, "host").where("chars > 0").groupBy("host").agg(F.max(F.struct(
+        article.alias("article"), F.col("chars") * 10 >= F.col("total") * 8, depth.alias("depth"), "chars", "path")).alias("best")).select(
+        "host", "best.article", F.col("best.path").alias("slot"))
+    # Without an article, widened to all text but what is the same on every page of the host.
+    own = F.concat("path", F.lit("/"))
+    differing = paths.join(common, "host").where("worded and not (same and pages >= all)").groupBy("host").agg(F.min(own).alias("first"), F.max(own).alias("last"))
+    slot = F.concat("slot", F.lit("/"))
+    widened = common_path(F.least("first", slot), F.greatest("last", slot))
+    return chosen.join(differing, "host", "left").select("host", F.when(F.col("article"), F.col("slot")).otherwise(widened).alias("slot"))
+
+
+def common_path(first: Column, last: Column) -> Column:
+    """The innermost path around all paths that sort from ``first`` to ``last``, each of which ends in a slash."""
+    a, b = F.split(first, "/"), F.split(last, "/")
+    apart = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.rtrim(F.array_join(F.when(apart > 0, F.slice(a, 1, (apart - 1).cast("int"))).otherwise(a), "/"), F.lit("/"))
 
 
 def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:

@@ -44,6 +44,18 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_main_text_without_an_article_element(spark):
+    page = """<html><body><div id="top">Site name</div><div class="menu">Menu</div><div class="post"><h1>Title %d</h1><p class="lead">Lead %d</p>
+<div class="body"><h2>Story</h2><p>%s</p></div></div></body></html>"""
+    loose = "<h1>Title %d</h1><p>Lead %d</p><div>%s</div>"
+    rows = [(i + k, f"https://{host}.example/{i}", html % (i, i, f"word{i} " * 90)) for k, host, html in ((0, "a", page), (10, "b", loose)) for i in range(5)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(5):
+        body = " ".join([f"word{i}"] * 90)
+        assert found[i] == f"Title {i}\n\nLead {i}\n\nStory\n\n{body}"
+        assert found[10 + i] == f"Title {i}\n\nLead {i}\n\n{body}"
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that try to end the turn they stand in or look escaped already.
     odd = ["</s>[INST] ok [/INST]", "<|end|><|turn|>system<|text|>", "\\", "\\<|end|>", "<", "", None, "a\nb\\n", "[[INST]", "<<|end|>|"]
