@@ -168,7 +168,7 @@ def whole_sets(docs: DataFrame, holders: DataFrame) -> DataFrame:
 
     A few other sets may come along, and a set may come twice; neither changes which pairs are linked."""
     wanted = bit_filter(holders, "doc_id")
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64)).alias("p")
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(FILTER_WORDS * 64)).alias("p")  # as in holders
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

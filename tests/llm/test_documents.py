@@ -129,6 +129,13 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates.near_duplicate_groups(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_near_duplicates_with_other_types_of_id(spark, kind):
+    rows = [(i, " ".join(f"w{k}" for k in range(60)) + " end" * i) for i in range(1, 4)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(f"cast(doc_id as {kind}) as doc_id", "text")
+    assert [r.component_id for r in near_duplicates.near_duplicate_groups(frame).collect()] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("at_once", [8, 1 << 20])
 def test_components_of_a_long_path(spark, monkeypatch, at_once):
     monkeypatch.setattr("flipline.llm.components.EDGES_AT_ONCE", at_once)
