@@ -19,26 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flipline.llm.ragged import filled, split_words, text_slices
+from flipline.llm.ragged import filled, split_words, starts_of, take, text_slices
 
 #: Words in a chain; a longer text is labelled chain by chain, to its end.
 CHAIN = 32
-#: Characters of a word that are looked at; of a longer one, its two ends.
+#: Most letters of a word; a longer one, as in scripts without spaces, is read as several.
 WIDTH = 16
 BUCKETS = 1 << 16
 NO_LANGUAGE = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def letters(word: str) -> str:
-    return NOT_LETTERS.sub("", word).lower()
+def spelled(word: str) -> list[str]:
+    """The letters of a word, in pieces of ``WIDTH``; none for a word without letters."""
+    letters = NOT_LETTERS.sub("", word).lower()
+    return [letters[i:i + WIDTH] for i in range(0, len(letters), WIDTH)]
 
 
 def word_features(words: list[str], lexicon: np.ndarray) -> np.ndarray:
     """Feature numbers of each word, one row per word; ``BUCKETS`` fills the places left over."""
-    half = WIDTH // 2
-    cut = [w if len(w) <= WIDTH else w[:half] + w[-half:] for w in words]
-    codes = np.array(cut, f"<U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH).astype(np.uint64)
+    codes = np.array(words, f"<U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH).astype(np.uint64)
     size = (codes != 0).sum(axis=1)
     framed = np.zeros((len(words), WIDTH + 2), np.uint64)
     framed[:, 0], framed[:, 1:-1] = 1, codes
@@ -71,9 +71,7 @@ def word_features(words: list[str], lexicon: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
-    half = WIDTH // 2
-    codes = np.array([w if len(w) <= WIDTH else w[:half] + w[-half:] for w in words], f"<U{WIDTH}")
-    codes = codes.view(np.uint32).reshape(len(words), WIDTH).astype(np.uint64)
+    codes = np.array(words, f"<U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH).astype(np.uint64)
     whole = np.zeros(len(words), np.uint64)
     for k in range(WIDTH):
         whole = whole * np.uint64(1_000_003) + codes[:, k]
@@ -121,15 +119,16 @@ class LanguageModel:
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's mean label probabilities, and how many words had letters."""
-        distinct, which, starts = split_words(texts)
-        spelled = [letters(w) for w in distinct]
-        real = np.fromiter(map(bool, spelled), bool, len(spelled))[which] if len(which) else np.zeros(0, bool)
-        kept = np.append(0, np.cumsum(real))[starts]
-        which, counts = which[real], np.diff(kept)
+        distinct, which, starts = split_words(texts, unicode=True)
+        pieces = [spelled(w) for w in distinct]
+        words = [p for word in pieces for p in word]
+        which, ends = take(np.arange(len(words)), starts_of(np.fromiter(map(len, pieces), np.int64, len(pieces))), which)
+        kept = ends[starts]
+        counts = np.diff(kept)
         total = np.zeros((len(texts), len(self.languages)))
         if not len(which):
             return total, counts
-        scores = self.emitted(word_features(spelled, self.lexicon))
+        scores = self.emitted(word_features(words, self.lexicon))
         owner = np.repeat(np.arange(len(texts)), counts)
         place = np.arange(len(which)) - np.repeat(kept[:-1], counts)
         chains = -(-counts // CHAIN)
@@ -149,7 +148,7 @@ def fit(samples: list[tuple[str, str]], rounds: int = 40, chains: int = 3000, se
     Half of the training chains change from one sample to another on the way, as
     code-switched text does, which is what the transitions are learned from.
     """
-    words = [([s for w in text.split() if (s := letters(w))], lang) for text, lang in samples]
+    words = [([p for w in text.split() for p in spelled(w)], lang) for text, lang in samples]
     words = [(w, lang) for w, lang in words if w]
     if not words:
         return None

@@ -52,10 +52,10 @@ def filled(batch: pa.RecordBatch, column: str) -> pa.Array:
     return texts if texts.offset == 0 else pa.concat_arrays([texts, pa.array([], pa.string())])
 
 
-def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words between ASCII white space: the distinct ones, each word's index among
-    them in text order, and where each text's words start."""
-    lists = pc.ascii_split_whitespace(texts)
+def split_words(texts: pa.Array, unicode: bool = False) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Words between ASCII (or all ``unicode``) white space: the distinct ones, each word's
+    index among them in text order, and where each text's words start."""
+    lists = (pc.utf8_split_whitespace if unicode else pc.ascii_split_whitespace)(texts)
     words = lists.flatten().dictionary_encode()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     which, starts = words.indices.to_numpy().astype(np.int64), offsets - offsets[0]

@@ -158,6 +158,15 @@ def test_language_of_whole_and_mixed_texts(docs, spark):
     assert {r.lang_pred for r in language.predict_language(docs.drop("items"), None).collect()} == {"und"}
 
 
+def test_language_reads_every_letter():
+    import pyarrow as pa
+    model = language.fit([(" ".join(np.random.default_rng(i).permutation(w.split())), lang) for i in range(20) for w, lang in ((ENGLISH, "en"), (GERMAN, "de"))], chains=200)
+    joined = "".join(["dieleute", *ENGLISH.split(), "amwasser"])
+    shares, counts = model.of_texts(pa.array(["people\u00a0near\u3000the water", joined, "", "12\u00a034"]))
+    assert counts.tolist() == [4, -(-len(joined) // 16), 0, 0]
+    assert [model.languages[k] for k in shares[:2].argmax(axis=1)] == ["en", "en"]
+
+
 def test_forward_backward_against_all_label_sequences():
     import itertools
     rng = np.random.default_rng(5)
