@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Bytes the rolling hash covers, and how many word ends lie between two cuts on average.
 HASHED_BYTES, WORDS_PER_CHUNK = 8, 16
 #: Chunks and joins a worker remembers; beyond it, it forgets them and goes on.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+#: Bytes of text encoded at a time; a longer text is encoded whole, on its own.
+SLICE_BYTES = 1 << 20
 
 
 def byte_signs() -> dict[str, int]:
@@ -51,9 +53,22 @@ class ByteBpe:
         self.tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.known: dict[str, bytes] = {}
         self.agreed: dict[int, bool] = {}
+        self.definition = tokenizer_json
 
     def ids(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        try:
+            return self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # a run of blanks too long for the pattern's stack
+            return self.patient.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def patient(self):
+        """A slower encoder of the same vocabulary that copes with runs of any length."""
+        from tokenizers import Tokenizer
+        encoder = Tokenizer.from_str(self.definition)
+        encoder.no_truncation()
+        encoder.no_padding()
+        return encoder
 
     def cuts(self, raw: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """Where chunks start: at every text, and at word ends that the hash selects."""
@@ -158,20 +173,33 @@ def byte_bpe(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
+def _encoded(batch: pa.RecordBatch, tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``n_tokens`` and ``ids`` of a batch's rows, a slice of its texts at a time."""
+    for part in text_slices(batch, "text", SLICE_BYTES):
+        ids, starts = byte_bpe(tokenizer_json).encode(filled(part, "text"))
+        raw = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), part.num_rows, [None, pa.py_buffer(starts * 4), pa.py_buffer(ids.astype("<u4"))])
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(starts)), raw.cast(pa.binary())],
+                                         ["doc_id", "n_tokens", "ids"])
+
+
+def _decoded(batch: pa.RecordBatch, tokenizer_json: str) -> pa.RecordBatch:
+    """A batch with a column of ids, followed by the texts they stand for."""
+    texts = [byte_bpe(tokenizer_json).spelled(np.frombuffer(x.as_buffer(), "<u4").tolist()).decode("utf-8", "replace")
+             for x in batch.column(2)]
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Each row's ``doc_id`` with its token ids: ``ids`` holds little-endian unsigned
-    32-bit integers, ``n_tokens`` counts them.  A null text is the empty one and has none.
-    ``tokenizer_json`` is the definition of a byte-level BPE tokenizer, not its path."""
+    32-bit integers, ``n_tokens`` counts them.  A null text is the empty one and has none;
+    repeated rows are encoded each.  ``tokenizer_json`` is the definition of a byte-level
+    BPE tokenizer, not its path."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                ids, starts = byte_bpe(tokenizer_json).encode(filled(part, "text"))
-                raw = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), part.num_rows, [None, pa.py_buffer(starts * 4), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(starts)), raw.cast(pa.binary())],
-                                                 ["doc_id", "n_tokens", "ids"])
+            yield from _encoded(batch, tokenizer_json)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {_id_type(docs)}, n_tokens long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -179,9 +207,25 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     ``ids`` and ``text``.  Bytes that aren't UTF-8 become replacement characters."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [byte_bpe(tokenizer_json).spelled(np.frombuffer(x.as_buffer(), "<u4").tolist()).decode("utf-8", "replace")
-                     for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            yield _decoded(batch, tokenizer_json)
+
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(
+        decode, f"doc_id {_id_type(encoded)}, n_tokens long, ids binary, text string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """The rows of :func:`decode_documents` for documents just encoded.
+
+    Both steps share one worker process a task, and so one vocabulary and its memory.
+    """
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _encoded(batch, tokenizer_json):
+                yield _decoded(part, tokenizer_json)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        both, f"doc_id {_id_type(docs)}, n_tokens long, ids binary, text string")
+
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decode, f"doc_id {kind}, n_tokens long, ids binary, text string")
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["doc_id"].dataType.simpleString()

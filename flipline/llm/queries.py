@@ -9,7 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flipline.llm import bpe, decontaminate, language, main_text, near_duplicates, packed_ids, quality, top_k, toxicity
+from flipline.llm import (
+    bpe, decontaminate, divergence, language, main_text, near_duplicates, packed_ids, quality, top_k, toxicity, variants, warc)
 from flipline.session import checkpoint_dir
 from flipline.sources.tables import read_table
 
@@ -35,7 +36,7 @@ def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text decoded from them."""
     definition = tokenizer("byte_bpe_50k.json")
-    decoded = bpe.decode_documents(bpe.encode_documents(read_table(spark, tables_dir, "documents"), definition), definition)
+    decoded = bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), definition)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
@@ -78,3 +79,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as a web archive that stores equal payloads once, and summarise its records as read back."""
+    path = f"{checkpoint_dir(spark)}/pages-{uuid.uuid4().hex}"
+    warc.write_archive(read_table(spark, tables_dir, "pages"), path)
+    return warc.payload_digests(warc.read_archive(spark, path))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent word that it may be a variant of."""
+    return variants.spelling_variants(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words they stand out."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))

@@ -37,6 +37,7 @@ def test_byte_bpe_equals_the_tokenizers_library(docs):
     definition = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_str(definition)
     rows = bpe.decode_documents(bpe.encode_documents(docs, definition), definition).where("doc_id is not null").collect()
+    assert sorted(rows) == sorted(bpe.encode_and_decode(docs, definition).where("doc_id is not null").collect())
     assert len(rows) == len(TEXTS)
     for r in rows:
         ids = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
@@ -44,6 +45,14 @@ def test_byte_bpe_equals_the_tokenizers_library(docs):
         assert r.text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_runs_of_blanks_are_encoded(spark):
+    from tokenizers import Tokenizer
+    definition, text = tokenizer("byte_bpe_50k.json"), "a" + " " * 2_000_000 + "b c"
+    row = bpe.encode_and_decode(spark.createDataFrame([(1, text)], "doc_id long, text string"), definition).first()
+    assert row.text == text and bytes(row.ids) == as_u32(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
+    assert bpe.encode_and_decode(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0
+
+
 def test_joins_that_split_a_word_are_repaired():
     coder = bpe.ByteBpe(tokenizer("byte_bpe_50k.json"))
     text = "international understanding 中文"
