@@ -43,7 +43,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def as_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the documents; a digest of the text decoded from the ids goes with them."""
     definition = tokenizer("byte_bpe_50k.json")
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
+    decoded = bpe.encode_and_decode(docs, definition)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
