@@ -48,6 +48,11 @@ def floor_minute(col: Column) -> Column:
     return _parts(col, second=F.lit(0))
 
 
+def floor_hour(col: Column) -> Column:
+    """Drop minutes and seconds."""
+    return _parts(col, minute=F.lit(0), second=F.lit(0))
+
+
 def floor_minutes(col: Column, width: int) -> Column:
     """Floor to a multiple of ``width`` minutes within the hour."""
     return _parts(col, minute=(F.floor(F.minute(col) / width) * width).cast("int"), second=F.lit(0))

@@ -24,7 +24,7 @@ from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
 from flipline.operators import taxonomy as tx
 from flipline.operators import usage as us
-from flipline.plans import crawl, discovery, review, stock
+from flipline.plans import crawl, discovery, hourly, review, stock
 from flipline.session import state_dir
 from flipline.sources import responses as rs
 from flipline.sources import sheets
@@ -372,6 +372,13 @@ def score_opportunities(spark, tables_dir, as_of=AS_OF):
                            "fees_est", "net", "dept", "salesrank")
 
 
+def hourly_discovery(spark, tables_dir):
+    """Listings that became or stopped being profitable, by the hour of the run that found it."""
+    t = _t(spark, tables_dir)
+    return hourly.hourly_discovery(_store(spark, tables_dir), t.responses, t.fee_results, t.fee_landings, t.source_catalog,
+                                   t.listings, t.departments)
+
+
 def refresh_prices(spark, tables_dir):
     """The price stage: listings after the newest buy-box and offer replies."""
     t = _t(spark, tables_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +106,8 @@ def sales_rank_ratio(products: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def observations(price_obs: DataFrame | None = None, offer_obs: DataFrame | None = None,
-                 fee_obs: DataFrame | None = None) -> DataFrame:
-    """The newest observation of each kind per ASIN, in one row.
+                 fee_obs: DataFrame | None = None, keys: Sequence[str] = ("asin",)) -> DataFrame:
+    """The newest observation of each kind per ASIN (or per value of ``keys``), in one row.
 
     All kinds are reduced in a single aggregation (``max_by`` on ``seq``), so
     applying them is one join, not one per kind.  A null group means the ASIN
@@ -121,7 +123,7 @@ def observations(price_obs: DataFrame | None = None, offer_obs: DataFrame | None
         schema_of[tag] = df.select(F.struct(*cols).alias("s")).schema["s"].dataType
     unioned = None
     for tag, cols, df in parts:
-        row = [F.col("asin"), F.col("seq").cast("bigint").alias("seq"), F.lit(tag).alias("__kind")]
+        row = [*map(F.col, keys), F.col("seq").cast("bigint").alias("seq"), F.lit(tag).alias("__kind")]
         for t2, c2, _ in parts:
             if t2 == tag:
                 row.append(F.struct(*cols).alias(f"__{t2}"))
@@ -132,7 +134,7 @@ def observations(price_obs: DataFrame | None = None, offer_obs: DataFrame | None
     aggs = [F.max_by(F.col(f"__{tag}"), F.when(F.col("__kind") == tag, F.col("seq"))).alias(f"__{tag}")
             for tag, _, _ in parts]
     aggs += [F.max(F.when(F.col("__kind") == tag, F.lit(True))).alias(f"__has_{tag}") for tag, _, _ in parts]
-    return unioned.groupBy("asin").agg(*aggs)
+    return unioned.groupBy(*keys).agg(*aggs)
 
 
 def apply_observations(products: DataFrame, obs: DataFrame, marker: str | None = None) -> DataFrame:

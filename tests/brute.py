@@ -355,9 +355,10 @@ DEPARTMENTS = None
 
 
 def scored_products(responses, fee_results, catalog, listings, departments, department_map,
-                    allowed=None, recompute_price=True):
+                    allowed=None, recompute_price=True, whole=False):
     """The discovery run restated one ASIN at a time.  ``allowed`` limits the
-    catalog rows that may match (default: clean UPC and not a duplicate)."""
+    catalog rows that may match (default: clean UPC and not a duplicate).
+    With ``whole`` the products come as stored rows, for a following run."""
     counts = {}
     for row in catalog:
         if row["upc"] is not None:
@@ -454,7 +455,30 @@ def scored_products(responses, fee_results, catalog, listings, departments, depa
             p["salesrank"] = None if dept is None or rank is None or not size else rank / size
         out.append((asin, p["wm_id"], p["wm_price"], p["comp_price"], p["lowest_fba"], p["lowest_merch"],
                     p["my_price"], p["fees_est"], p["net"], p["dept"], p["salesrank"]))
-    return out
+    return list(products.values()) if whole else out
+
+
+def hourly_changes(responses, fee_results, fee_landings, catalog, listings, departments, department_map):
+    """The discovery run repeated for every hour; returns the changes of state and the last products."""
+    def hour(stamp):
+        return stamp.replace(minute=0, second=0, microsecond=0)
+
+    landed = {r["seq"]: r["fetched_at"] for r in fee_landings}
+    by_hour = {}
+    for r in responses:
+        by_hour.setdefault(hour(r["fetched_at"]), ([], []))[0].append(r)
+    for f in fee_results:
+        if f["seq"] in landed:
+            by_hour.setdefault(hour(landed[f["seq"]]), ([], []))[1].append(f)
+    products, out = listings, []
+    for at in sorted(by_hour):
+        before = {p["asin"] for p in products if p["net"] is not None and p["net"] > 0}
+        products = scored_products(*by_hour[at], catalog, products, departments, department_map, whole=True)
+        for p in products:
+            now = p["net"] is not None and p["net"] > 0
+            if now != (p["asin"] in before):
+                out.append((at, p["asin"], "gained" if now else "lost", p["net"]))
+    return out, products
 
 
 def matched_products(responses, catalog, listings):
