@@ -24,7 +24,7 @@ from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
 from flipline.operators import taxonomy as tx
 from flipline.operators import usage as us
-from flipline.plans import crawl, discovery, hourly, review, stock
+from flipline.plans import crawl, discovery, hourly, review, stock, workbook
 from flipline.session import state_dir
 from flipline.sources import responses as rs
 from flipline.sources import sheets
@@ -600,6 +600,13 @@ def import_sheet(spark, tables_dir):
     return store.write("restricted_brands", table).select("brand", "checked_date")
 
 
+def import_workbook(spark, tables_dir):
+    """Departments, manual reviews and categories after importing uploaded worksheets; rejected sheets are written."""
+    t = _t(spark, tables_dir)
+    return workbook.import_workbook(_store(spark, tables_dir), t.sheet_uploads,
+                                    {"departments": t.departments, "manual_review": t.manual_review, "taxonomy": t.taxonomy})
+
+
 def upsert_restricted_brands(spark, tables_dir, as_of=AS_OF):
     """Restricted brands after the brand sheet, missing check dates set to today."""
     t = _t(spark, tables_dir)
@@ -698,6 +705,21 @@ def stream_catalog(spark, tables_dir):
     return result.select("wm_id", "upc", "price", "dup", "fetched")
 
 
+def stream_catalog_multi(spark, tables_dir):
+    """The crawl as a stream over replies landed in a file for each kind and day."""
+    t = _t(spark, tables_dir)
+    root = f"{_store(spark, tables_dir).root}/stream_files"
+    streams.land_replies(t.responses, f"{root}/landed")
+    return streams.stream_landed_catalog(spark, f"{root}/landed", t.source_catalog, root).select(
+        "wm_id", "fetched", "name", "price", "upc", "brand", "in_stock", "free_ship", "dup")
+
+
+def stream_duplicate_flags(spark, tables_dir):
+    """Items that become or stop being UPC duplicates, reply by reply, from a stream of replies."""
+    root = f"{_store(spark, tables_dir).root}/stream_flags"
+    return streams.stream_duplicate_flags(spark, f"{tables_dir}/responses.parquet", _t(spark, tables_dir).source_catalog, root)
+
+
 def stream_usage(spark, tables_dir):
     """Calls per 5-minute bucket as a stream."""
     store = _store(spark, tables_dir)

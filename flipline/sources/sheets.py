@@ -16,6 +16,14 @@ from flipline.functions.text import sheet_date, sheet_flag, sheet_int
 from flipline.operators.merge import OVERWRITE, latest_per_key, merge
 
 
+#: What uploaded worksheets may change: by sheet name the table, its key, and its columns with their types.
+WORKSHEETS = {
+    "Results": ("departments", "dept_name", {"num_products": "bigint"}),
+    "Manual": ("manual_review", "asin", {"verdict": "string", "note": "string"}),
+    "Taxo": ("taxonomy", "full_id", {"include": "int"}),
+}
+
+
 class KeyCheckError(ValueError):
     """A key column holds a null or a repeated value."""
 
@@ -59,6 +67,64 @@ def import_rows(rows: DataFrame, columns: Sequence[tuple[str, str]], target: Dat
     return merge(target, latest, [key], {c: OVERWRITE for c in names[1:]}), rejects
 
 
+def typed_cell(cell: Column, dtype: str) -> Column:
+    """A worksheet cell as ``dtype``: blank is null, text stays as typed, anything but a whole number in range fails as null."""
+    if dtype == "string":
+        return F.when(~cell.rlike(r"^\s*$"), cell)
+    return F.when(cell.rlike(r"^\s*-?[0-9]+\s*$"), F.regexp_replace(cell, r"\s", "").try_cast(dtype))
+
+
+def _named(name: str):
+    return lambda column: column["name"] == name
+
+
+def _misread(place: str, dtype: str):
+    """Whether a row has something at ``place`` that is no ``dtype``."""
+    def misread(row: Column) -> Column:
+        cell = F.get(row, F.col(place))
+        return F.coalesce(typed_cell(cell, "string").isNotNull() & typed_cell(cell, dtype).isNull(), F.lit(False))
+    return misread
+
+
+def check_worksheets(uploads: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """Uploaded sheets with the place of each imported column (``at_<column>``, null if it isn't there) and of the
+    key (``at_key``), and the reason (``error``) why a sheet can't be imported, null if it can.
+
+    Columns without a noted type aren't for import; the first of the others must be the key.
+    A sheet counts as a whole: a single bad cell among its imported columns rejects it.
+    """
+    typed = F.filter(F.transform("headers", lambda h, i: F.struct(h.alias("name"), F.get("types", i).alias("type"), i.alias("at"))),
+                     lambda c: c["type"].isNotNull())
+    sheets = uploads.withColumn("__typed", typed).withColumn("at_key", F.get("__typed", F.lit(0))["at"])
+    error = F.when(~F.coalesce(F.get("__typed", F.lit(0))["name"] == key, F.lit(False)), F.lit(f"the first column is not {key}"))
+    others = F.filter("__typed", lambda c: c["at"] > F.col("at_key"))
+    for name in columns:
+        places = F.filter(others, _named(name))
+        sheets = sheets.withColumn(f"at_{name}", F.get(places, F.lit(0))["at"])
+        error = error.when(F.size(places) > 1, F.lit(f"{name} is there twice"))
+    error = error.when(F.exists("cells", lambda row: typed_cell(F.get(row, F.col("at_key")), "string").isNull()), F.lit("a row has no key"))
+    for name, dtype in columns.items():
+        if dtype != "string":
+            error = error.when(F.exists("cells", _misread(f"at_{name}", dtype)), F.lit(f"{name} has a cell that is no number in range"))
+    return sheets.withColumn("error", error).drop("__typed")
+
+
+def import_worksheets(table: DataFrame, sheets: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """The table after the sheets of :func:`check_worksheets` without an error, in ``upload_id`` order.
+
+    Every row adds its key or overwrites, nulls included, the columns that its sheet
+    has; so the last value counts for each key and column, not for each key.
+    """
+    rows = sheets.where("error is null").select("upload_id", "at_key", *[f"at_{c}" for c in columns], F.posexplode("cells").alias("pos", "row"))
+    order = F.struct("upload_id", "pos")
+    newest = rows.groupBy(F.get("row", F.col("at_key")).alias(key)).agg(*[
+        F.max_by(F.struct(typed_cell(F.get("row", F.col(f"at_{c}")), t).alias("value")), F.when(F.col(f"at_{c}").isNotNull(), order)).alias(f"__{c}")
+        for c, t in columns.items()])
+    joined = table.join(newest, key, "full_outer")
+    return joined.select(*[F.when(F.col(f"__{c}").isNotNull(), F.col(f"__{c}.value")).otherwise(F.col(c)).cast(table.schema[c].dataType).alias(c)
+                           if c in columns else F.col(c) for c in table.columns])
+
+
 def export_aligned(table: DataFrame, headers: Sequence[str], predicate: Column | None = None) -> DataFrame:
     """Project ``table`` onto ``headers`` in order; unknown headers become
     all-null text columns.  Header matching is exact."""

@@ -17,7 +17,7 @@ from flipline.session import checkpoint_dir, new_run_id, state_dir
 STATE_TABLES = (
     "responses", "source_catalog", "listings", "freshness", "fee_results", "fee_landings", "purchases",
     "purchase_drafts",
-    "skus", "sheet_edits", "manual_review", "taxonomy", "departments", "restricted_brands",
+    "skus", "sheet_edits", "sheet_uploads", "manual_review", "taxonomy", "departments", "restricted_brands",
 )
 
 

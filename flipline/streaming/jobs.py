@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flipline.operators import catalog as cat
+from flipline.operators import duplicates as dups
 from flipline.operators import freshness as fr
 from flipline.operators import usage as us
 from flipline.operators.merge import OVERWRITE, latest_per_key, merge
@@ -81,6 +83,79 @@ def stream_catalog(spark: SparkSession, responses_path: str, catalog: DataFrame,
         else result.select(*cat.CATALOG_COLUMNS)
 
 
+def land_replies(responses: DataFrame, path: str) -> None:
+    """Add the replies that came after the newest one in ``path``, as files by kind and day of fetching.
+
+    A kind's day normally is one file; adaptive execution splits one that grows large.
+    """
+    try:
+        last = responses.sparkSession.read.parquet(path).agg(F.max("seq")).first()[0]
+    except AnalysisException:  # nothing landed yet
+        last = None
+    fresh = responses if last is None else responses.where(F.col("seq") > last)
+    if last is None or not fresh.isEmpty():
+        dated = fresh.withColumn("day", F.to_date("fetched_at"))
+        dated.hint("rebalance", "kind", "day").write.partitionBy("kind", "day").mode("append").parquet(path)
+
+
+def stream_landed_catalog(spark: SparkSession, landed: str, catalog: DataFrame, state_root: str,
+                          max_files: int | None = None) -> DataFrame:
+    """The catalog after all items of search pages in the folder ``landed``, whatever order its files came in.
+
+    Each batch only adds its items to a log.  What a file says of an item counts by its
+    place among the replies and not by when it is read, so a file that comes late, or
+    twice, or in another batch leaves the catalog the same; so does a batch that is
+    written again after a failure.  The newest item gives all its columns, nulls included.
+    """
+    log = f"{state_root}/items"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = cat.catalog_items(batch, lookups=False).where(F.col("wm_id").isNotNull())
+        latest_per_key(found, ["wm_id"], ["seq", "pos"], [*cat.ITEM_COLUMNS, "seq", "pos"]).write.mode("append").parquet(log)
+
+    replies = spark.readStream.schema(spark.read.parquet(landed).schema)
+    if max_files:
+        replies = replies.option("maxFilesPerTrigger", max_files)
+    # The kind is a folder name, so files of other kinds aren't read.
+    _run(replies.parquet(landed).where(F.col("kind").isin(*rs.SEARCH_KINDS)), handle, f"{state_root}/_checkpoint_items")
+    catalog = catalog.select(*cat.CATALOG_COLUMNS)
+    try:
+        newest = latest_per_key(spark.read.parquet(log), ["wm_id"], ["seq", "pos"], cat.ITEM_COLUMNS)
+    except AnalysisException:  # no file has come yet
+        return cat.mark_duplicate_upcs(catalog)
+    return cat.mark_duplicate_upcs(materialize(merge(catalog, newest, ["wm_id"], {c: OVERWRITE for c in cat.ITEM_COLUMNS})))
+
+
+def stream_duplicate_flags(spark: SparkSession, responses_path: str, catalog: DataFrame, state_root: str,
+                           max_files: int | None = None) -> DataFrame:
+    """When items became (``dup``) or stopped being UPC duplicates: ``seq`` of the reply, ``wm_id`` and its ``upc`` then.
+
+    Replies apply in ``seq`` order, so batches must come in that order too; the replies
+    within a batch may be mixed.  Batches and restarts make no difference.
+    """
+    holders = BatchTable(spark, f"{state_root}/holders")
+    changes = f"{state_root}/changes"
+    initial = cat.mark_duplicate_upcs(catalog).select("wm_id", "upc", "dup")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if holders.holds(batch_id):
+            return
+        before = holders.latest(initial)
+        replies = batch.where(F.col("kind").isin(*rs.SEARCH_KINDS))
+        found = cat.catalog_items(replies, lookups=False).where(F.col("wm_id").isNotNull())
+        items = materialize(latest_per_key(found, ["seq", "wm_id"], ["pos"], ["upc"]))
+        flips = materialize(dups.flag_changes(before, items))
+        # A batch written again after a failure repeats its rows, which the reader drops.
+        flips.write.mode("append").parquet(changes)
+        holders.write(batch_id, dups.new_holders(before, items, flips), known_new=True)
+
+    _run(_read(spark, responses_path, max_files), handle, f"{state_root}/_checkpoint_flags")
+    try:
+        return spark.read.parquet(changes).distinct()
+    except AnalysisException:
+        return spark.createDataFrame([], "seq bigint, wm_id bigint, upc string, dup boolean")
+
+
 def stream_usage(spark: SparkSession, responses_path: str, state_root: str,
                  watermark: str = USAGE_WATERMARK, max_files: int | None = None) -> DataFrame:
     """Calls per 5-minute bucket as replies land; a re-delivered row or batch

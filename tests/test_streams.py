@@ -2,16 +2,20 @@
 
 import os
 import tempfile
+from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+import brute
 from compare import diff, rows_of_spark
 from conftest import data_dir
+from flipline import jobs
 from flipline.operators import freshness as fr
 from flipline.operators import usage as us
 from flipline.plans import crawl
-from flipline.sources.tables import SnapshotStore
+from flipline.sources.tables import SnapshotStore, materialize
 from flipline.streaming import jobs as streams
 
 CATALOG_COLUMNS = ["wm_id", "fetched", "name", "price", "upc", "model", "brand", "in_stock", "avail_online",
@@ -56,6 +60,86 @@ def test_stream_catalog_equals_batch_crawl_across_restart(spark, tables):
     assert got == want, diff(got, want)
 
 
+def test_catalog_from_files_in_any_order(spark, tables):
+    catalog, taxonomy, responses = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("source_catalog", "taxonomy", "responses"))
+    columns = ["wm_id", "fetched", "name", "price", "upc", "brand", "in_stock", "free_ship", "dup"]
+    store = SnapshotStore(spark, root=tempfile.mkdtemp(prefix="state-"))
+    want = rows_of_spark(crawl.crawl_catalog(store, responses, catalog, taxonomy).select(*columns))
+    landed, state = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "stream-state-"))
+    # The later half lands first, the batches differ in size, and some replies land twice.
+    middle = responses.selectExpr("percentile(seq, 0.5)").first()[0]
+    for part, files in ((responses.where(f"seq > {middle}"), 3), (responses.where(f"seq <= {middle}"), 50), (responses.where("seq % 3 = 0"), 1)):
+        dated = part.selectExpr("*", "to_date(fetched_at) as day")
+        dated.write.partitionBy("kind", "day").mode("append").parquet(landed)
+        result = streams.stream_landed_catalog(spark, landed, catalog, state, max_files=files)
+    got = rows_of_spark(result.select(*columns))
+    assert got == want, diff(got, want)
+
+
+def test_replies_land_once(spark, tables):
+    responses, path = spark.read.parquet(f"{tables}/responses.parquet"), f"{tempfile.mkdtemp(prefix='landing-')}/landed"
+    for part in (responses.where("seq < 30"), responses, responses):
+        streams.land_replies(part, path)
+    assert spark.read.parquet(path).count() == responses.count()
+    assert {"kind", "day"} <= set(spark.read.parquet(path).columns)
+
+
+def flips(catalog, replies):
+    """Every change of a flag, from flagging the whole catalog after each reply; ``replies`` maps seq to {wm_id: upc}."""
+    upcs, out = dict(catalog), []
+
+    def flags():
+        held = Counter(u for u in upcs.values() if u is not None)
+        return {i: held[u] > 1 for i, u in upcs.items()}
+
+    before = flags()
+    for seq in sorted(replies):
+        upcs.update(replies[seq])
+        after = flags()
+        out += [(seq, i, upcs[i], dup) for i, dup in after.items() if dup != before.get(i, False)]
+        before = after
+    return sorted(out)
+
+
+def test_flag_changes_equal_flagging_after_every_reply(spark):
+    from flipline.operators import catalog as cat
+    from flipline.operators import duplicates as dups
+    rng = np.random.default_rng(8)
+    upcs = ["a", "b", "c", "d", None]
+    catalog = {i: upcs[int(rng.integers(0, 5))] for i in range(12)}
+    replies = {seq: {int(i): upcs[int(rng.integers(0, 5))] for i in rng.integers(0, 18, int(rng.integers(1, 6)))} for seq in range(120)}
+    frame = spark.createDataFrame(list(catalog.items()), "wm_id long, upc string")
+    holders, got = cat.mark_duplicate_upcs(frame), []
+    for start, end in ((0, 1), (1, 40), (40, 120)):  # batches of different sizes
+        rows = [(s, i, u) for s in range(start, end) for i, u in replies[s].items()]
+        items = spark.createDataFrame(rows, "seq long, wm_id long, upc string")
+        changes = dups.flag_changes(holders, items)
+        got += [tuple(r) for r in changes.collect()]
+        holders = materialize(dups.new_holders(holders, items, changes))
+    assert sorted(got) == flips(catalog, replies)
+    flagged = cat.mark_duplicate_upcs(holders.drop("dup"))
+    assert rows_of_spark(holders.select("wm_id", "upc", "dup")) == rows_of_spark(flagged.select("wm_id", "upc", "dup"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_of_flag_changes_across_restarts(spark, scale):
+    tables = data_dir(scale)
+    replies = {}
+    rows = pq.read_table(f"{tables}/responses.parquet").to_pylist()
+    for item in brute.search_json(rows) + brute.search_xml(rows):
+        if item[2] is not None:
+            replies.setdefault(item[0], {})[item[2]] = item[5]
+    catalog = {r["wm_id"]: r["upc"] for r in pq.read_table(f"{tables}/source_catalog.parquet").to_pylist()}
+    want = flips(catalog, replies)
+    parts = land_in_parts(f"{tables}/responses.parquet", 3)
+    landing, state = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "stream-state-"))
+    for part in parts:
+        os.link(part, os.path.join(landing, os.path.basename(part)))
+        got = streams.stream_duplicate_flags(spark, landing, spark.read.parquet(f"{tables}/source_catalog.parquet"), state)
+    assert sorted(tuple(r) for r in got.select("seq", "wm_id", "upc", "dup").collect()) == want and want
+    assert rows_of_spark(jobs.stream_duplicate_flags(spark, tables).select("seq", "wm_id", "upc", "dup")) == rows_of_spark(got.select("seq", "wm_id", "upc", "dup"))
+
+
 def test_stream_usage_counts_redelivered_rows_once(spark, tables):
     parts = land_in_parts(f"{tables}/responses.parquet", 3)
     landing = tempfile.mkdtemp(prefix="landing-")
