@@ -24,6 +24,7 @@ from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
 from flipline.operators import taxonomy as tx
 from flipline.operators import usage as us
+from flipline.operators.families import variation_families as variation_families_of
 from flipline.plans import crawl, discovery, hourly, review, stock, workbook
 from flipline.session import state_dir
 from flipline.sources import responses as rs
@@ -213,6 +214,16 @@ def categories_due(spark, tables_dir, as_of=AS_OF):
     return tx.categories_due(_t(spark, tables_dir).taxonomy, as_of)
 
 
+def crawl_plan(spark, tables_dir, as_of=AS_OF):
+    """Due categories that today's crawl gets through within the daily call budget; their page requests are written."""
+    t = _t(spark, tables_dir)
+    used = us.usage_last_day(us.usage_buckets(us.source_calls(t.responses)), as_of).first()["used"]
+    store = _store(spark, tables_dir)
+    plan = store.write("crawl_plan", tx.crawl_plan(t.taxonomy, used, as_of))
+    store.write("crawl_pages", tx.planned_pages(plan))
+    return plan.select("full_id", "ord", "calls", "used_before")
+
+
 def crawl_status(spark, tables_dir, as_of=AS_OF):
     """Crawl status, calls and total per taxonomy leaf."""
     t = _t(spark, tables_dir)
@@ -271,6 +282,17 @@ def route_matches(spark, tables_dir):
         "seq", "result_pos", "product_pos", "asin", "wm_id", "route")
 
 
+def variation_families(spark, tables_dir):
+    """The family each listing belongs to through its variation parents, with the family's size."""
+    return variation_families_of(_t(spark, tables_dir).listings)
+
+
+def link_candidates(spark, tables_dir):
+    """For each ambiguous candidate in the match replies the probability that it is the source item; also written."""
+    t = _t(spark, tables_dir)
+    return discovery.link_candidates(_store(spark, tables_dir), t.responses, t.source_catalog)
+
+
 def upsert_products(spark, tables_dir):
     """Products after upserting the unique UPC matches."""
     t = _t(spark, tables_dir)
@@ -494,6 +516,11 @@ def usage_last_day(spark, tables_dir, as_of=AS_OF):
     return us.usage_last_day(buckets, as_of)
 
 
+def budget_timeline(spark, tables_dir):
+    """Calls in the 24 hours up to each 5-minute bucket, and whether they reach the daily budget."""
+    return us.budget_timeline(us.usage_buckets(us.source_calls(_t(spark, tables_dir).responses)))
+
+
 def usage_by_operation(spark, tables_dir):
     """Marketplace calls per minute and operation."""
     return us.usage_by_operation(_t(spark, tables_dir).responses)

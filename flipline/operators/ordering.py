@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flipline.sources.tables import materialize
 
+#: Rows whose running sum one task takes; the sums of such blocks are added up in turn.
+BLOCK = 4096
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "ord",
                       partitions: int | None = None) -> DataFrame:
@@ -41,3 +44,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "ord",
     else:
         offset = F.lit(0)
     return numbered.withColumn(name, (offset + F.col("__rn")).cast("bigint")).drop("__pid", "__rn")
+
+
+def sum_before(df: DataFrame, ord_column: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows with a smaller ``ord_column``, which numbers the rows from 1.
+
+    Rows are summed up in blocks, so only one sum for each block meets in a single task.
+    """
+    blocks = df.withColumn("__block", F.floor((F.col(ord_column) - 1) / BLOCK))
+    totals = blocks.groupBy("__block").agg(F.sum(value).alias("__total"))
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("__block", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__start"))
+    within = Window.partitionBy("__block").orderBy(ord_column).rowsBetween(Window.unboundedPreceding, -1)
+    summed = blocks.withColumn("__within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(starts, "__block")
+    return summed.withColumn(name, F.col("__start") + F.col("__within")).select(*df.columns, name)

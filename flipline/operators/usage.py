@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flipline.functions.timefn import AS_OF, floor_minute, floor_minutes, ntz
@@ -11,6 +11,8 @@ from flipline.sources.responses import MARKETPLACE_KINDS, SOURCE_CALL_KINDS
 #: Source-retailer calls allowed in a trailing 24 hours.
 DAILY_BUDGET = 4750
 BUCKET_MINUTES = 5
+#: Seconds of a day.
+DAY = 86_400
 
 
 def source_calls(responses: DataFrame) -> DataFrame:
@@ -43,6 +45,20 @@ def usage_last_day(buckets: DataFrame, as_of=AS_OF, budget: int = DAILY_BUDGET)
     return used.select("used", (F.col("used") >= budget).alias("over_budget"))
 
 
+def budget_timeline(buckets: DataFrame, budget: int = DAILY_BUDGET) -> DataFrame:
+    """For each bucket the calls of the 24 hours up to it, its own included, and whether they reach the budget.
+
+    Each bucket also goes to the following day, so every day is summed up on its own.
+    """
+    start = F.col("bucket_start")
+    day = F.datediff(start.cast("date"), F.lit("1970-01-01").cast("date"))
+    second = day.cast("bigint") * DAY + F.hour(start) * 3600 + F.minute(start) * 60 + F.second(start)
+    copies = buckets.withColumn("second", second).select("*", F.explode(F.array(day, day + 1)).alias("day"))
+    last_day = Window.partitionBy("day").orderBy("second").rangeBetween(1 - DAY, Window.currentRow)
+    used = copies.withColumn("used", F.sum("num_queries").over(last_day)).where(F.col("day") == day)
+    return used.select("bucket_start", "num_queries", "used", (F.col("used") >= budget).alias("over_budget"))
+
+
 def usage_by_operation(responses: DataFrame, kinds=MARKETPLACE_KINDS) -> DataFrame:
     """Marketplace calls per minute, one column per known operation (0 if none).
     Failed calls count."""

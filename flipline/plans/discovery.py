@@ -18,6 +18,7 @@ from flipline.operators import catalog as cat
 from flipline.operators import freshness as fr
 from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
+from flipline.operators.linkage import link_probability
 from flipline.operators.merge import INSERT_ONLY, OVERWRITE, latest_per_key, update_only
 from flipline.sources import responses as rs
 from flipline.sources.tables import SnapshotStore, materialize
@@ -122,6 +123,22 @@ def score_opportunities(store: SnapshotStore, responses: DataFrame, fee_results:
     return products
 
 
+def link_candidates(store: SnapshotStore, responses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Write for each candidate of an ambiguous match the probability that it is the source item.
+
+    ``wm_id``, ``asin`` and ``probability``; a candidate that came several times counts with its newest reply.
+    """
+    routed = mt.route_matches(mt.match_by_upc(rs.ingest_matches(responses), catalog, responses))
+    ambiguous = routed.where((F.col("route") == "ambiguous") & F.col("wm_id").isNotNull())
+    features = rs.candidate_products(responses).select("seq", "result_pos", "product_pos", "model")
+    order = ["seq", "result_pos", "product_pos"]
+    newest = latest_per_key(ambiguous.join(features, order, "left"), ["wm_id", "asin"], order,
+                            ["wm_name", "wm_brand", "wm_model", "title", "brand", "model"])
+    pairs = newest.select("wm_id", "asin", *[F.struct(F.col(a).alias("ours"), F.col(b).alias("theirs")).alias(name) for name, a, b in
+                                             (("name", "wm_name", "title"), ("brand", "wm_brand", "brand"), ("model", "wm_model", "model"))])
+    return store.write("candidate_links", link_probability(pairs)).select("wm_id", "asin", "probability")
+
+
 def match_listings(store: SnapshotStore, responses: DataFrame, catalog: DataFrame, listings: DataFrame,
                    freshness: DataFrame) -> DataFrame:
     """The match stage on its own; returns the new products snapshot."""
