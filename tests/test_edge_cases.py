@@ -72,17 +72,9 @@ def test_missing_price_keeps_stored(spark):
 
 
 @pytest.mark.parametrize("title, want", [
-    ("Markers, blue, 6 Markers/Pack", 6),
-    ("Thyme tea, 3", 3),
-    ("Labels, 1-1/2 x 5, 120/Box", 120),
-    ("Cat Litter, (2)", 2),
-    ("Towels Set of 6", 6),
-    ("Soap 12 oz 3 pack", 12),
-    ("24pc Puzzle", 2),
-    ("Soap, 12345678901234", 12345678901234),
-    ("Soap, 99999999999999999999", None),
-    ("Plain Mug", None),
-    (None, None),
+    ("Classic Playing Cards 14 Pairs", 14), ("Deluxe Yoga Strap SET OF 14", 14), ("Mini Trail Mix 8 ct", 8), ("Rustic Sea Salt (25)  ", 25),
+    ("Gel Pens 37 oz 5 pack", 5), ("Mug 37 oz", None), ("Glow Phone Case 18 Batteries/Pack", 18), ("Lamp 60W", None), ("Shelf 24pc", 24),
+    ("Tea (1999) lights", None), ("Tape, 12", 12), ("Tape 1.5 packs", None), ("Bulbs 99999999999999999999 ct", None), ("", None), (None, None),
 ])
 def test_pack_size(spark, title, want):
     df = spark.createDataFrame([(title,)], "t string")
