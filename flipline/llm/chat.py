@@ -52,10 +52,20 @@ def is_text(part: Column) -> Column:
 
 
 def flattened(parts: Column) -> Column:
-    """The parts as one template text: escaped texts and placeholders such as ``<|image|>``, in order."""
-    return F.array_join(F.transform(F.coalesce(parts, F.array().cast(PARTS)), lambda p: F.when(
-        is_text(p), escaped(F.coalesce(p["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(F.coalesce(p["kind"], F.lit("unknown")), r"\W", "_"), F.lit("|>")))), "")
+    """The parts as one template text: escaped texts and placeholders such as ``<|image|>``, in order.
+
+    Neighbouring texts are joined before they are escaped, as a control string may begin in one and end in the next.
+    """
+    def placeholder(part: Column) -> Column:
+        return F.concat(F.lit("<|"), F.regexp_replace(F.coalesce(part["kind"], F.lit("unknown")), r"\W", "_"), F.lit("|>"))
+
+    def visit(seen: Column, part: Column) -> Column:
+        text = F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(is_text(part), F.struct(seen["done"].alias("done"), text.alias("text"))).otherwise(
+            F.struct(F.concat(seen["done"], escaped(seen["text"]), placeholder(part)).alias("done"), F.lit("").alias("text")))
+
+    return F.aggregate(F.coalesce(parts, F.array().cast(PARTS)), F.struct(F.lit("").alias("done"), F.lit("").alias("text")), visit,
+                       lambda seen: F.concat(seen["done"], escaped(seen["text"])))
 
 
 def attachments(parts: Column) -> Column:

@@ -33,6 +33,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 def spelled(word: str) -> list[str]:
     """The letters of a word, in pieces of ``WIDTH``; none for a word without letters."""
     letters = NOT_LETTERS.sub("", word).lower()
+    if not letters.isalpha():  # numbers beyond the digits, such as fractions
+        letters = "".join(filter(str.isalpha, letters))
     return [letters[i:i + WIDTH] for i in range(0, len(letters), WIDTH)]
 
 

@@ -25,11 +25,14 @@ from flipline.sources.tables import materialize
 
 #: Elements whose content isn't text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "title", "select", "textarea", "button"}
-#: Elements around the article rather than in it, and words in class, id or role that mark the same.
+#: Elements around the article rather than in it, and names in class, id or role that mark the same: alone or
+#: with a word of layout, so that a section of the article called "related-work" isn't taken for links.
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog"}
+LAYOUT = (r"(?:area|bar|block|bottom|box|button|buttons|container|content|form|global|header|item|left|links?|list|main|mobile|page|panel|post|reader|right"
+          r"|section|side|site|slot|thread|top|user|widget|wrap|wrapper|\d+)")
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|sponsor\w*|promo\w*|cookies?|consent|notices?|alerts?|popup|modal|sidebar|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|footer|comments?|discussion|replies|share|social|related|newsletter|subscribe|search|contentinfo|complementary)(?:$|[\s_-])", re.I)
+    rf"(?:^|\s)(?:{LAYOUT}[_-])*(?:ads?|advert\w*|banners?|sponsor\w*|promo\w*|cookies?|consent|notices?|alerts?|popup|modal|sidebar|menu|nav|navbar|navigation"
+    rf"|breadcrumbs?|footer|comments?|replies|share|social|related|newsletter|subscribe|search|contentinfo|complementary)(?:[_-]{LAYOUT})*(?:$|\s)", re.I)
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that run within a line; all others begin and end a block.
@@ -73,7 +76,11 @@ def blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
             found.append((stack[-1].path if stack else "", joined, bool(stack and stack[-1].around)))
         text.clear()
 
-    while (tag := TAG.search(page, at)) or at < len(page):
+    # Behind the last ">" no tag can end; looking for one from every "<" there would take forever.
+    ended = page.rfind(">") + 1
+    if (comment := page.find("<!--", ended)) >= 0:
+        page = page[:comment]
+    while (tag := TAG.search(page, at) if at < ended else None) or at < len(page):
         if not (stack and stack[-1].silent):
             text.append(page[at:tag.start() if tag else len(page)])
         if not tag:

@@ -226,3 +226,7 @@ def test_held_out_accuracy(spark):
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     toxic = queries.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([r.toxic == r.predicted for r in toxic]) > 0.9
+
+
+def test_signs_that_are_no_letters():
+    assert [language.spelled(w) for w in ("½", "²³", "Ⅷ", "x²", "don't", "été")] == [[], [], [], ["x"], ["dont"], ["été"]]

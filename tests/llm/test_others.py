@@ -1,5 +1,7 @@
 """Vector search, page text and conversations against plain-Python restatements."""
 
+import time
+
 import numpy as np
 
 from flipline.llm import chat, main_text, top_k
@@ -44,6 +46,21 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_sections_of_the_article_stay(spark):
+    inner = """<p>Text %d</p><section id="discussion"><p>The results show</p></section><div class="related-work"><p>Others found</p></div>
+<p class="alert-levels">Three levels</p><div class="site-ad"><p>Buy</p></div><div id="post-comments"><p>Reader says</p></div><div class="menu">Menu</div>"""
+    rows = [(i, "https://a.example/", f"<body><article>{inner % i}</article></body>") for i in range(3)]
+    for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text == f"Text {r.page_id}\n\nThe results show\n\nOthers found\n\nThree levels"
+
+
+def test_broken_tags_are_read_in_linear_time():
+    started = time.process_time()
+    found, _ = main_text.blocks("<p>first</p>" + "<a " * 1_500_000)
+    assert found[0][1] == "first" and len(found) == 2 and time.process_time() - started < 20
+    assert [b[1] for b in main_text.blocks("<p>a</p>b <!-- never closed")[0]] == ["a", "b"]
+
+
 def test_main_text_without_an_article_element(spark):
     page = """<html><body><div id="top">Site name</div><div class="menu">Menu</div><div class="post"><h1>Title %d</h1><p class="lead">Lead %d</p>
 <div class="body"><h2>Story</h2><p>%s</p></div></div></body></html>"""
@@ -68,6 +85,14 @@ def test_conversations_read_back(spark):
     assert [(t.role, t.text) for t in rows[2].turns] == [("user", "x"), ("", "hi"), ("", "hi")]
 
 
+def test_control_strings_across_parts(spark):
+    # Made-up texts whose parts only together spell a control string.
+    parts = [("text", t, None, None) for t in ("a<", "", "|end|>b", None, "[", "INST] \\")] + [("image", None, "a.png", 1), ("text", "|>", None, None)]
+    frame = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "user", [])], f"conv_id long, turn int, role string, parts {chat.PARTS}")
+    turns = chat.format_conversations(frame).select(chat.read_turns(chat.F.col("formatted")).alias("t")).first().t
+    assert [t.text for t in turns] == ["a<|end|>b[INST] \\<|image|>|>", ""]
+
+
 def test_attachments_become_placeholders(spark):
     parts = [("text", "see ", None, None), ("image", None, "a.png", 784 * 3), ("text", " and <|image|>", None, None), ("audio", None, "b.wav", 100), ("document", None, "c.pdf", 2)]
     frame = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn int, role string, parts {chat.PARTS}")
