@@ -506,8 +506,10 @@ def batch_keys(spark, tables_dir, as_of=AS_OF):
 # --- usage ------------------------------------------------------------------
 
 def usage_buckets(spark, tables_dir):
-    """Source-retailer calls per 5-minute bucket, counted over all replies and written as the usage table."""
-    return _store(spark, tables_dir).write("usage", us.usage_buckets(us.source_calls(_t(spark, tables_dir).responses)))
+    """Source-retailer calls per 5-minute bucket; calls since the last run are added to the stored usage table."""
+    calls = us.source_calls(_t(spark, tables_dir).responses)
+    crawl.add_usage_once(_store(spark, tables_dir), calls)
+    return us.usage_buckets(calls)
 
 
 def usage_last_day(spark, tables_dir, as_of=AS_OF):
@@ -760,6 +762,13 @@ def stream_fees_due(spark, tables_dir):
     return streams.stream_fees_due(spark, f"{tables_dir}/freshness.parquet", t.listings, f"{store.root}/stream_fees")
 
 
+def fees_due_events(spark, tables_dir):
+    """When each listing's fee estimate fell due and when it was renewed, from streams of replies and fee results."""
+    root = f"{_store(spark, tables_dir).root}/stream_fee_events"
+    return streams.fees_due_events(spark, *[f"{tables_dir}/{n}.parquet" for n in ("responses", "fee_results", "fee_landings")],
+                                   _t(spark, tables_dir).listings, root)
+
+
 def profit_by_department(spark, tables_dir):
     """Profitable listings per department with total and average net."""
     return pr.profit_by_department(_t(spark, tables_dir).listings)

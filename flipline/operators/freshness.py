@@ -151,6 +151,27 @@ def propagate_fetch_times(freshness: DataFrame, products: DataFrame, catalog: Da
     return joined.withColumn("wm_data", F.coalesce(F.col("__wm"), F.col("wm_data"))).select(*freshness.columns)
 
 
+def fee_due_periods(stamps: DataFrame) -> DataFrame:
+    """``asin``, ``due_at`` and ``done_at`` of each time that a fee estimate fell due.
+
+    ``stamps`` has ``asin``, ``stage`` and ``stamp`` of buy-box, offer and fee calls, in any order and
+    maybe repeated.  An estimate is due once both prices are later than it, or there is none yet;
+    it is done with the next fee stamp (null if none has come).
+    """
+    kinds = (COMP_PRICE, LOWEST_OFFER, FEES)
+    seconds = stamps.groupBy("asin", floor_second(F.col("stamp")).alias("at")).agg(
+        *[F.max(F.when(F.col("stage") == kind, F.col("stage"))).isNotNull().alias(kind) for kind in kinds])
+    in_order = Window.partitionBy("asin").orderBy("at")
+    last = {kind: F.max(F.when(F.col(kind), F.col("at"))).over(in_order) for kind in kinds}
+    later = F.least(last[COMP_PRICE], last[LOWEST_OFFER]) > last[FEES]
+    both = last[COMP_PRICE].isNotNull() & last[LOWEST_OFFER].isNotNull()
+    following = in_order.rowsBetween(1, Window.unboundedFollowing)
+    rows = seconds.select("asin", "at", (both & F.coalesce(later, F.lit(True))).alias("due"),
+                          F.min(F.when(F.col(FEES), F.col("at"))).over(following).alias("done_at"))
+    rows = rows.withColumn("before", F.lag("due", 1, False).over(in_order))
+    return rows.where(F.col("due") & ~F.col("before")).select("asin", F.col("at").alias("due_at"), "done_at")
+
+
 def union_new_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """All ``left`` rows plus the ``right`` rows whose key is not on the left
     (null equals null).  Repeats within a side survive."""

@@ -19,9 +19,10 @@ from flipline.operators import freshness as fr
 from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
 from flipline.operators.linkage import link_probability
-from flipline.operators.merge import INSERT_ONLY, OVERWRITE, latest_per_key, update_only
+from flipline.operators.merge import INSERT_ONLY, OVERWRITE, latest_per_key, merge, update_only
 from flipline.sources import responses as rs
 from flipline.sources.tables import SnapshotStore, materialize
+from flipline.streaming.state import BatchTable
 
 
 @dataclass
@@ -65,6 +66,18 @@ def match_stage(responses: DataFrame, catalog: DataFrame, listings: DataFrame,
     return MatchResult(products, changes, candidates, stamped, stamps)
 
 
+def keep_candidates(store: SnapshotStore, found: DataFrame) -> None:
+    """Add the candidates of replies that came since the stored ones; earlier candidates stay."""
+    table = BatchTable(store.spark, f"{store.root}/candidates")
+    last = table.last()
+    fresh = found if last is None else found.where(F.col("seq") > last)
+    newest = fresh.agg(F.max("seq")).first()[0]
+    if newest is not None:
+        earlier = table.latest()
+        changed = fresh if earlier is None else merge(earlier, fresh, ["unique_id"], {c: OVERWRITE for c in fresh.columns if c != "unique_id"})
+        table.write(newest, changed, known_new=True)
+
+
 def price_observations(responses: DataFrame, fee_results: DataFrame | None = None) -> DataFrame:
     """The newest buy-box, lowest-offer and (optionally) fee observation per ASIN."""
     prices = rs.ingest_competitive_prices(responses)
@@ -105,7 +118,7 @@ def score_opportunities(store: SnapshotStore, responses: DataFrame, fee_results:
     eligible = flagged.where(clean_upc(F.col("upc")).isNotNull() & (F.col("dup") == F.lit(False)))
     matched = match_stage(responses, flagged, listings, source_items=eligible, asin_requests=False)
     new_catalog = store.write("catalog", matched.catalog)
-    store.write("candidates", matched.candidates)
+    keep_candidates(store, matched.candidates)
     observed = pr.upsert_and_observe(listings, matched.changes, price_observations(responses, fee_results),
                                      FIRST_COLUMNS, LAST_COLUMNS)
     products = store.write("products", score(observed, departments))
@@ -143,7 +156,7 @@ def match_listings(store: SnapshotStore, responses: DataFrame, catalog: DataFram
                    freshness: DataFrame) -> DataFrame:
     """The match stage on its own; returns the new products snapshot."""
     matched = match_stage(responses, catalog, listings)
-    store.write("candidates", matched.candidates)
+    keep_candidates(store, matched.candidates)
     store.write("catalog", matched.catalog)
     store.write("freshness", fr.record_freshness(freshness, matched.stamps))
     return store.write("products", matched.products)

@@ -203,3 +203,32 @@ def stream_fees_due(spark: SparkSession, freshness_path: str, listings: DataFram
     if state is None:
         return spark.createDataFrame([], "asin string")
     return fr.fees_due(listings, state)
+
+
+def _log(stream: DataFrame, root: str, name: str) -> DataFrame:
+    """Append what a stream has new to the log ``name``, each row once, and return the whole log."""
+    path = f"{root}/{name}"
+    stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{root}/_checkpoint_{name}") \
+        .trigger(availableNow=True).start().awaitTermination()
+    try:
+        return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    except AnalysisException:  # nothing has come yet
+        return stream.sparkSession.createDataFrame([], stream.schema)
+
+
+def fees_due_events(spark: SparkSession, responses_path: str, fees_path: str, landings_path: str, listings: DataFrame,
+                    state_root: str, max_files: int | None = None) -> DataFrame:
+    """When the fee estimate of each priced listing fell due, and when it was renewed.
+
+    Batches only add small stamps to logs.  A reply that lands late can still change what
+    had been due, so the periods are told from all stamps; the order of arrival, repeated
+    rows and restarts make no difference.
+    """
+    calls = _read(spark, responses_path, max_files).where(F.col("kind").isin("price_xml", "offers_xml"))
+    asked = _log(calls.select(F.explode("request_ids").alias("asin"), "kind", F.col("fetched_at").alias("stamp")), state_root, "price_calls")
+    fees = _log(_read(spark, fees_path, max_files).select("seq", "asin"), state_root, "fees")
+    landings = _log(_read(spark, landings_path, max_files).select("seq", F.col("fetched_at").alias("stamp")), state_root, "landings")
+    stage = F.when(F.col("kind") == "price_xml", fr.COMP_PRICE).otherwise(fr.LOWEST_OFFER)
+    stamps = asked.select("asin", stage.alias("stage"), "stamp").unionByName(fees.join(landings, "seq").select("asin", F.lit(fr.FEES).alias("stage"), "stamp"))
+    priced = listings.where(F.coalesce("comp_price", "lowest_fba", "lowest_merch").isNotNull()).select("asin")
+    return fr.fee_due_periods(stamps.join(priced, "asin", "left_semi"))

@@ -70,3 +70,26 @@ def test_onboarding_leaves_other_listings_alone(spark, folder, monkeypatch):
     old = {r.asin: r for r in Tables(spark, given).listings.select(*columns).collect()}
     new = {r.asin: r for r in written["products"].select(*columns).collect()}
     assert all(new[a] == row for a, row in old.items() if a not in asins)
+
+
+def test_earlier_candidates_and_first_names_stay(spark, tmp_path):
+    from flipline.plans.crawl import refresh_taxonomy
+    from flipline.plans.discovery import match_listings
+    from flipline.streaming.state import BatchTable
+    t, store = Tables(spark, data_dir("sf0.01")), SnapshotStore(spark, root=str(tmp_path))
+    half = t.responses.where("kind = 'match_xml'").selectExpr("percentile_approx(seq, 0.5)").first()[0]
+    kept = BatchTable(spark, f"{tmp_path}/candidates")
+    for part in (t.responses.where(f"seq <= {half}"), t.responses.where(f"seq > {half}"), t.responses):
+        match_listings(SnapshotStore(spark, root=str(tmp_path)), part, t.source_catalog, t.listings, t.freshness)
+    at_once = SnapshotStore(spark, root=str(tmp_path / "other"))
+    match_listings(at_once, t.responses, t.source_catalog, t.listings, t.freshness)
+    columns = ["unique_id", "asin", "wm_id", "seq"]
+    assert rows_of(kept.latest().select(*columns)) == rows_of(BatchTable(spark, f"{at_once.root}/candidates").latest().select(*columns))
+
+    trees = t.responses.where("kind = 'taxonomy_xml' and payload is not null")
+    refresh_taxonomy(store, trees, t.taxonomy)
+    names = {r.full_id: r.subcat_name for r in BatchTable(spark, f"{tmp_path}/taxonomy_first_seen").latest().collect()}
+    renamed = t.taxonomy.selectExpr("* except (subcat_name)", "concat(subcat_name, ' renamed') subcat_name").select(*t.taxonomy.columns)
+    refresh_taxonomy(SnapshotStore(spark, root=str(tmp_path)), trees.selectExpr("* except (seq)", "seq + 1000000 seq").select(*trees.columns), renamed)
+    later = {r.full_id: r.subcat_name for r in BatchTable(spark, f"{tmp_path}/taxonomy_first_seen").latest().collect()}
+    assert later == names and BatchTable(spark, f"{tmp_path}/taxonomy_first_seen").last() > 1_000_000

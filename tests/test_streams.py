@@ -187,3 +187,41 @@ def test_batch_table_counts_only_committed_versions(spark):
     assert table.write(0, spark.createDataFrame([(2, "again")], "k int, v string")) is None
     assert table.write(1, spark.createDataFrame([(1, "b")], "k int, v string")) is not None
     assert [tuple(r) for r in table.latest().collect()] == [(1, "b")]
+
+
+def fee_periods(responses, fees, landings, listings):
+    """Every (asin, due_at, done_at), by going through each ASIN's stamps in the order of time."""
+    priced = {r["asin"] for r in listings if any(r[c] is not None for c in ("comp_price", "lowest_fba", "lowest_merch"))}
+    stamps, landed = {}, {r["seq"]: r["fetched_at"] for r in landings}
+    for r in responses:
+        if r["kind"] in ("price_xml", "offers_xml"):
+            for asin in r["request_ids"] or []:
+                stamps.setdefault(asin, set()).add((r["fetched_at"].replace(microsecond=0), r["kind"]))
+    for r in fees:
+        if r["seq"] in landed:
+            stamps.setdefault(r["asin"], set()).add((landed[r["seq"]].replace(microsecond=0), "fee"))
+    out = []
+    for asin in priced & set(stamps):
+        last, due = {}, False
+        for at in sorted({t for t, _ in stamps[asin]}):
+            last.update({kind: t for t, kind in stamps[asin] if t == at})
+            prices = [last.get("price_xml"), last.get("offers_xml")]
+            now = None not in prices and ("fee" not in last or min(prices) > last["fee"])
+            if now and not due:
+                out.append((asin, at, min((t for t, kind in stamps[asin] if kind == "fee" and t > at), default=None)))
+            due = now
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_fee_periods_whatever_the_order_of_files(spark, scale):
+    tables, names = data_dir(scale), ("responses", "fee_results", "fee_landings", "listings")
+    want = fee_periods(*[pq.read_table(f"{tables}/{n}.parquet").to_pylist() for n in names])
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    folders = [tempfile.mkdtemp(prefix="landing-") for _ in range(3)]
+    parts = [land_in_parts(f"{tables}/{n}.parquet", 3)[::-1] for n in names[:3]]
+    for step in range(3):  # the newest replies land first
+        for folder, files in zip(folders, parts):
+            os.link(files[step], os.path.join(folder, f"{step}.parquet"))
+        got = streams.fees_due_events(spark, *folders, spark.read.parquet(f"{tables}/listings.parquet"), state, max_files=1)
+    assert sorted(map(tuple, got.collect()), key=repr) == want and want
