@@ -221,7 +221,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 4 << 20):
+            for part in text_slices(batch, "text", 2 << 20):
                 names, scores = [NO_LANGUAGE] * part.num_rows, np.zeros(part.num_rows)
                 if model:
                     shares, counts = model.of_texts(filled(part, "text"))

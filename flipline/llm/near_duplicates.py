@@ -35,6 +35,8 @@ from flipline.sources.tables import materialize
 
 #: Words in a shingle, and the least similarity of linked sets in hundredths.
 SHINGLE, SIMILARITY = 5, 80
+#: Bytes of text whose shingles a task holds at a time.
+SLICE_BYTES = 2 << 20
 #: Counters for the rarity of shingles; any number gives an exact join, more tell rare from frequent in larger corpora.
 COUNTERS, COUNTER_BLOCKS = 1 << 22, 64
 #: 64-bit words of a set's bitmap, and of the filter that says which sets a pass has to return.
@@ -85,7 +87,7 @@ def described_sets(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = ["doc_id", "set_id", "n", "bitmap", "block", "counts"], np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(filled(part, "text"))
                 np.add.at(counts, counter(np.concatenate(sets)), np.uint32(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), bitmaps(sets),
@@ -129,7 +131,7 @@ def rare_shingles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 chosen, ids, sizes, typical = [], [], [], []
                 for shingles in shingle_sets(filled(part, "text")):
                     own, n = set_id(shingles), len(shingles)
@@ -174,7 +176,7 @@ def whole_sets(docs: DataFrame, holders: DataFrame) -> DataFrame:
         for batch in batches:
             at = batch.column(0).to_numpy()
             chosen = batch.filter(pa.array(wanted[at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) == 1))
-            for part in text_slices(chosen, "text"):
+            for part in text_slices(chosen, "text", SLICE_BYTES):
                 sets = [s for s in shingle_sets(filled(part, "text")) if len(s)]
                 yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
                                                  ["set_id", "shingles"])

@@ -26,6 +26,8 @@ LOOK_BACK = 8
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 #: Weights are per n-gram, so that length doesn't decide; this scales them against the noise.
 SHARPNESS = 100.0
+#: Bytes of text whose n-grams a task holds at a time.
+SLICE_BYTES = 2 << 20
 #: Most labelled documents that the target model is fitted to.
 TARGET_DOCUMENTS = 20_000
 
@@ -61,7 +63,7 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 total += np.bincount(ngram_buckets(filled(part, "text"))[0], minlength=BUCKETS)
         there = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["bucket", "n"])
@@ -83,7 +85,7 @@ def document_weights(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``weight``, the mean log ratio of the text's n-grams (0 without any)."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 buckets, starts = ngram_buckets(filled(part, "text"))
                 sums = np.append(0, np.cumsum(ratio[buckets]))[starts]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(np.diff(sums) / np.maximum(np.diff(starts), 1))],
