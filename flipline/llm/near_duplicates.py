@@ -4,14 +4,15 @@ Two sets link when their Jaccard similarity reaches a threshold.  The join is
 exact, and no step compares all pairs of a group:
 
 * Equal sets are one set from the start.
-* Ordered by rarity, two linked sets share one of their first, rarest shingles;
-  only sets that share such a shingle are compared.
+* Shingles have one order, the rarest first.  Two linked sets share one of their first
+  shingles, and the place of the first one they share bounds their overlap from above: what
+  stands before it is in one set only.  So each of those shingles carries the largest
+  set that it can still lead to.
 * Around a shared shingle, every set is first compared with the next one in size and
-  with the most typical one, whose shingles are the most frequent: edited copies
-  differ from each other more than from their original.  That connects most groups of copies.
-* What is left are tiles: the sets of one group so far and one band of sizes.
-  Tiles of different groups that share a rare shingle, in the same or adjacent
-  bands, are compared set by set.  So within a group no link is looked for again.
+  with the one that has the fewest rarer shingles: edited copies differ from each other
+  more than from their original.  That connects most groups of copies.
+* What is left are tiles: the sets of one group so far in one band of sizes, around a shingle.
+  Only tiles of different groups whose bounds meet are compared, set by set.
 * A comparison starts with bitmaps of hashed shingles: every bit in which they
   differ is a shingle that only one set has, which bounds the overlap from above.
   The sorted shingles themselves are intersected only where the bound allows a link.
@@ -37,8 +38,10 @@ from flipline.sources.tables import materialize
 SHINGLE, SIMILARITY = 5, 80
 #: Bytes of text whose shingles a task holds at a time.
 SLICE_BYTES = 2 << 20
-#: Counters for the rarity of shingles; any number gives an exact join, more tell rare from frequent in larger corpora.
+#: Counters for the rarity of shingles.  Many shingles share one, but those of a large group of copies stand out at any size.
 COUNTERS, COUNTER_BLOCKS = 1 << 22, 64
+#: Sets around a frequent shingle that are looked at together; more of them are dealt over several tasks.
+SETS_AT_ONCE = 10_000
 #: 64-bit words of a set's bitmap, and of the filter that says which sets a pass has to return.
 BITMAP_WORDS, FILTER_WORDS = 16, 1 << 18
 
@@ -124,35 +127,47 @@ def shingle_frequency(counted: DataFrame) -> np.ndarray:
     return np.minimum(out.ravel(), (1 << 24) - 1)
 
 
+def largest_partner(n: np.ndarray | int, place: np.ndarray) -> np.ndarray:
+    """Size of the largest set that can link with one of ``n`` shingles if the first they share stands at ``place`` (from 0)."""
+    return (100 + SIMILARITY) * (n - place) // SIMILARITY - n
+
+
 def rare_shingles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """The rarest shingles of every set, as many as a linked set must share one of: ``shingle``, ``set_id``, ``n``.
+    """The rarest shingles of every set, as many as a linked set must share one of: ``shingle``, ``part``, ``set_id``, ``n``, ``reach``.
+
+    ``reach`` is the size of the largest set it can link with if this is the first shingle
+    they share, rounded up.  ``part`` is 0, or deals out the sets around a shingle of a very large group.
+    The rows are dealt by ``shingle`` and ``part``; on the way a shingle and its reach, in
+    hundredths of ``n``, share one number, which halves what is shuffled."""
+    usual, at_once = 2 * int(frequency.mean()), SETS_AT_ONCE
 
-    ``typical`` is the mean logarithm of how frequent all shingles of the set are."""
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
-                chosen, ids, sizes, typical = [], [], [], []
+                columns: list[list[np.ndarray]] = [[], [], [], []]
                 for shingles in shingle_sets(filled(part, "text")):
                     own, n = set_id(shingles), len(shingles)
                     if own is None or own in done:
                         continue
                     done.add(own)
                     size = n - -(-SIMILARITY * n // 100) + 1
-                    often = frequency[counter(shingles)]
+                    often = frequency[counter(shingles)].astype(np.int64)
                     order = often.astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24)
-                    first = shingles[order <= np.partition(order, size - 1)[size - 1]]
-                    chosen.append(first)
-                    ids.append(own)
-                    sizes.append(n)
-                    typical.append(np.log(often).mean())
-                if ids:
-                    each = np.fromiter(map(len, chosen), np.int64, len(chosen))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.repeat(np.array(ids), each)),
-                                                      pa.array(np.repeat(np.array(sizes), each)),
-                                                      pa.array(np.repeat(np.array(typical, np.float32), each))], ["shingle", "set_id", "n", "typical"])
-
-    return docs.select("text").mapInArrow(rarest, "shingle long, set_id long, n long, typical float")
+                    first = np.flatnonzero(order <= np.partition(order, size - 1)[size - 1])
+                    place = np.searchsorted(np.sort(order[first]), order[first])  # equal ones take the first place
+                    parts = 1 + np.maximum(often[first] - usual, 0) // at_once
+                    reach = -(-100 * largest_partner(n, place) // n).astype(np.uint64)
+                    key = shingles[first] & ~np.uint64(255) | reach
+                    for column, values in zip(columns, (key.view(np.int64), np.where(parts > 1, 1 + own % parts, 0), np.full(len(first), own), np.full(len(first), n))):
+                        column.append(values)
+                if columns[0]:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, ("i8", "i4", "i8", "i4"))],
+                                                     ["key", "part", "set_id", "n"])
+
+    shingle = F.shiftright("key", 8)
+    return docs.select("text").mapInArrow(rarest, "key long, part int, set_id long, n int").repartition(shingle, "part").select(
+        shingle.alias("shingle"), "part", "set_id", "n", F.ceil(F.col("n") * F.col("key").bitwiseAND(255) / 100).cast("int").alias("reach"))
 
 
 def bit_filter(ids: DataFrame, column: str) -> np.ndarray:
@@ -165,10 +180,11 @@ def bit_filter(ids: DataFrame, column: str) -> np.ndarray:
     return out
 
 
-def whole_sets(docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The sets of the documents ``holders`` (``doc_id``): ``set_id`` and ``shingles``.
+def set_texts(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The texts of the documents ``holders`` (``doc_id``), compressed: ``set_id``, ``size`` in bytes and ``packed``.
 
-    A few other sets may come along, and a set may come twice; neither changes which pairs are linked."""
+    A text takes a third of the space of its shingles.  A few other texts may come
+    along, and a set may come twice; neither changes which pairs are linked."""
     wanted = bit_filter(holders, "doc_id")
     place = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(FILTER_WORDS * 64)).alias("p")  # as in holders
 
@@ -177,11 +193,19 @@ def whole_sets(docs: DataFrame, holders: DataFrame) -> DataFrame:
             at = batch.column(0).to_numpy()
             chosen = batch.filter(pa.array(wanted[at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) == 1))
             for part in text_slices(chosen, "text", SLICE_BYTES):
-                sets = [s for s in shingle_sets(filled(part, "text")) if len(s)]
-                yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                                 ["set_id", "shingles"])
+                texts = filled(part, "text")
+                raw = [t.as_buffer() for t in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(map(set_id, shingle_sets(texts)), pa.int64()), pa.array([t.size for t in raw], pa.int64()),
+                     pa.array([pa.compress(t, "zstd", asbytes=True) for t in raw], pa.binary())], ["set_id", "size", "packed"])
 
-    return docs.where("doc_id is not null").select(place, "text").mapInArrow(describe, "set_id long, shingles binary")
+    return docs.where("doc_id is not null").select(place, "text").mapInArrow(
+        describe, "set_id long, size long, packed binary").where("set_id is not null")
+
+
+def shingles_of_packed(sizes: list[int], packed: pa.Array) -> list[np.ndarray]:
+    """The shingle sets of compressed texts."""
+    return shingle_sets(pa.array([pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) if n else b"" for n, t in zip(sizes, packed)], pa.binary()).cast(pa.string()))
 
 
 def linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
@@ -198,26 +222,69 @@ def linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
     near = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(
         similar_size(F.col("n_a"), F.col("n_b")) & possible).select("a", "b").distinct())
     compared = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(holders, "set_id").select("doc_id")
-    sets = materialize(whole_sets(docs, compared))
+    texts = materialize(set_texts(docs, compared))
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                overlap = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * overlap >= SIMILARITY * (len(both) - overlap))
+            ends, keep = np.cumsum(batch.column(2).to_numpy() + batch.column(4).to_numpy()), []
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1):
+                part = batch.slice(rows[0] if len(rows) else 0, len(rows))
+                sides = [shingles_of_packed(part.column(k).to_pylist(), part.column(k + 1)) for k in (2, 4)]
+                for x, y in zip(*sides):
+                    both = np.sort(np.concatenate([x, y]), kind="stable")
+                    overlap = int(np.count_nonzero(both[1:] == both[:-1]))
+                    keep.append(100 * overlap >= SIMILARITY * (len(both) - overlap))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return near.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b").select(
-        "a", "b", "shingles_a", "shingles_b").mapInArrow(intersect, "a long, b long")
+    return near.join(texts.toDF("a", "size_a", "packed_a"), "a").join(texts.toDF("b", "size_b", "packed_b"), "b").select(
+        "a", "b", "size_a", "packed_a", "size_b", "packed_b").mapInArrow(intersect, "a long, b long")
 
 
 def similar_size(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)
 
 
+def first_comparisons(rare: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shingles that several sets share, and the pairs of sets (``a``, ``b``) to compare first around them."""
+    around = Window.partitionBy("shingle", "part").orderBy("n", "set_id")
+    whole = Window.partitionBy("shingle", "part")
+    neighbours = rare.withColumn("own", F.struct(F.col("reach") - F.col("n"), "set_id", "n", "reach")).select(
+        "*", F.lag("own").over(around).alias("before"), F.lead("set_id").over(around).alias("after"), F.max("own").over(whole).alias("centre"))
+    shared = materialize(neighbours.where("before.set_id <> set_id or after <> set_id or part > 0").select(
+        "shingle", "part", "set_id", "n", "reach", F.array("before", "centre").alias("others")))
+    # The parts of a large group meet in their centres.
+    centres = shared.where("part > 0").select("shingle", F.col("others")[1].alias("c")).distinct()
+    best = centres.groupBy("shingle").agg(F.max("c").alias("o"))
+    pairs = shared.select("set_id", "n", "reach", F.explode("others").alias("o")).select("set_id", "n", "reach", "o.set_id", "o.n", "o.reach").toDF(
+        "x", "n_x", "reach_x", "y", "n_y", "reach_y").union(centres.join(best, "shingle").select(
+            "c.set_id", "c.n", "c.reach", "o.set_id", "o.n", "o.reach"))
+    return shared.select("shingle", "set_id", "n", "reach"), pairs.where("x <> y and n_x <= reach_y and n_y <= reach_x").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def comparisons_between_groups(placed: DataFrame) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) of different groups that may link, given ``shingle``, ``set_id``, ``n``, ``reach`` and ``root``.
+
+    The smaller set of a pair reaches at least its own size, which leaves few tiles on that side."""
+    several = placed.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
+    band = F.floor(F.log("n") / F.log(F.lit(100 / SIMILARITY)) + 1e-9).alias("band")
+    rows = materialize(placed.join(several, "shingle").select("*", band))
+
+    def tiles(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("shingle", "root", "band").agg(F.min("n").alias(f"least_{name}"), F.max("reach").alias(f"most_{name}")).withColumnsRenamed(
+            {"root": f"root_{name}", "band": f"band_{name}"})
+
+    def members(side: DataFrame, name: str) -> DataFrame:
+        return side.select("shingle", F.col("root").alias(f"root_{name}"), F.col("band").alias(f"band_{name}"), F.col("set_id").alias(name),
+                           F.col("n").alias(f"n_{name}"), F.col("reach").alias(f"reach_{name}"))
+
+    smaller = rows.where("reach >= n")
+    meeting = tiles(smaller, "a").withColumn("band_b", F.explode(F.array("band_a", F.col("band_a") + 1))).join(
+        tiles(rows, "b"), ["shingle", "band_b"]).where("root_a <> root_b and least_a <= most_b and least_b <= most_a")
+    return meeting.join(members(smaller, "a"), ["shingle", "root_a", "band_a"]).where("n_a <= most_b and least_b <= reach_a").join(
+        members(rows, "b"), ["shingle", "root_b", "band_b"]).where("n_a <= n_b and n_b <= reach_a and n_a <= reach_b").select("a", "b").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked with, directly or through others.
 
@@ -230,36 +297,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     holders = materialize(described.where("doc_id is not null and set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")))
-    around = Window.partitionBy("shingle").orderBy("n", "set_id")
-    neighbours = rare_shingles(docs.where("doc_id is not null"), frequency).select(
-        "*", F.lag(F.struct("set_id", "n")).over(around).alias("before"), F.lead("set_id").over(around).alias("after"),
-        F.max(F.struct("typical", "set_id", "n")).over(Window.partitionBy("shingle")).alias("centre"))
-    shared = materialize(neighbours.where("before.set_id <> set_id or after <> set_id").select(
-        "shingle", "set_id", "n", F.array("before", F.struct("centre.set_id", "centre.n")).alias("others")))
-
-    first = shared.select("set_id", "n", F.explode("others").alias("o")).where(
-        (F.col("o.set_id") != F.col("set_id")) & similar_size(F.col("n"), F.col("o.n"))).select(
-        F.least("set_id", "o.set_id").alias("a"), F.greatest("set_id", "o.set_id").alias("b")).distinct()
-    grouped = materialize(connected_components(linked(first, docs, holders)))
+    shared, first = first_comparisons(rare_shingles(docs.where("doc_id is not null"), frequency))
+    grouped = materialize(connected_components(linked(first, docs, holders))).withColumnRenamed("node", "set_id")
 
     root = F.coalesce("root", "set_id").alias("root")
-    band = F.floor(F.log("n") / F.log(F.lit(100 / SIMILARITY))).alias("band")
-    placed = shared.select("shingle", "set_id", "n").join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "shingle", "set_id", root, band)
-    mixed_up = placed.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
-    tiles = placed.join(mixed_up, "shingle").select("shingle", "root", "band").distinct()
-    meeting = tiles.alias("l").join(tiles.alias("r"), "shingle").where("l.root < r.root and abs(l.band - r.band) <= 1").select(
-        F.col("l.root").alias("root_a"), F.col("l.band").alias("band_a"), F.col("r.root").alias("root_b"), F.col("r.band").alias("band_b")).distinct()
-    members = materialize(placed.select("set_id", "root", "band").distinct())
-
-    def tile(name: str) -> DataFrame:
-        return members.select(F.col("set_id").alias(name), F.col("root").alias(f"root_{name}"), F.col("band").alias(f"band_{name}"))
-
-    rest = meeting.join(tile("a"), ["root_a", "band_a"]).join(tile("b"), ["root_b", "band_b"]).select("a", "b")
-    bridges = linked(rest, docs, holders).join(tile("a"), "a").join(tile("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    rest = comparisons_between_groups(shared.join(grouped, "set_id", "left").select("shingle", "set_id", "n", "reach", root))
+
+    def group(name: str) -> DataFrame:
+        return grouped.toDF(name, f"root_{name}")
+
+    bridges = linked(rest, docs, holders).join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
     bridged = connected_components(bridges).select(F.col("node").alias("root"), F.col("root").alias("top"))
 
-    of_set = holders.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", root).join(
+    of_set = holders.join(grouped, "set_id", "left").select("set_id", "doc_id", root).join(
         bridged, "root", "left").select("set_id", "doc_id", F.coalesce("top", "root").alias("top"))
     smallest = of_set.groupBy("top").agg(F.min("doc_id").alias("component_id"))
     named = of_set.select("set_id", "top").join(smallest, "top").select("set_id", "component_id")

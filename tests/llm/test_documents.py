@@ -109,7 +109,9 @@ def test_benchmark_overlap(docs, spark):
     assert decontaminate.benchmark_overlap(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_near_duplicate_groups(spark):
+@pytest.mark.parametrize("at_once", [3, 10_000])
+def test_near_duplicate_groups(spark, monkeypatch, at_once):
+    monkeypatch.setattr(near_duplicates, "SETS_AT_ONCE", at_once)
     rng = np.random.default_rng(3)
     base = [f"t{i}" for i in range(120)]
     texts = dict(TEXTS)
