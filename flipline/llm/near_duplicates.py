@@ -320,6 +320,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id; all columns kept."""
-    others = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """``docs`` with one row of each group, that with the smallest id; all columns kept.
+
+    Rows count as one if id and text are equal, so one of them stays.  Different texts with
+    the same id are judged apart.  A row without an id stays only if no other of its group has one.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("__key").alias("doc_id"), "text")).select(F.col("doc_id").alias("__key"), "component_id").distinct()
+    kept = keyed.select("__key", "doc_id").distinct().join(groups, "__key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "__key")).alias("first")).select("first.__key")
+    place = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return keyed.join(kept, "__key", "left_semi").withColumn("__place", place).where("__place = 1").select(*docs.columns)

@@ -140,6 +140,14 @@ def test_near_duplicate_groups(spark, monkeypatch, at_once):
     assert near_duplicates.near_duplicate_groups(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, other = " ".join(f"w{k}" for k in range(60)), " ".join(f"v{k}" for k in range(60))
+    rows = [(1, text, "x"), (1, text, "x"), (2, text + " end", "x"), (2, other, "x"), (None, text, "x"), (None, "alone here", "x"), (None, "alone here", "x"),
+            (3, None, "x"), (3, None, "x"), (4, None, None)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[3], rows[5], rows[7], rows[9]]))
+
+
 @pytest.mark.parametrize("kind", ["int", "string"])
 def test_near_duplicates_with_other_types_of_id(spark, kind):
     rows = [(i, " ".join(f"w{k}" for k in range(60)) + " end" * i) for i in range(1, 4)]
