@@ -24,6 +24,7 @@ from flipline.operators import matching as mt
 from flipline.operators import pricing as pr
 from flipline.operators import taxonomy as tx
 from flipline.operators import usage as us
+from flipline.operators import titles
 from flipline.operators.families import variation_families as variation_families_of
 from flipline.plans import crawl, discovery, hourly, review, stock, workbook
 from flipline.session import state_dir
@@ -314,6 +315,12 @@ def resolve_candidates(spark, tables_dir):
     return mt.resolve_candidates(ambiguous)
 
 
+def match_by_title(spark, tables_dir):
+    """Listings for source items without a usable UPC, by the words of their names."""
+    t = _t(spark, tables_dir)
+    return titles.match_by_title(t.source_catalog, t.listings)
+
+
 def match_listings(spark, tables_dir):
     """The match stage: products after routing UPC and ASIN matches; writes candidates and stamps."""
     t = _t(spark, tables_dir)
@@ -690,6 +697,18 @@ def sku_performance(spark, tables_dir, as_of=AS_OF):
         "sku", "asin", "unit_profit", "monthly_sales", "competition")
 
 
+def restock_list(spark, tables_dir, as_of=AS_OF):
+    """How many units of each SKU to buy again so that the stock lasts another month."""
+    t = _t(spark, tables_dir)
+    return stock.restock_list(_store(spark, tables_dir), t.skus, t.purchases, t.responses, t.listings, t.source_catalog, as_of)
+
+
+def sales_estimate(spark, tables_dir, as_of=AS_OF):
+    """Expected monthly sales and profit of every listing, learned from our own SKUs' sales."""
+    t = _t(spark, tables_dir)
+    return stock.sales_estimate(_store(spark, tables_dir), t.skus, t.responses, t.listings, t.departments, as_of)
+
+
 def refresh_inventory(spark, tables_dir, as_of=AS_OF):
     """The inventory run: SKU balances, supply and their products' net profit."""
     t = _t(spark, tables_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flipline.functions.timefn import AS_OF
+from flipline.operators import demand
 from flipline.operators import freshness as fr
 from flipline.operators import inventory as inv
 from flipline.operators import pricing as pr
@@ -72,6 +73,24 @@ def sku_performance(store: SnapshotStore, skus: DataFrame, products: DataFrame,
     return store.write("skus", known.join(sold, F.col("sku") == F.col("__sku"), "left").drop("__sku"))
 
 
+def restock_list(store: SnapshotStore, skus: DataFrame, purchases: DataFrame, responses: DataFrame, products: DataFrame,
+                 catalog: DataFrame, as_of=AS_OF) -> DataFrame:
+    """How many units of each SKU still sold to buy again, by current balances, supply, prices and sales; also written."""
+    owned = skus.join(inv.active_skus(skus).select("sku").distinct(), "sku", "left_semi")
+    current = update_only(inv.inventory_balances(owned, purchases), newest_supply(responses), ["sku"], ["available", "processing"])
+    sold = inv.units_sold(rs.supply_readings(responses), as_of)
+    return store.write("restock_list", demand.restock_list(current.drop("monthly_sales", "unit_profit"), sold, pr.sync_source_attributes(products, catalog)))
+
+
+def sales_estimate(store: SnapshotStore, skus: DataFrame, responses: DataFrame, products: DataFrame, departments: DataFrame,
+                   as_of=AS_OF) -> DataFrame:
+    """Expected monthly sales and profit of every product; the curve learned for it is kept as ``sales_curve``."""
+    ranked = materialize(pr.sales_rank_ratio(products, departments).select("asin", "salesrank", "my_price", "wm_price", "fees_est"))
+    sold = inv.units_sold(rs.supply_readings(responses), as_of)
+    curve = store.write("sales_curve", demand.sales_curve(skus.select("sku", "asin"), sold, ranked))
+    return demand.sales_estimate(ranked, curve)
+
+
 def refresh_inventory(store: SnapshotStore, purchases: DataFrame, skus: DataFrame, responses: DataFrame,
                       fee_results: DataFrame, catalog: DataFrame, products: DataFrame, freshness: DataFrame,
                       departments: DataFrame, as_of=AS_OF) -> DataFrame:

@@ -51,6 +51,7 @@ STATEMENT_OF_JOB = {
     "fee_requests": "fee_request_prices",
     "upsert_restricted_brands": "restricted_brands_with_dates",
     "profit_by_department": "department_profit",
+    "match_by_title": "title_matches",
 }
 
 
