@@ -30,8 +30,6 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 DISGUISE, REPEAT = math.log(0.1), math.log(0.2)
 #: Symbols of the character model: a word's edge, a to z, any other letter.
 SYMBOLS = 28
-#: States the decoder keeps at each character.
-BEAM = 12
 #: Most labelled documents that the word list is learned from, and words remembered by a worker.
 LABELLED_DOCUMENTS, REMEMBERED = 20_000, 500_000
 BEGINNINGS = (4, 5, 6)
@@ -103,24 +101,27 @@ class Restorer:
         return found
 
     def decoded(self, written: str) -> str:
-        """Best path through the lattice; a state is the last two symbols."""
-        paths = {(0, 0): (0.0, "")}
+        """Best path through the lattice.  A state is the last two letters, which decide how
+        likely the next one is; a sign means two letters at most, so all states are kept."""
+        paths = {"": (0.0, "")}
         for sign in written:
             letter = sign.isalpha()
             options = [(sign, 0.0)] if letter else [(c, DISGUISE) for c in LOOK_ALIKES.get(sign, "")]
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            ahead: dict[str, tuple[float, str]] = {}
+            for state, (score, text) in paths.items():
                 if not options or letter and text.endswith(sign):
                     dropped = score + (REPEAT if letter else 0.0)
-                    if dropped > ahead.get((a, b), (-1e9, ""))[0]:
-                        ahead[a, b] = (dropped, text)
+                    ahead[state] = max(ahead.get(state, (-math.inf, "")), (dropped, text))
                 for c, cost in options:
-                    s = symbol(c)
-                    reached = score + cost + self.chances[a][b][s]
-                    if reached > ahead.get((b, s), (-1e9, ""))[0]:
-                        ahead[b, s] = (reached, text + c)
-            paths = dict(sorted(ahead.items(), key=lambda p: -p[1][0])[:BEAM])
-        return max((score + self.chances[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+                    reached = score + cost + self.chance(state, c)
+                    ahead[(state + c)[-2:]] = max(ahead.get((state + c)[-2:], (-math.inf, "")), (reached, text + c))
+            paths = ahead
+        return max((score + self.chance(state, ""), text) for state, (score, text) in paths.items())[1]
+
+    def chance(self, before: str, letter: str) -> float:
+        """Log-probability of a letter, or of the word's end, after up to two others."""
+        a, b = (0, 0, *map(symbol, before))[-2:]
+        return self.chances[a][b][symbol(letter) if letter else 0]
 
     def lone_sign(self, written: str, restored: str) -> str:
         """The letter or look-alike that a word consists of; empty for any other word."""
@@ -174,7 +175,8 @@ def toxic_words(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     """Words and beginnings that mark toxic texts, with the share of toxic ones among the texts that hold them.
 
     ``labelled`` has ``text`` and ``toxic``.  A trait counts if most texts with it
-    are toxic and chance would hardly bring that about for any of the traits.
+    are toxic and chance would hardly bring that about for any of the traits.  All that
+    count are kept; the labelled texts, of which there are so many at most, bound them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)
@@ -205,7 +207,7 @@ def toxic_words(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     gain = F.col("bad") * F.log(share / base) + (F.col("n") - F.col("bad")) * F.log((1 - share) / (1 - base))
     rows = counts.where(share > 0.5).select("trait", share.alias("share"), gain.alias("gain"))
     tried = max(2, counts.count())
-    best = rows.where(F.col("gain") > math.log(tried)).orderBy(F.desc("gain"), "trait").limit(20_000)
+    best = rows.where(F.col("gain") > math.log(tried)).select("trait", "share")
     return {r["trait"]: r["share"] for r in best.collect()}
 
 
