@@ -148,14 +148,15 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     ``vocabulary`` has distinct ``word``s with ``n``.  Long words have long neighbourhoods,
     so there a checksum of the word stands for it until the pairs are known.
     """
+    # Neighbourhoods are many times larger than the vocabulary, by whose size Spark would choose to broadcast them: merge.
     length = F.length("word")
     short = vocabulary.where(length <= CARRIED_LETTERS)
     met = _coded(short.select("word"), edits=True).join(
-        _coded(short.select("word", "n"), edits=False).withColumnsRenamed({"word": "near", "n": "near_n"}), "code")
+        _coded(short.select("word", "n"), edits=False).withColumnsRenamed({"word": "near", "n": "near_n"}).hint("merge"), "code")
     # A pair with one word on either side of the limit, or with both beyond it, is found here.
     long = vocabulary.where(length >= CARRIED_LETTERS).select(F.xxhash64("word").alias("key"), "word", "n")
     keys = _coded(long.select("key", "word"), edits=True).join(
-        _coded(long.select("key", "word"), edits=False).withColumnRenamed("key", "near_key"), "code").select("key", "near_key").distinct()
+        _coded(long.select("key", "word"), edits=False).withColumnRenamed("key", "near_key").hint("merge"), "code").select("key", "near_key").distinct()
     beyond = keys.join(long.select("key", "word"), "key").join(
         long.select(F.col("key").alias("near_key"), F.col("word").alias("near"), F.col("n").alias("near_n")), "near_key").where(
         F.greatest(F.length("word"), F.length("near")) > CARRIED_LETTERS)
