@@ -112,7 +112,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     slots = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     held = candidates.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
     sent = asked.select("size", F.col("ids").alias("asked"), F.col("numbers").alias("wanted"), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    met = held.join(sent.withColumn("slot", F.col("slot").cast("long")), ["slot", "size"]).select("size", "ids", "numbers", "asked", "wanted")
+    # There is a copy of the queries for every slot, far more than Spark expects from their size: never broadcast them.
+    met = held.join(sent.withColumn("slot", F.col("slot").cast("long")).hint("merge"), ["slot", "size"]).select("size", "ids", "numbers", "asked", "wanted")
     found = met.mapInArrow(lambda blocks: search(blocks, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

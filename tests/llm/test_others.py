@@ -23,6 +23,13 @@ def test_top_k_equals_all_products(spark):
     assert top_k.top_k(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    frame = spark.createDataFrame([(i, [i, 1]) for i in range(100)], "vec_id long, vector array<bigint>")
+    found = top_k.top_k(frame, frame.where("vec_id % 50 = 0"), k=1)
+    assert {(r.query_id, r.vec_id) for r in found.collect()} == {(0, 1), (50, 99)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unusable_vectors(spark):
     rows = [(1, [1.0, 0.5]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [-0.001, 0.0])]
     frame = spark.createDataFrame(rows, "vec_id long, v array<float>").where(top_k.usable(top_k.F.col("v")))
