@@ -1,5 +1,6 @@
 """Restocking, sales estimates and matches by title against plain-Python restatements."""
 
+import random
 from bisect import bisect_right
 from fractions import Fraction
 
@@ -8,7 +9,7 @@ import pytest
 from conftest import data_dir
 from flipline import jobs
 from flipline.operators import demand
-from flipline.operators.titles import match_by_title
+from flipline.operators.titles import match_by_title, most_alike, parts
 
 
 def by(rows, key):
@@ -95,3 +96,23 @@ def test_names_and_titles(spark):
     got = {(r.wm_id, r.asin, r.az_name, r.score) for r in match_by_title(catalog, listings).collect()}
     assert got == {(1, "B1", "Red kettle tea", 0.75), (2, None, None, None), (3, None, None, None), (None, "B1", "Red kettle tea", 1.0)}
     assert {r.asin for r in match_by_title(catalog, listings.limit(0)).collect()} == {None}
+
+
+def test_short_and_long_titles_equal_all_comparisons(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(70)]
+    titles = [sorted(rng.sample(vocabulary, rng.choice((1, 3, 6, 13, 14, 15, 16, 20, 21, 24, 40, 41, 44)))) for _ in range(120)]
+    names = [sorted({w for w in rng.choice(titles) if rng.random() < .8} | set(rng.sample(vocabulary, rng.randrange(4)))) for _ in range(120)]
+    sets = [spark.createDataFrame([(i, s) for i, s in enumerate(x) if s], "number long, words array<string>") for x in (names, titles)]
+    want = set()
+    for i, n in enumerate(names):
+        score, title = max((len({*n} & {*t}) / len({*n} | {*t}), -j) for j, t in enumerate(titles))
+        want |= {(i, -title, score)} if score >= 0.5 else set()
+    found = most_alike(*sets)
+    assert {(r.number, r.title, r.score) for r in found.collect()} == want
+    assert "BroadcastHashJoin [part" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_name_meets_one_title_for_each_of_its_parts(spark):
+    titles = spark.createDataFrame([(i, ["pack", "tea", f"x{i}"]) for i in range(300)], "number long, words array<string>")
+    assert parts(titles).groupBy("part").count().where("count > 1").collect() == [("pack tea", 300)]
